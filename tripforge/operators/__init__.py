@@ -26,6 +26,7 @@ from tripforge.operators.cleaning import (
 )
 from tripforge.operators.quality import (
     audit_clean_trips,
+    defect_counts,
     failed_rule_names,
     rejected_trip_counts,
     rejected_trips,
@@ -44,6 +45,7 @@ __all__ = [
     "audit_clean_trips",
     "clean_trip_rules",
     "clean_trips",
+    "defect_counts",
     "enrich_trips",
     "failed_rule_names",
     "normalize_zips",

@@ -9,7 +9,7 @@ the scan as pushed filters.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,9 +77,9 @@ def add_time_features(df: DataFrame, instant_col: str = PICKUP) -> DataFrame:
     return df.withColumns({HOUR: hour_of_day(instant), WEEKDAY: day_of_week(instant)})
 
 
-def project_trip_columns(df: DataFrame) -> DataFrame:
-    """Keep the ten cleaned-trip columns, in their fixed order."""
-    return df.select(*CLEAN_TRIP_COLUMNS)
+def project_trip_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Keep the ten cleaned-trip columns in their fixed order, after any ``keep`` columns."""
+    return df.select(*keep, *CLEAN_TRIP_COLUMNS)
 
 
 def validity_rules(
@@ -125,11 +125,11 @@ def quality_filter(df: DataFrame) -> DataFrame:
     return df.where(all_rules_pass(clean_trip_rules()))
 
 
-def enrich_trips(raw: DataFrame) -> DataFrame:
+def enrich_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse, normalize and derive the ten cleaned-trip columns for every raw row.
 
-    Nothing is dropped; ``trip_id``, ``ingested_at`` and other source columns are
-    not kept.
+    Nothing is dropped. Source columns such as ``trip_id`` and ``ingested_at``
+    are not kept unless named in ``keep`` (they then come first, unchanged).
     """
     return (
         raw.transform(parse_timestamps)
@@ -137,14 +137,15 @@ def enrich_trips(raw: DataFrame) -> DataFrame:
         .transform(add_trip_duration)
         .transform(add_avg_speed)
         .transform(add_time_features)
-        .transform(project_trip_columns)
+        .transform(lambda df: project_trip_columns(df, keep))
     )
 
 
-def clean_trips(raw: DataFrame) -> DataFrame:
+def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw trips (text or typed export) to cleaned trips, batch or stream.
 
     Repeated input rows stay repeated; a NULL or invalid ZIP never drops a row.
-    Applying it to its own output changes nothing.
+    Applying it to its own output changes nothing. ``keep`` carries extra
+    source columns (for example a record id) in front of the ten columns.
     """
-    return raw.transform(enrich_trips).transform(quality_filter)
+    return enrich_trips(raw, keep).transform(quality_filter)

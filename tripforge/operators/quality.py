@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.functions import normalize_zip
+from tripforge.functions import duration_minutes, instant_column, normalize_zip
 from tripforge.operators.cleaning import (
     RULE_NAMES,
     all_rules_pass,
     clean_trip_rules,
     raw_trip_rules,
 )
-from tripforge.schema import DROPOFF_ZIP, PICKUP_ZIP, SPEED
+from tripforge.schema import DISTANCE, DROPOFF, DROPOFF_ZIP, FARE, PICKUP, PICKUP_ZIP, SPEED
 
 # A stored ZIP must be ASCII digits only.
 DIGITS_ONLY_PATTERN = r"^[0-9]+\z"
@@ -86,3 +86,30 @@ def audit_clean_trips(silver: DataFrame) -> DataFrame:
         F.count_if(bad_zip).alias("bad_zip"),
     )
 
+
+
+def defect_counts(raw: DataFrame) -> DataFrame:
+    """One row profiling the defects of raw trips and how many survive cleaning.
+
+    Counts overlap: ``bad_start`` and ``null_end`` are times that do not parse
+    (or are NULL); ``fare_not_positive`` and ``distance_not_positive`` are
+    values <= 0; ``zero_duration`` and ``negative_duration`` count trips whose
+    two times both parse; ``clean_null_pickup_zip`` counts surviving rows
+    without a usable pickup ZIP.
+    """
+    rules = raw_trip_rules(raw)
+    clean = _passes(all_rules_pass(rules))
+    start = instant_column(raw, PICKUP)
+    end = instant_column(raw, DROPOFF)
+    duration = duration_minutes(start, end)
+    return raw.agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(clean).alias("clean_rows"),
+        F.count_if(start.isNull()).alias("bad_start"),
+        F.count_if(end.isNull()).alias("null_end"),
+        F.count_if(_passes(F.col(FARE) <= 0)).alias("fare_not_positive"),
+        F.count_if(_passes(F.col(DISTANCE) <= 0)).alias("distance_not_positive"),
+        F.count_if(_passes(duration == 0)).alias("zero_duration"),
+        F.count_if(_passes(duration < 0)).alias("negative_duration"),
+        F.count_if(clean & normalize_zip(F.col(PICKUP_ZIP)).isNull()).alias("clean_null_pickup_zip"),
+    )

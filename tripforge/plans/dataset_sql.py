@@ -103,7 +103,7 @@ def _passes(rule: str) -> str:
     return f"coalesce({rule}, false)"
 
 
-_ALL_RULES = " AND ".join(_passes(rule) for rule in _RULES.values())
+ALL_RULES_SQL = " AND ".join(_passes(rule) for rule in _RULES.values())
 
 _CLEAN_COLUMNS = (
     "tpep_pickup_datetime, tpep_dropoff_datetime, pickup_zip, dropoff_zip, trip_distance, "
@@ -111,7 +111,7 @@ _CLEAN_COLUMNS = (
 )
 
 
-def _enriched(table: str, typed: bool, keep: dict[str, str] | None = None) -> str:
+def enriched_trips_sql(table: str, typed: bool, keep: dict[str, str] | None = None) -> str:
     """SELECT of every row of a raw feed with the ten derived columns.
 
     ``keep`` maps extra output names to raw-column expressions carried alongside.
@@ -142,11 +142,12 @@ SELECT {carried_names}{_CLEAN_COLUMNS} FROM (
 )"""
 
 
-def _clean(table: str, typed: bool) -> str:
-    return f"SELECT * FROM ({_enriched(table, typed)}) WHERE {_ALL_RULES}"
+def clean_trips_sql(table: str, typed: bool, keep: dict[str, str] | None = None) -> str:
+    """SELECT of the rows of a raw feed that pass all six rules, cleaned."""
+    return f"SELECT * FROM ({enriched_trips_sql(table, typed, keep)}) WHERE {ALL_RULES_SQL}"
 
 
-def _aggregate(source: str, key: str) -> str:
+def aggregate_trips_sql(source: str, key: str) -> str:
     return f"""
 SELECT {key}, count(*) AS total_rides, sum(fare_amount) AS total_fare,
        avg(trip_distance) AS avg_distance, avg(fare_amount) AS avg_fare,
@@ -154,12 +155,12 @@ SELECT {key}, count(*) AS total_rides, sum(fare_amount) AS total_fare,
 FROM ({source}) GROUP BY {key}"""
 
 
-def _report(source: str) -> str:
+def weekday_report_sql(source: str) -> str:
     return f"""
 SELECT pickup_day_of_week, {_WEEKDAY_NAME} AS day_name, total_rides,
        {_round2('total_fare')} AS total_fare, {_round2('avg_distance')} AS avg_distance,
        {_round2('avg_fare')} AS avg_fare, {_round2('avg_speed')} AS avg_speed
-FROM ({_aggregate(source, 'pickup_day_of_week')})
+FROM ({aggregate_trips_sql(source, 'pickup_day_of_week')})
 ORDER BY pickup_day_of_week NULLS FIRST"""
 
 
@@ -177,8 +178,8 @@ FROM trip_feed"""
 
 _FEED_WITH_RULES = f"""
 SELECT f.*, {', '.join(f'{_passes(rule)} AS {name}_ok' for name, rule in _RULES.items())},
-       {_ALL_RULES} AS is_clean
-FROM ({_enriched('trip_feed', False, keep={
+       {ALL_RULES_SQL} AS is_clean
+FROM ({enriched_trips_sql('trip_feed', False, keep={
     'trip_id': 'trip_id',
     'raw_pickup': 'tpep_pickup_datetime',
     'raw_dropoff': 'tpep_dropoff_datetime',
@@ -226,7 +227,7 @@ SELECT trip_id, CAST(hour({_naive_utc('tpep_pickup_datetime')}) AS INTEGER) AS p
 FROM trip_feed_typed"""
 
 # Every trip_feed row with the ten cleaned-trip columns.
-ENRICHED_FEED_SQL = _enriched("trip_feed", False)
+ENRICHED_FEED_SQL = enriched_trips_sql("trip_feed", False)
 
 # trip_feed_typed rows with duration that pass all six rules.
 TYPED_QUALITY_FILTER_SQL = f"""
@@ -241,13 +242,13 @@ FROM (
     FROM trip_feed_typed
   )
 )
-WHERE {_ALL_RULES}"""
+WHERE {ALL_RULES_SQL}"""
 
 # Cleaned trips of trip_feed.
-CLEANED_FEED_SQL = _clean("trip_feed", False)
+CLEANED_FEED_SQL = clean_trips_sql("trip_feed", False)
 
 # Cleaned trips of trip_feed_typed.
-CLEANED_TYPED_FEED_SQL = _clean("trip_feed_typed", True)
+CLEANED_TYPED_FEED_SQL = clean_trips_sql("trip_feed_typed", True)
 
 # trip_feed exactly as stored.
 FEED_ROWS_SQL = _FEED_TABLE
@@ -256,13 +257,13 @@ FEED_ROWS_SQL = _FEED_TABLE
 CLEAN_TRIPS_ROWS_SQL = _CLEAN_TABLE
 
 # Weekday report over trips_clean.
-CLEAN_TRIPS_WEEKDAY_REPORT_SQL = _report(_CLEAN_TABLE)
+CLEAN_TRIPS_WEEKDAY_REPORT_SQL = weekday_report_sql(_CLEAN_TABLE)
 
 # Weekday report over cleaned trip_feed.
-FEED_WEEKDAY_REPORT_SQL = _report(CLEANED_FEED_SQL)
+FEED_WEEKDAY_REPORT_SQL = weekday_report_sql(CLEANED_FEED_SQL)
 
 # Weekday report over cleaned trip_feed_typed.
-TYPED_FEED_WEEKDAY_REPORT_SQL = _report(CLEANED_TYPED_FEED_SQL)
+TYPED_FEED_WEEKDAY_REPORT_SQL = weekday_report_sql(CLEANED_TYPED_FEED_SQL)
 
 # Rule outcomes per trip_feed row.
 FEED_QUALITY_FLAGS_SQL = f"""
@@ -289,7 +290,7 @@ WHERE NOT is_clean"""
 # Invariant audit of trips_clean.
 AUDITED_CLEAN_TRIPS_SQL = f"""
 SELECT count(*) AS total_rows,
-       count(*) FILTER (WHERE NOT ({_ALL_RULES})) AS rule_violations,
+       count(*) FILTER (WHERE NOT ({ALL_RULES_SQL})) AS rule_violations,
        count(*) FILTER (WHERE NOT coalesce(avg_speed_mph > 0, false)) AS bad_speed,
        count(*) FILTER (WHERE (pickup_zip IS NOT NULL AND NOT regexp_full_match(pickup_zip, '[0-9]+'))
                            OR (dropoff_zip IS NOT NULL AND NOT regexp_full_match(dropoff_zip, '[0-9]+')))
@@ -307,10 +308,10 @@ UNION ALL
 SELECT 'gold', (SELECT count(DISTINCT coalesce(pickup_day_of_week, -1)) FROM silver), (SELECT n FROM rides)"""
 
 # Unrounded measures of trips_clean per weekday, hour, pickup ZIP and dropoff ZIP.
-TRIPS_BY_WEEKDAY_SQL = _aggregate(_CLEAN_TABLE, "pickup_day_of_week")
-TRIPS_BY_HOUR_SQL = _aggregate(_CLEAN_TABLE, "pickup_hour")
-TRIPS_BY_PICKUP_ZIP_SQL = _aggregate(_CLEAN_TABLE, "pickup_zip")
-TRIPS_BY_DROPOFF_ZIP_SQL = _aggregate(_CLEAN_TABLE, "dropoff_zip")
+TRIPS_BY_WEEKDAY_SQL = aggregate_trips_sql(_CLEAN_TABLE, "pickup_day_of_week")
+TRIPS_BY_HOUR_SQL = aggregate_trips_sql(_CLEAN_TABLE, "pickup_hour")
+TRIPS_BY_PICKUP_ZIP_SQL = aggregate_trips_sql(_CLEAN_TABLE, "pickup_zip")
+TRIPS_BY_DROPOFF_ZIP_SQL = aggregate_trips_sql(_CLEAN_TABLE, "dropoff_zip")
 
 # trips_clean with weekday names.
 NAMED_WEEKDAYS_SQL = f"SELECT *, {_WEEKDAY_NAME} AS day_name FROM ({_CLEAN_TABLE})"
