@@ -308,3 +308,16 @@ def test_clean_trips_has_no_shuffle_and_no_python(dirty_raw):
     plan = clean_trips(dirty_raw)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+@pytest.mark.parametrize("table", ["trip_feed", "trip_feed_typed"])
+def test_clean_trips_equals_all_six_rules_on_enriched_rows(utc, odd_dir, table):
+    raw = utc.read.parquet(f"{odd_dir}/{table}.parquet")
+    assert_same_rows(spark_rows(clean_trips(raw)), spark_rows(quality_filter(enrich_trips(raw))))
+
+
+def test_clean_trips_parses_each_time_once(dirty_raw, utc):
+    raw = utc.createDataFrame([(1, "2023-01-01T10:00:00", "2023-01-01T10:30:00", "1", "2", 1.0, 5.0, None)],
+                              RAW_TEXT)
+    plan = clean_trips(raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 2

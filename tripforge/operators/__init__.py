@@ -19,9 +19,11 @@ from tripforge.operators.cleaning import (
     enrich_trips,
     normalize_zips,
     parse_timestamps,
+    parse_timestamps_once,
     project_trip_columns,
     quality_filter,
-    raw_trip_rules,
+    with_raw_trip_rules,
+    add_parsed_times,
     validity_rules,
 )
 from tripforge.operators.quality import (
@@ -50,9 +52,11 @@ __all__ = [
     "failed_rule_names",
     "normalize_zips",
     "parse_timestamps",
+    "parse_timestamps_once",
     "project_trip_columns",
     "quality_filter",
-    "raw_trip_rules",
+    "with_raw_trip_rules",
+    "add_parsed_times",
     "rejected_trip_counts",
     "rejected_trips",
     "round_metrics",

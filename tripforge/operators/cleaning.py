@@ -54,6 +54,38 @@ def parse_timestamps(
     )
 
 
+def add_parsed_times(
+    df: DataFrame,
+    start_name: str,
+    end_name: str,
+    pickup_col: str = PICKUP,
+    dropoff_col: str = DROPOFF,
+) -> DataFrame:
+    """Add the parsed start and end as ``start_name`` and ``end_name``, parsing each once.
+
+    Catalyst pushes a filter below a projection by substituting the projected
+    expressions into it, so a filter on parsed times would parse the text again
+    for every predicate and once more for the output. A filter cannot move below
+    the Generate that produces the columns it reads, so the times are produced
+    by a one-row generator: each start and end is parsed exactly once per row.
+    Existing columns keep their order; the parsed times come last.
+    """
+    parsed = F.struct(
+        instant_column(df, pickup_col).alias(start_name),
+        instant_column(df, dropoff_col).alias(end_name),
+    )
+    others = [F.col(f"`{name}`") for name in df.columns if name not in (start_name, end_name)]
+    return df.select(*others, F.inline(F.array(parsed)))
+
+
+def parse_timestamps_once(
+    df: DataFrame, pickup_col: str = PICKUP, dropoff_col: str = DROPOFF
+) -> DataFrame:
+    """:func:`parse_timestamps` as a generator step that later filters stay above
+    (see :func:`add_parsed_times`)."""
+    return add_parsed_times(df, PICKUP, DROPOFF, pickup_col, dropoff_col)
+
+
 def normalize_zips(df: DataFrame, columns: Iterable[str] = (PICKUP_ZIP, DROPOFF_ZIP)) -> DataFrame:
     """Replace each named ZIP column with its normalized digit string (or NULL)."""
     return df.withColumns({name: normalize_zip(F.col(name)) for name in columns})
@@ -105,11 +137,20 @@ def clean_trip_rules() -> dict[str, Column]:
     return validity_rules(F.col(FARE), F.col(DISTANCE), F.col(DURATION), F.col(PICKUP), F.col(DROPOFF))
 
 
-def raw_trip_rules(raw: DataFrame) -> dict[str, Column]:
-    """The six rules evaluated straight on raw columns, which stay untouched."""
-    start = instant_column(raw, PICKUP)
-    end = instant_column(raw, DROPOFF)
-    return validity_rules(F.col(FARE), F.col(DISTANCE), duration_minutes(start, end), start, end)
+PARSED_START = "__parsed_start"
+PARSED_END = "__parsed_end"
+
+
+def with_raw_trip_rules(raw: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    """Raw rows with their parsed times added, and the six rules over them.
+
+    The raw columns stay untouched; drop ``PARSED_START`` and ``PARSED_END``
+    when done.
+    """
+    parsed = add_parsed_times(raw, PARSED_START, PARSED_END)
+    start, end = F.col(PARSED_START), F.col(PARSED_END)
+    rules = validity_rules(F.col(FARE), F.col(DISTANCE), duration_minutes(start, end), start, end)
+    return parsed, rules
 
 
 def all_rules_pass(rules: dict[str, Column]) -> Column:
@@ -144,8 +185,26 @@ def enrich_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Raw trips (text or typed export) to cleaned trips, batch or stream.
 
+    Keeps exactly the rows of :func:`enrich_trips` that pass all six rules.
     Repeated input rows stay repeated; a NULL or invalid ZIP never drops a row.
     Applying it to its own output changes nothing. ``keep`` carries extra
     source columns (for example a record id) in front of the ten columns.
+
+    Plan: the fare and distance rules read raw columns, so they run first and
+    reach the Parquet scan as pushed filters. The times are then parsed once
+    (:func:`parse_timestamps_once`). The duration rule completes the check:
+    a positive duration computed from the parsed start and end means both are
+    present and, since whole seconds only round down, that the end is strictly
+    after the start; so the last three rules hold without being evaluated again.
     """
-    return enrich_trips(raw, keep).transform(quality_filter)
+    rules = validity_rules(F.col(FARE), F.col(DISTANCE), F.col(DURATION), F.col(PICKUP), F.col(DROPOFF))
+    return (
+        raw.where(rules["fare"] & rules["distance"])
+        .transform(parse_timestamps_once)
+        .transform(normalize_zips)
+        .transform(add_trip_duration)
+        .transform(add_avg_speed)
+        .transform(add_time_features)
+        .transform(lambda df: project_trip_columns(df, keep))
+        .where(rules["duration"])
+    )

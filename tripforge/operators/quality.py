@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.functions import duration_minutes, instant_column, normalize_zip
+from tripforge.functions import duration_minutes, normalize_zip
 from tripforge.operators.cleaning import (
+    PARSED_END,
+    PARSED_START,
     RULE_NAMES,
     all_rules_pass,
     clean_trip_rules,
-    raw_trip_rules,
+    with_raw_trip_rules,
 )
-from tripforge.schema import DISTANCE, DROPOFF, DROPOFF_ZIP, FARE, PICKUP, PICKUP_ZIP, SPEED
+from tripforge.schema import DISTANCE, DROPOFF_ZIP, FARE, PICKUP_ZIP, SPEED
 
 # A stored ZIP must be ASCII digits only.
 DIGITS_ONLY_PATTERN = r"^[0-9]+\z"
@@ -29,18 +31,17 @@ def _passes(rule):
 
 def trip_quality_flags(raw: DataFrame, id_col: str = "trip_id") -> DataFrame:
     """One row per raw trip: its id, one never-NULL boolean per rule, and ``is_clean``."""
-    rules = raw_trip_rules(raw)
+    parsed, rules = with_raw_trip_rules(raw)
     flags = {f"{name}_ok": _passes(rules[name]) for name in RULE_NAMES}
-    return raw.select(
+    return parsed.select(
         F.col(id_col),
         *[flag.alias(name) for name, flag in flags.items()],
         _passes(all_rules_pass(rules)).alias("is_clean"),
     )
 
 
-def failed_rule_names(raw: DataFrame):
+def failed_rule_names(rules):
     """Array of the names of failed rules, in rule order; empty for clean rows."""
-    rules = raw_trip_rules(raw)
     return F.array_compact(
         F.array(*[F.when(~_passes(rules[name]), F.lit(name)) for name in RULE_NAMES])
     )
@@ -48,18 +49,20 @@ def failed_rule_names(raw: DataFrame):
 
 def rejected_trips(raw: DataFrame) -> DataFrame:
     """Raw rows that cleaning drops, all columns unchanged, plus ``failed_rules``."""
-    rules = raw_trip_rules(raw)
-    return raw.where(~_passes(all_rules_pass(rules))).withColumn(
-        "failed_rules", failed_rule_names(raw)
+    parsed, rules = with_raw_trip_rules(raw)
+    return (
+        parsed.where(~_passes(all_rules_pass(rules)))
+        .withColumn("failed_rules", failed_rule_names(rules))
+        .drop(PARSED_START, PARSED_END)
     )
 
 
 def rejected_trip_counts(raw: DataFrame) -> DataFrame:
     """One row of counts: all rows, clean rows, failures per rule, clean rows without pickup ZIP."""
-    rules = raw_trip_rules(raw)
+    parsed, rules = with_raw_trip_rules(raw)
     clean = _passes(all_rules_pass(rules))
     pickup_zip = normalize_zip(F.col(PICKUP_ZIP))
-    return raw.agg(
+    return parsed.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(clean).alias("clean_rows"),
         *[F.count_if(~_passes(rules[name])).alias(f"{name}_failed") for name in RULE_NAMES],
@@ -97,12 +100,11 @@ def defect_counts(raw: DataFrame) -> DataFrame:
     two times both parse; ``clean_null_pickup_zip`` counts surviving rows
     without a usable pickup ZIP.
     """
-    rules = raw_trip_rules(raw)
+    parsed, rules = with_raw_trip_rules(raw)
     clean = _passes(all_rules_pass(rules))
-    start = instant_column(raw, PICKUP)
-    end = instant_column(raw, DROPOFF)
+    start, end = F.col(PARSED_START), F.col(PARSED_END)
     duration = duration_minutes(start, end)
-    return raw.agg(
+    return parsed.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(clean).alias("clean_rows"),
         F.count_if(start.isNull()).alias("bad_start"),
