@@ -273,8 +273,11 @@ def clean_trips_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streamed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text feed read incrementally until caught up; every delivered micro-batch
-    lands in a run table, which is returned."""
+    """The text feed read as a stream until caught up, landed in a run table and read back.
+
+    Every delivered micro-batch is appended to the table, so its contents are
+    the union of all batches.
+    """
     read_table(spark, data_dir, TEXT_FEED)
     return _append_feed_stream(spark, data_dir, "delivered_trips", "Rows delivered by the trip feed stream.")
 
