@@ -45,6 +45,9 @@ CASES = [
     (jobs.named_weekdays, sql.NAMED_WEEKDAYS_SQL),
     (jobs.trips_sorted_by_weekday, sql.TRIPS_SORTED_BY_WEEKDAY_SQL),
     (jobs.clean_trips_weekday_report, sql.CLEAN_TRIPS_WEEKDAY_REPORT_SQL),
+    (jobs.trips_per_pickup_date, sql.TRIPS_PER_PICKUP_DATE_SQL),
+    (jobs.trips_by_zone_pair, sql.TRIPS_BY_ZONE_PAIR_SQL),
+    (jobs.clean_trips_weekday_hour_report, sql.CLEAN_TRIPS_WEEKDAY_HOUR_REPORT_SQL),
 ]
 
 

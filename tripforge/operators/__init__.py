@@ -6,6 +6,8 @@ from tripforge.operators.aggregation import (
     aggregate_trips,
     round_metrics,
     sort_by_weekday,
+    trips_by_pickup_date,
+    weekday_hour_report,
     weekday_report,
 )
 from tripforge.operators.cleaning import (
@@ -62,6 +64,8 @@ __all__ = [
     "round_metrics",
     "sort_by_weekday",
     "trip_quality_flags",
+    "trips_by_pickup_date",
     "validity_rules",
+    "weekday_hour_report",
     "weekday_report",
 ]

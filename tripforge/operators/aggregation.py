@@ -7,24 +7,38 @@ hot key (an airport zone, a busy weekday) costs no more than a quiet one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.functions import weekday_name
-from tripforge.schema import DAY_NAME, DISTANCE, FARE, REPORT_COLUMNS, SPEED, WEEKDAY
+from tripforge.schema import (
+    DAY_NAME,
+    DISTANCE,
+    FARE,
+    HOUR,
+    MEASURE_COLUMNS,
+    PICKUP,
+    REPORT_COLUMNS,
+    SPEED,
+    WEEKDAY,
+)
 
 # Report measures that are rounded; total_rides is a count and stays exact.
 ROUNDED_MEASURES = ("total_fare", "avg_distance", "avg_fare", "avg_speed")
 
 
-def aggregate_trips(df: DataFrame, group_col: str | Column = WEEKDAY) -> DataFrame:
+def aggregate_trips(df: DataFrame, group_cols: str | Column | Sequence = WEEKDAY) -> DataFrame:
     """Ride count, total fare and mean distance, fare and speed per group, unrounded.
 
+    ``group_cols`` is one key or a sequence of keys (names or Columns).
     ``total_rides`` counts every row, NULL measures included; sums and means
     skip NULLs. ``avg_speed`` is the unweighted mean of per-trip speeds, not
     total distance over total time. A NULL key forms its own group.
     """
-    return df.groupBy(group_col).agg(
+    keys = [group_cols] if isinstance(group_cols, (str, Column)) else list(group_cols)
+    return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_rides"),
         F.sum(FARE).alias("total_fare"),
         F.avg(DISTANCE).alias("avg_distance"),
@@ -72,3 +86,22 @@ def weekday_report(clean: DataFrame, precision: int = 2) -> DataFrame:
         .select(*REPORT_COLUMNS)
     )
     return report.orderBy(F.col(WEEKDAY).asc_nulls_first())
+
+
+def weekday_hour_report(clean: DataFrame, precision: int = 2) -> DataFrame:
+    """The weekday report split by pickup hour: one row per weekday and hour present.
+
+    A grid of at most 8 x 25 rows, sorted by weekday then hour (NULL first).
+    """
+    report = (
+        aggregate_trips(clean, [WEEKDAY, HOUR])
+        .transform(add_weekday_name)
+        .transform(lambda df: round_metrics(df, precision))
+        .select(WEEKDAY, DAY_NAME, HOUR, *MEASURE_COLUMNS)
+    )
+    return report.orderBy(F.col(WEEKDAY).asc_nulls_first(), F.col(HOUR).asc_nulls_first())
+
+
+def trips_by_pickup_date(clean: DataFrame) -> DataFrame:
+    """Unrounded measures per pickup date in the session time zone."""
+    return aggregate_trips(clean, F.to_date(F.col(PICKUP)).alias("pickup_date"))

@@ -34,6 +34,8 @@ from tripforge.operators import (
     rejected_trip_counts,
     sort_by_weekday,
     trip_quality_flags,
+    trips_by_pickup_date,
+    weekday_hour_report,
     weekday_report,
 )
 from tripforge.plans.backfill import backfill_layers, quarantine_rejected, reconcile_layer_counts
@@ -237,6 +239,21 @@ def trips_by_dropoff_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_trips(read_table(spark, data_dir, CLEAN_TRIPS), DROPOFF_ZIP)
 
 
+def trips_per_pickup_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded measures per UTC pickup date of the cleaned trips."""
+    return trips_by_pickup_date(read_table(spark, data_dir, CLEAN_TRIPS))
+
+
+def trips_by_zone_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded measures per pickup and dropoff ZIP pair of the cleaned trips."""
+    return aggregate_trips(read_table(spark, data_dir, CLEAN_TRIPS), [PICKUP_ZIP, DROPOFF_ZIP])
+
+
+def clean_trips_weekday_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded measures per pickup weekday and hour of the cleaned trips."""
+    return weekday_hour_report(read_table(spark, data_dir, CLEAN_TRIPS))
+
+
 def named_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips with the English name of their pickup weekday."""
     return add_weekday_name(read_table(spark, data_dir, CLEAN_TRIPS))

@@ -318,3 +318,19 @@ NAMED_WEEKDAYS_SQL = f"SELECT *, {_WEEKDAY_NAME} AS day_name FROM ({_CLEAN_TABLE
 
 # trips_clean sorted by weekday, NULL first.
 TRIPS_SORTED_BY_WEEKDAY_SQL = f"SELECT * FROM ({_CLEAN_TABLE}) ORDER BY pickup_day_of_week NULLS FIRST"
+
+# Unrounded measures of trips_clean per UTC pickup date.
+TRIPS_PER_PICKUP_DATE_SQL = aggregate_trips_sql(
+    f"SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, * FROM ({_CLEAN_TABLE})", "pickup_date"
+)
+
+# Unrounded measures of trips_clean per pickup and dropoff ZIP pair.
+TRIPS_BY_ZONE_PAIR_SQL = aggregate_trips_sql(_CLEAN_TABLE, "pickup_zip, dropoff_zip")
+
+# Rounded measures of trips_clean per weekday and hour.
+CLEAN_TRIPS_WEEKDAY_HOUR_REPORT_SQL = f"""
+SELECT pickup_day_of_week, {_WEEKDAY_NAME} AS day_name, pickup_hour, total_rides,
+       {_round2('total_fare')} AS total_fare, {_round2('avg_distance')} AS avg_distance,
+       {_round2('avg_fare')} AS avg_fare, {_round2('avg_speed')} AS avg_speed
+FROM ({aggregate_trips_sql(_CLEAN_TABLE, 'pickup_day_of_week, pickup_hour')})
+ORDER BY pickup_day_of_week NULLS FIRST, pickup_hour NULLS FIRST"""
