@@ -267,3 +267,33 @@ def test_typed_source_streams_through_both_layers(utc, tmp_path):
 def test_shared_root_uses_the_configured_checkpoint_folder(utc):
     root = shared_root(utc)
     assert root == utc.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def test_preview_returns_at_most_ten_rows_of_the_table(utc, tmp_path):
+    from collections import Counter
+
+    from tripforge.sources import preview_table
+
+    rows = [(i % 7, f"r{i % 7}") for i in range(25)]
+    table = f"prev_{unique_token()}.rows"
+    data = utc.createDataFrame(rows, "id int, tag string")
+    data.write.parquet(str(tmp_path / "rows"))
+    register_table(utc, table, str(tmp_path / "rows"), schema=data.schema)
+    shown = spark_rows(preview_table(utc, TableSource(name=table)))
+    assert len(shown) == 10
+    stored = Counter(rows)
+    assert all(stored[row] >= count for row, count in Counter(shown).items())
+    few = utc.createDataFrame(rows[:3], "id int, tag string")
+    few.write.parquet(str(tmp_path / "few"))
+    assert len(spark_rows(preview_table(utc, TableSource(path=str(tmp_path / "few"))))) == 3
+
+
+def test_streamed_quarantine_keeps_each_rejected_row_once(utc, source_dir):
+    append_arrival(utc, source_dir, FIRST_ARRIVAL)
+    config = make_config(utc, source_dir)
+    incremental_refresh(utc, config, keep_rejected=True)
+    append_arrival(utc, source_dir, SECOND_ARRIVAL)
+    incremental_refresh(utc, config, keep_rejected=True)
+    incremental_refresh(utc, config, keep_rejected=True)
+    rejected = sorted(row[0] for row in spark_rows(utc.read.table(config.quarantine_name).select("trip_id")))
+    assert rejected == [3, 4, 7]
