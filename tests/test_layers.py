@@ -297,3 +297,54 @@ def test_streamed_quarantine_keeps_each_rejected_row_once(utc, source_dir):
     incremental_refresh(utc, config, keep_rejected=True)
     rejected = sorted(row[0] for row in spark_rows(utc.read.table(config.quarantine_name).select("trip_id")))
     assert rejected == [3, 4, 7]
+
+
+def test_comment_with_quotes_survives_a_location_swap(utc, tmp_path):
+    table = f"sinks_{unique_token()}.quoted"
+    rows = utc.createDataFrame([(1,)], "id int")
+    sink_overwrite(rows, table, str(tmp_path / "v1"), comment="plain")
+    sink_overwrite(rows, table, str(tmp_path / "v2"), comment="it's a \\ test")
+    assert table_comment(utc, table) == "it's a \\ test"
+    assert spark_rows(utc.read.table(table)) == [(1,)]
+
+
+def test_config_from_session_settings(utc, source_dir):
+    append_arrival(utc, source_dir, FIRST_ARRIVAL)
+    token = unique_token()
+    settings = {
+        "tripforge.source_path": source_dir,
+        "tripforge.source_glob": "*.parquet",
+        "tripforge.bronze_schema": f"conf_b_{token}",
+        "tripforge.silver_schema": f"conf_s_{token}",
+        "tripforge.gold_schema": f"conf_g_{token}",
+        "tripforge.gold_table": "daily_view",
+        "tripforge.max_files_per_trigger": "1",
+    }
+    for key, value in settings.items():
+        utc.conf.set(key, value)
+    try:
+        config = LayerConfig.from_session(utc)
+    finally:
+        for key in settings:
+            utc.conf.unset(key)
+    assert config.gold_name == f"conf_g_{token}.daily_view"
+    assert config.max_files_per_trigger == 1
+    assert config.storage_root.startswith(shared_root(utc))
+    assert spark_rows(incremental_refresh(utc, config)) == expected_report(utc, FIRST_ARRIVAL)
+
+
+def test_first_refresh_over_an_empty_landing_folder(utc, tmp_path):
+    from tripforge.schema import RAW_TEXT_TRIP_SCHEMA
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    token = unique_token()
+    config = LayerConfig(
+        source=TableSource(path=str(landing), file_glob="*.parquet", schema=RAW_TEXT_TRIP_SCHEMA),
+        storage_root=f"{shared_root(utc)}/layer-tests/{token}",
+        bronze_schema=f"b_{token}", silver_schema=f"s_{token}", gold_schema=f"g_{token}",
+    )
+    assert incremental_refresh(utc, config).count() == 0
+    append_arrival(utc, str(landing), FIRST_ARRIVAL)
+    assert spark_rows(incremental_refresh(utc, config)) == expected_report(utc, FIRST_ARRIVAL)
+    assert spark_rows(full_refresh(utc, config)) == expected_report(utc, FIRST_ARRIVAL)

@@ -20,12 +20,15 @@ class TableSource:
 
     ``file_glob`` limits a directory to matching file names (for example
     ``"*.parquet"``); new matching files are picked up by later stream reads.
+    ``schema`` (a StructType or DDL string) fixes the columns of a directory;
+    without it they are taken from the files, so the directory must not be empty.
     """
 
     name: str | None = None
     path: str | None = None
     file_format: str = "parquet"
     file_glob: str | None = None
+    schema: object = None
 
     def __post_init__(self):
         if (self.name is None) == (self.path is None):
@@ -41,6 +44,8 @@ def _path_reader(reader, source: TableSource):
     reader = reader.format(source.file_format)
     if source.file_glob:
         reader = reader.option("pathGlobFilter", source.file_glob)
+    if source.schema is not None:
+        reader = reader.schema(source.schema)
     return reader
 
 
@@ -65,7 +70,7 @@ def scan_table_stream(
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.table(source.name)
-    schema = scan_table(spark, source).schema
+    schema = source.schema if source.schema is not None else scan_table(spark, source).schema
     reader = _path_reader(spark.readStream, source).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -117,6 +122,14 @@ def table_comment(spark: SparkSession, table_name: str) -> str | None:
     return rows[0][0] if rows else None
 
 
+def _same_columns(left, right) -> bool:
+    return [(f.name, f.dataType) for f in left.fields] == [(f.name, f.dataType) for f in right.fields]
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def register_table(
     spark: SparkSession,
     table_name: str,
@@ -127,11 +140,23 @@ def register_table(
 ) -> None:
     """Point ``table_name`` at existing or future files under ``path``.
 
-    Any earlier registration of the name is dropped first. The table is
-    external: dropping it later removes only the catalog entry, never the files.
+    When the table already exists with the same columns, only its location
+    (and comment) change, in one catalog operation: readers see either the old
+    or the new files, never a missing table. Otherwise any earlier registration
+    is dropped and the table is created. The table is external: dropping it
+    later removes only the catalog entry, never the files.
     """
     ensure_schema(spark, table_name)
-    spark.sql(f"DROP TABLE IF EXISTS {quote_name(table_name)}")
+    quoted = quote_name(table_name)
+    if schema is not None and table_exists(spark, table_name):
+        current = spark.read.table(table_name).schema
+        if _same_columns(current, schema):
+            spark.sql(f"ALTER TABLE {quoted} SET LOCATION {_sql_text(path)}")
+            if comment is not None:
+                spark.sql(f"COMMENT ON TABLE {quoted} IS {_sql_text(comment)}")
+            spark.catalog.refreshTable(table_name)
+            return
+    spark.sql(f"DROP TABLE IF EXISTS {quoted}")
     options = {}
     if comment is not None:
         options["description"] = comment
@@ -154,8 +179,9 @@ def sink_overwrite(
 
     The rows are written to ``location``, which must be a fresh folder (see
     :class:`tripforge.streaming.layers.LayerStore`), and only then is the table
-    name pointed at it. Readers therefore see the old contents until the new
-    ones are complete; earlier contents are no longer part of the table.
+    name pointed at it (:func:`register_table`). Readers therefore see the old
+    contents until the new ones are complete; earlier contents are no longer
+    part of the table.
     """
     df.write.format(file_format).mode("errorifexists").save(location)
     register_table(spark=df.sparkSession, table_name=table_name, path=location,

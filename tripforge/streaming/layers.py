@@ -23,7 +23,7 @@ reset too, because its progress refers to the old upstream files.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,7 @@ from tripforge.sources import (
     register_table,
     scan_table,
     scan_table_stream,
+    shared_root,
     sink_overwrite,
     sink_stream_append,
     table_location,
@@ -75,6 +76,36 @@ class LayerConfig:
     time_zone: str = "UTC"
     max_files_per_trigger: int | None = None
 
+    @classmethod
+    def from_session(cls, spark: SparkSession, prefix: str = "tripforge.") -> "LayerConfig":
+        """Build the configuration from session settings, as a pipeline deployment sets them.
+
+        Reads ``{prefix}source_table`` or ``{prefix}source_path`` (with optional
+        ``source_glob`` and ``source_format``), ``storage_root`` (default: the
+        shared checkpoint folder), and optionally every other field by its name,
+        for example ``tripforge.bronze_schema``.
+        """
+
+        def setting(name, default=None):
+            value = spark.conf.get(prefix + name, None)
+            return default if value in (None, "") else value
+
+        source = TableSource(
+            name=setting("source_table"),
+            path=setting("source_path"),
+            file_format=setting("source_format", "parquet"),
+            file_glob=setting("source_glob"),
+        )
+        names = {}
+        for field in fields(cls):
+            if field.name in ("source", "storage_root"):
+                continue
+            value = setting(field.name)
+            if value is not None:
+                names[field.name] = int(value) if field.name == "max_files_per_trigger" else value
+        root = setting("storage_root") or f"{shared_root(spark)}/tripforge"
+        return cls(source=source, storage_root=root.rstrip("/"), **names)
+
     @property
     def bronze_name(self) -> str:
         return f"{self.bronze_schema}.{self.bronze_table}"
