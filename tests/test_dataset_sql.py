@@ -48,6 +48,8 @@ CASES = [
     (jobs.trips_per_pickup_date, sql.TRIPS_PER_PICKUP_DATE_SQL),
     (jobs.trips_by_zone_pair, sql.TRIPS_BY_ZONE_PAIR_SQL),
     (jobs.clean_trips_weekday_hour_report, sql.CLEAN_TRIPS_WEEKDAY_HOUR_REPORT_SQL),
+    (jobs.projected_feed_columns, sql.ENRICHED_FEED_SQL),
+    (jobs.rounded_weekday_metrics, sql.CLEAN_TRIPS_WEEKDAY_REPORT_SQL),
 ]
 
 

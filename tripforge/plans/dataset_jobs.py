@@ -30,8 +30,10 @@ from tripforge.operators import (
     enrich_trips,
     normalize_zips,
     parse_timestamps,
+    project_trip_columns,
     quality_filter,
     rejected_trip_counts,
+    round_metrics,
     sort_by_weekday,
     trip_quality_flags,
     trips_by_pickup_date,
@@ -48,6 +50,7 @@ from tripforge.schema import (
     HOUR,
     PICKUP,
     PICKUP_ZIP,
+    REPORT_COLUMNS,
     SPEED,
     WEEKDAY,
 )
@@ -168,6 +171,20 @@ def enriched_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_trips(read_table(spark, data_dir, TEXT_FEED))
 
 
+def projected_feed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text-feed rows with every derived column added next to the source columns, then cut
+    down to the ten cleaned-trip columns in their fixed order."""
+    derived = (
+        read_table(spark, data_dir, TEXT_FEED)
+        .transform(parse_timestamps)
+        .transform(normalize_zips)
+        .transform(add_trip_duration)
+        .transform(add_avg_speed)
+        .transform(add_time_features)
+    )
+    return project_trip_columns(derived)
+
+
 def typed_quality_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed-export rows, with duration added, that pass all six validity rules."""
     raw = read_table(spark, data_dir, TYPED_FEED)
@@ -254,6 +271,13 @@ def clean_trips_weekday_hour_report(spark: SparkSession, data_dir: str) -> DataF
     return weekday_hour_report(read_table(spark, data_dir, CLEAN_TRIPS))
 
 
+def rounded_weekday_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday measures of the cleaned trips with names, rounded to two decimals, in the seven
+    report columns; unsorted."""
+    measures = add_weekday_name(aggregate_trips(read_table(spark, data_dir, CLEAN_TRIPS), WEEKDAY))
+    return round_metrics(measures).select(*REPORT_COLUMNS)
+
+
 def named_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned trips with the English name of their pickup weekday."""
     return add_weekday_name(read_table(spark, data_dir, CLEAN_TRIPS))
