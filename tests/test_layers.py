@@ -348,3 +348,13 @@ def test_first_refresh_over_an_empty_landing_folder(utc, tmp_path):
     append_arrival(utc, str(landing), FIRST_ARRIVAL)
     assert spark_rows(incremental_refresh(utc, config)) == expected_report(utc, FIRST_ARRIVAL)
     assert spark_rows(full_refresh(utc, config)) == expected_report(utc, FIRST_ARRIVAL)
+
+
+def test_bounded_micro_batches_give_the_same_layers(utc, source_dir):
+    for row in FIRST_ARRIVAL + SECOND_ARRIVAL:
+        append_arrival(utc, source_dir, [row])
+    config = LayerConfig(**{**make_config(utc, source_dir).__dict__, "max_files_per_trigger": 2})
+    report = spark_rows(incremental_refresh(utc, config))
+    everything = FIRST_ARRIVAL + SECOND_ARRIVAL
+    assert report == expected_report(utc, everything)
+    assert utc.read.table(config.bronze_name).count() == len(everything)

@@ -49,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         layer.add_argument("--silver-schema", default="silver")
         layer.add_argument("--gold-schema", default="gold")
         layer.add_argument("--time-zone", default="UTC")
-        layer.add_argument("--max-files-per-trigger", type=int)
+        layer.add_argument("--max-files-per-trigger", type=int, default=1000)
         layer.add_argument("--full", action="store_true", help="reset all layers and rebuild")
         layer.add_argument("--keep-rejected", action="store_true",
                            help="also stream rejected rows into a quarantine table")

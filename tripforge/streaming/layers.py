@@ -60,7 +60,10 @@ class LayerConfig:
     ``source`` is the raw trip table the bronze stream reads. Table names are
     ``schema.table``; schemas are created when missing. ``time_zone`` is set on
     the session before any job runs, so parsing, pickup hour and weekday are
-    computed in it (UTC by default).
+    computed in it (UTC by default). ``max_files_per_trigger`` bounds each
+    micro-batch, so a first run over a large backlog proceeds in committed
+    steps and a failure repeats only the current step; ``None`` takes
+    everything available in one batch.
     """
 
     source: TableSource
@@ -74,7 +77,7 @@ class LayerConfig:
     quarantine_table: str = "rejected_trips"
     file_format: str = "parquet"
     time_zone: str = "UTC"
-    max_files_per_trigger: int | None = None
+    max_files_per_trigger: int | None = 1000
 
     @classmethod
     def from_session(cls, spark: SparkSession, prefix: str = "tripforge.") -> "LayerConfig":
