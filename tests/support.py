@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference SQL and with expected rows."""
+"""Helpers to compare Spark results with expected-result SQL run in DuckDB and with expected rows."""
 
 from __future__ import annotations
 

@@ -53,6 +53,7 @@ def python_clean(rows):
     return kept
 
 
+# Generated trips are made up for the tests; the broken values are deliberate.
 times = st.sampled_from([
     "2025-03-01T10:00:00", "2025-03-01T10:00:00.9", "2025-03-01 10:00:01.1", "2025-03-01T10:30:00Z",
     "2025-03-01T12:00:00+05:30", "2025-02-28T23:59:59-05:00", "2025-03-01", "2025-03", "2025",

@@ -1,4 +1,4 @@
-"""Every dataset job against its DuckDB reference SQL, on the regular and the odd tables."""
+"""Every dataset job against its expected-result SQL run in DuckDB, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -53,12 +53,12 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,reference", CASES, ids=[job.__name__ for job, _ in CASES])
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[job.__name__ for job, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, job, reference):
+def test_job_matches_its_sql(spark, data_root, folder, job, expected_sql):
     data_dir = str(data_root / folder)
     actual = spark_rows(job(spark, data_dir))
-    expected = duckdb_rows(reference, data_dir)
+    expected = duckdb_rows(expected_sql, data_dir)
     assert_same_rows(actual, expected)
 
 

@@ -20,6 +20,8 @@ from tripforge.functions import (
 
 D = dt.datetime
 
+# Values below are made up for the tests, including deliberately broken text.
+
 
 def one_column(spark, values, data_type, expression):
     df = spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField("x", data_type)]))

@@ -37,6 +37,7 @@ RAW_TEXT = (
     "dropoff_zip string, trip_distance double, fare_amount double, ingested_at timestamp"
 )
 
+# The trips and arrivals below are made up for the tests; their defects are deliberate.
 ARRIVED = dt.datetime(2023, 1, 20, 9, 0)
 
 

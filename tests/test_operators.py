@@ -27,6 +27,8 @@ from tripforge.schema import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, REPORT_COLUM
 
 D = dt.datetime
 
+# All trips in this module are made up for the tests; their defects are deliberate.
+
 RAW_TYPED = (
     "tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, pickup_zip string, "
     "dropoff_zip string, trip_distance double, fare_amount double"

@@ -50,8 +50,8 @@ def python_zip(text):
     return match.group(1) if match else None
 
 
+# Generated text is made up for the tests, including deliberately broken values.
 digits = st.text(alphabet="0123456789", min_size=1, max_size=3)
-two = st.integers(0, 99).map(lambda n: f"{n:02d}")
 valid_like = st.builds(
     lambda y, mo, d, sep, h, mi, s, frac, zone, pad: (
         f"{pad}{y}-{mo}-{d}{sep}{h}:{mi}{s}{frac}{zone}{pad}"

@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, for the dataset jobs.
+"""Expected-result SQL, in DuckDB's dialect, for the dataset jobs.
 
 Each constant states independently what one job returns, over views named
 after the dataset tables (``trip_feed``, ``trip_feed_typed``,
