@@ -113,12 +113,14 @@ def run_config(spark: SparkSession, source: TableSource) -> LayerConfig:
 
 
 def register_dataset_table(
-    spark: SparkSession, data_dir: str, table: str, table_name: str, comment: str | None = None
+    spark: SparkSession, data_dir: str, table: str, config: LayerConfig, table_name: str,
+    comment: str | None = None,
 ) -> str:
-    """Register a dataset file under a catalog name without copying it."""
+    """Register a dataset file under a catalog name of a run, without copying it."""
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
     schema = spark.read.parquet(table_file(data_dir, table)).schema
-    register_table(spark, table_name, table_file(data_dir, table), schema=schema, comment=comment)
+    register_table(spark, table_name, table_file(data_dir, table), schema=schema, comment=comment,
+                   schema_location=config.schema_location(table_name.rsplit(".", 1)[0]))
     return table_name
 
 
@@ -229,7 +231,7 @@ def quarantined_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def audited_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invariant audit of the cleaned-trips table registered as a silver table."""
     config = run_config(spark, table_source(data_dir, CLEAN_TRIPS))
-    name = register_dataset_table(spark, data_dir, CLEAN_TRIPS, config.silver_name, SILVER_COMMENT)
+    name = register_dataset_table(spark, data_dir, CLEAN_TRIPS, config, config.silver_name, SILVER_COMMENT)
     return audit_clean_trips(spark.read.table(name))
 
 
@@ -309,7 +311,7 @@ def typed_feed_weekday_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_trips_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned-trips table registered under a name, read back as a batch."""
     config = run_config(spark, table_source(data_dir, CLEAN_TRIPS))
-    name = register_dataset_table(spark, data_dir, CLEAN_TRIPS, config.silver_name, SILVER_COMMENT)
+    name = register_dataset_table(spark, data_dir, CLEAN_TRIPS, config, config.silver_name, SILVER_COMMENT)
     return scan_table(spark, TableSource(name=name))
 
 
@@ -351,21 +353,21 @@ def clean_trips_overwritten(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten rows of the text feed registered as the bronze table."""
     config = run_config(spark, table_source(data_dir, TEXT_FEED))
-    name = register_dataset_table(spark, data_dir, TEXT_FEED, config.bronze_name, BRONZE_COMMENT)
+    name = register_dataset_table(spark, data_dir, TEXT_FEED, config, config.bronze_name, BRONZE_COMMENT)
     return preview_table(spark, TableSource(name=name))
 
 
 def silver_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any ten rows of the cleaned-trips table registered as the silver table."""
     config = run_config(spark, table_source(data_dir, CLEAN_TRIPS))
-    name = register_dataset_table(spark, data_dir, CLEAN_TRIPS, config.silver_name, SILVER_COMMENT)
+    name = register_dataset_table(spark, data_dir, CLEAN_TRIPS, config, config.silver_name, SILVER_COMMENT)
     return preview_table(spark, TableSource(name=name))
 
 
 def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten rows of gold after a refresh over the cleaned-trips table as silver."""
     config = run_config(spark, table_source(data_dir, CLEAN_TRIPS))
-    register_dataset_table(spark, data_dir, CLEAN_TRIPS, config.silver_name, SILVER_COMMENT)
+    register_dataset_table(spark, data_dir, CLEAN_TRIPS, config, config.silver_name, SILVER_COMMENT)
     gold_refresh(spark, config)
     return preview_table(spark, TableSource(name=config.gold_name))
 
@@ -399,7 +401,7 @@ def typed_silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_trips_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold recomputed from the cleaned-trips table standing in for silver."""
     config = run_config(spark, table_source(data_dir, CLEAN_TRIPS))
-    register_dataset_table(spark, data_dir, CLEAN_TRIPS, config.silver_name, SILVER_COMMENT)
+    register_dataset_table(spark, data_dir, CLEAN_TRIPS, config, config.silver_name, SILVER_COMMENT)
     return gold_refresh(spark, config)
 
 

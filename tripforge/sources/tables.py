@@ -87,11 +87,16 @@ def schema_of(table_name: str) -> str | None:
     return ".".join(parts[:-1]) if len(parts) > 1 else None
 
 
-def ensure_schema(spark: SparkSession, table_name: str) -> None:
-    """Create the schema (database) of a qualified table name if it is missing."""
+def ensure_schema(spark: SparkSession, table_name: str, location: str | None = None) -> None:
+    """Create the schema (database) of a qualified table name if it is missing.
+
+    ``location`` places a new schema's folder; without it the catalog's
+    warehouse folder is used.
+    """
     schema = schema_of(table_name)
     if schema:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)}")
+        where = f" LOCATION {_sql_text(location)}" if location else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(schema)}{where}")
 
 
 def table_exists(spark: SparkSession, table_name: str) -> bool:
@@ -137,6 +142,7 @@ def register_table(
     schema=None,
     comment: str | None = None,
     file_format: str = "parquet",
+    schema_location: str | None = None,
 ) -> None:
     """Point ``table_name`` at existing or future files under ``path``.
 
@@ -144,9 +150,10 @@ def register_table(
     (and comment) change, in one catalog operation: readers see either the old
     or the new files, never a missing table. Otherwise any earlier registration
     is dropped and the table is created. The table is external: dropping it
-    later removes only the catalog entry, never the files.
+    later removes only the catalog entry, never the files. ``schema_location``
+    places the folder of a schema that does not exist yet.
     """
-    ensure_schema(spark, table_name)
+    ensure_schema(spark, table_name, schema_location)
     quoted = quote_name(table_name)
     if schema is not None and table_exists(spark, table_name):
         current = spark.read.table(table_name).schema
@@ -174,6 +181,7 @@ def sink_overwrite(
     location: str,
     comment: str | None = None,
     file_format: str = "parquet",
+    schema_location: str | None = None,
 ) -> None:
     """Replace the named table with a batch result.
 
@@ -185,7 +193,8 @@ def sink_overwrite(
     """
     df.write.format(file_format).mode("errorifexists").save(location)
     register_table(spark=df.sparkSession, table_name=table_name, path=location,
-                   schema=df.schema, comment=comment, file_format=file_format)
+                   schema=df.schema, comment=comment, file_format=file_format,
+                   schema_location=schema_location)
 
 
 def sink_stream_append(

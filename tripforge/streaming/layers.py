@@ -109,6 +109,10 @@ class LayerConfig:
         root = setting("storage_root") or f"{shared_root(spark)}/tripforge"
         return cls(source=source, storage_root=root.rstrip("/"), **names)
 
+    def schema_location(self, schema: str) -> str:
+        """Folder of a schema created by the layer jobs, under the storage root."""
+        return f"{self.storage_root}/{schema}"
+
     @property
     def bronze_name(self) -> str:
         return f"{self.bronze_schema}.{self.bronze_table}"
@@ -175,6 +179,7 @@ class LayerStore:
             schema=schema,
             comment=comment,
             file_format=self.config.file_format,
+            schema_location=self.config.schema_location(table_name.rsplit(".", 1)[0]),
         )
         return generation, True
 
@@ -182,7 +187,8 @@ class LayerStore:
         """Replace a table with a batch result in a new generation; return its scan."""
         generation = self.new_generation(table_name, self.BATCH_PREFIX)
         sink_overwrite(df, table_name, f"{generation}/data", comment=comment,
-                       file_format=self.config.file_format)
+                       file_format=self.config.file_format,
+                       schema_location=self.config.schema_location(table_name.rsplit(".", 1)[0]))
         return self.spark.read.table(table_name)
 
 
