@@ -50,6 +50,8 @@ CASES = [
     (jobs.clean_trips_weekday_hour_report, sql.CLEAN_TRIPS_WEEKDAY_HOUR_REPORT_SQL),
     (jobs.projected_feed_columns, sql.ENRICHED_FEED_SQL),
     (jobs.rounded_weekday_metrics, sql.CLEAN_TRIPS_WEEKDAY_REPORT_SQL),
+    (jobs.feed_arrival_lags, sql.FEED_ARRIVAL_LAGS_SQL),
+    (jobs.feed_repeated_deliveries, sql.FEED_REPEATED_DELIVERIES_SQL),
 ]
 
 

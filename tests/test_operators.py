@@ -323,3 +323,32 @@ def test_clean_trips_parses_each_time_once(dirty_raw, utc):
                               RAW_TEXT)
     plan = clean_trips(raw)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 2
+
+
+def test_repeat_counts_with_a_hot_record(utc):
+    from tripforge.operators import delivery_repeat_counts
+
+    ids = utc.range(0, 3000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id") % 1500).alias("trip_id")
+    )
+    rows = spark_rows(delivery_repeat_counts(ids))
+    hot, others = 1000, 2000
+    distinct_others = len({i % 1500 for i in range(3000) if i % 3 != 0})
+    repeated_others = sum(1 for k in range(1500) if sum(1 for i in range(3000) if i % 3 and i % 1500 == k) > 1)
+    assert rows == [(distinct_others + 1, hot + others, repeated_others + 1, hot + others - distinct_others - 1)]
+
+
+def test_arrival_lag_days(utc):
+    from tripforge.operators import arrival_lag_counts
+
+    arrived = D(2025, 3, 5, 12, 0)
+    raw = utc.createDataFrame(
+        [
+            (1, "2025-03-05T10:00:00", "2025-03-05T11:00:00", "1", "2", 1.0, 5.0, arrived),
+            (2, "2025-03-01T10:00:00", "2025-03-01T11:00:00", "1", "2", 1.0, 5.0, arrived),
+            (3, "2025-03-01T10:00:00", "2025-03-01T11:00:00", "1", "2", 1.0, -5.0, arrived),
+            (4, "2025-03-01T10:00:00", "pending", "1", "2", 1.0, 5.0, arrived),
+        ],
+        RAW_TEXT,
+    )
+    assert spark_rows(arrival_lag_counts(raw)) == [(None, 1, 0), (0, 1, 1), (4, 2, 1)]

@@ -29,8 +29,10 @@ from tripforge.operators.cleaning import (
     validity_rules,
 )
 from tripforge.operators.quality import (
+    arrival_lag_counts,
     audit_clean_trips,
     defect_counts,
+    delivery_repeat_counts,
     failed_rule_names,
     rejected_trip_counts,
     rejected_trips,
@@ -45,11 +47,13 @@ __all__ = [
     "add_trip_duration",
     "add_weekday_name",
     "aggregate_trips",
+    "arrival_lag_counts",
     "all_rules_pass",
     "audit_clean_trips",
     "clean_trip_rules",
     "clean_trips",
     "defect_counts",
+    "delivery_repeat_counts",
     "enrich_trips",
     "failed_rule_names",
     "normalize_zips",

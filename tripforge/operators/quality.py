@@ -115,3 +115,40 @@ def defect_counts(raw: DataFrame) -> DataFrame:
         F.count_if(_passes(duration < 0)).alias("negative_duration"),
         F.count_if(clean & normalize_zip(F.col(PICKUP_ZIP)).isNull()).alias("clean_null_pickup_zip"),
     )
+
+
+def arrival_lag_counts(raw: DataFrame, arrival_col: str = "ingested_at") -> DataFrame:
+    """Rows per whole days between a trip's parsed end and its arrival in the source.
+
+    Late rows are why gold is recomputed from all of silver; this shows how
+    late they come. ``lag_days`` is NULL when the end does not parse or the
+    arrival is missing; ``clean_rows`` counts the rows that pass cleaning.
+    Sorted by lag, NULL first.
+    """
+    parsed, rules = with_raw_trip_rules(raw)
+    seconds = F.unix_seconds(F.col(arrival_col)) - F.unix_seconds(F.col(PARSED_END))
+    lag_days = F.floor(seconds / F.lit(86400)).alias("lag_days")
+    return (
+        parsed.groupBy(lag_days)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(_passes(all_rules_pass(rules))).alias("clean_rows"),
+        )
+        .orderBy(F.col("lag_days").asc_nulls_first())
+    )
+
+
+def delivery_repeat_counts(raw: DataFrame, record_col: str = "trip_id") -> DataFrame:
+    """One row: distinct records, delivered rows, records delivered more than once, extra copies.
+
+    Repeats are kept by cleaning (each delivery counts as a ride); this sizes
+    them. Grouping by record id is a partial aggregate first, so a record with
+    a huge number of copies collapses to one row per task before the shuffle.
+    """
+    per_record = raw.groupBy(record_col).agg(F.count(F.lit(1)).alias("copies"))
+    return per_record.agg(
+        F.count(F.lit(1)).alias("distinct_records"),
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("delivered_rows"),
+        F.count_if(F.col("copies") > 1).alias("repeated_records"),
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("extra_copies"),
+    )

@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tripforge.functions import duration_minutes, instant_column
 from tripforge.operators import (
     add_time_features,
+    arrival_lag_counts,
+    delivery_repeat_counts,
     add_weekday_name,
     aggregate_trips,
     add_avg_speed,
@@ -221,6 +223,16 @@ def feed_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_quality_flags(read_table(spark, data_dir, TEXT_FEED))
 
 
+def feed_arrival_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text-feed rows per whole-day lag between trip end and arrival, with how many are clean."""
+    return arrival_lag_counts(read_table(spark, data_dir, TEXT_FEED))
+
+
+def feed_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many text-feed records were delivered more than once, and the extra copies."""
+    return delivery_repeat_counts(read_table(spark, data_dir, TEXT_FEED))
+
+
 def quarantined_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text-feed rows that cleaning drops, stored in a quarantine table and read back."""
     read_table(spark, data_dir, TEXT_FEED)

@@ -334,3 +334,18 @@ SELECT pickup_day_of_week, {_WEEKDAY_NAME} AS day_name, pickup_hour, total_rides
        {_round2('avg_fare')} AS avg_fare, {_round2('avg_speed')} AS avg_speed
 FROM ({aggregate_trips_sql(_CLEAN_TABLE, 'pickup_day_of_week, pickup_hour')})
 ORDER BY pickup_day_of_week NULLS FIRST, pickup_hour NULLS FIRST"""
+
+# trip_feed rows per whole-day lag between parsed end and arrival.
+FEED_ARRIVAL_LAGS_SQL = f"""
+SELECT CAST(floor((epoch_us(ingested_at) // 1000000 - floor(epoch_us(tpep_dropoff_datetime) / 1000000))
+                  / 86400) AS BIGINT) AS lag_days,
+       count(*) AS rows, count(*) FILTER (WHERE is_clean) AS clean_rows
+FROM ({_FEED_WITH_RULES})
+GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+# Repeated deliveries of trip_feed records.
+FEED_REPEATED_DELIVERIES_SQL = """
+SELECT count(*) AS distinct_records, coalesce(sum(copies), 0) AS delivered_rows,
+       count(*) FILTER (WHERE copies > 1) AS repeated_records,
+       coalesce(sum(copies - 1), 0) AS extra_copies
+FROM (SELECT trip_id, count(*) AS copies FROM trip_feed GROUP BY trip_id)"""
