@@ -77,7 +77,9 @@ def weekday_report(clean: DataFrame, precision: int = 2) -> DataFrame:
     """Cleaned trips to the weekday report, sorted by weekday, NULL first.
 
     Measures are computed at full precision and rounded once. The aggregated
-    result has at most eight rows, so its final sort is trivially cheap.
+    result has at most eight rows (seven weekdays and NULL), so it is gathered
+    into one partition and sorted there, without a range shuffle and its
+    sampling job.
     """
     report = (
         aggregate_trips(clean, WEEKDAY)
@@ -85,13 +87,14 @@ def weekday_report(clean: DataFrame, precision: int = 2) -> DataFrame:
         .transform(lambda df: round_metrics(df, precision))
         .select(*REPORT_COLUMNS)
     )
-    return report.orderBy(F.col(WEEKDAY).asc_nulls_first())
+    return report.coalesce(1).orderBy(F.col(WEEKDAY).asc_nulls_first())
 
 
 def weekday_hour_report(clean: DataFrame, precision: int = 2) -> DataFrame:
     """The weekday report split by pickup hour: one row per weekday and hour present.
 
-    A grid of at most 8 x 25 rows, sorted by weekday then hour (NULL first).
+    A grid of at most 8 x 25 rows, sorted by weekday then hour (NULL first) in
+    one partition.
     """
     report = (
         aggregate_trips(clean, [WEEKDAY, HOUR])
@@ -99,7 +102,7 @@ def weekday_hour_report(clean: DataFrame, precision: int = 2) -> DataFrame:
         .transform(lambda df: round_metrics(df, precision))
         .select(WEEKDAY, DAY_NAME, HOUR, *MEASURE_COLUMNS)
     )
-    return report.orderBy(F.col(WEEKDAY).asc_nulls_first(), F.col(HOUR).asc_nulls_first())
+    return report.coalesce(1).orderBy(F.col(WEEKDAY).asc_nulls_first(), F.col(HOUR).asc_nulls_first())
 
 
 def trips_by_pickup_date(clean: DataFrame) -> DataFrame:

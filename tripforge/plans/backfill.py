@@ -33,7 +33,7 @@ def backfill_layers(spark: SparkSession, config: LayerConfig) -> DataFrame:
     bronze = store.overwrite(scan_table(spark, config.source), config.bronze_name, BRONZE_COMMENT)
     silver = store.overwrite(clean_trips(bronze), config.silver_name, SILVER_COMMENT)
     gold = store.overwrite(weekday_report(silver), config.gold_name, GOLD_COMMENT)
-    return gold.orderBy(F.col(WEEKDAY).asc_nulls_first())
+    return gold.coalesce(1).orderBy(F.col(WEEKDAY).asc_nulls_first())
 
 
 def quarantine_rejected(spark: SparkSession, config: LayerConfig) -> DataFrame:

@@ -261,7 +261,7 @@ def gold_refresh(spark: SparkSession, config: LayerConfig) -> DataFrame:
     store = LayerStore(spark, config)
     report = weekday_report(spark.read.table(config.silver_name))
     gold = store.overwrite(report, config.gold_name, GOLD_COMMENT)
-    return gold.orderBy(gold[WEEKDAY].asc_nulls_first())
+    return gold.coalesce(1).orderBy(gold[WEEKDAY].asc_nulls_first())
 
 
 def incremental_refresh(
