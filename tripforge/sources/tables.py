@@ -34,11 +34,6 @@ class TableSource:
         if (self.name is None) == (self.path is None):
             raise ValueError("give exactly one of name or path")
 
-    def describe(self) -> str:
-        if self.name is not None:
-            return self.name
-        return f"{self.path}/{self.file_glob}" if self.file_glob else self.path
-
 
 def _path_reader(reader, source: TableSource):
     reader = reader.format(source.file_format)
@@ -61,8 +56,8 @@ def scan_table_stream(
 ) -> DataFrame:
     """A table read incrementally: each row is delivered once, in some micro-batch.
 
-    File sources need a fixed schema; it is taken from the files' footers.
-    ``max_files_per_trigger`` bounds the size of each micro-batch, which keeps a
+    File sources need a fixed schema: the source's own, or else the one in the
+    files' footers. ``max_files_per_trigger`` bounds the size of each micro-batch, which keeps a
     first run over a large backlog from becoming one huge batch.
     """
     if source.name is not None:
