@@ -352,3 +352,19 @@ def test_arrival_lag_days(utc):
         RAW_TEXT,
     )
     assert spark_rows(arrival_lag_counts(raw)) == [(None, 1, 0), (0, 1, 1), (4, 2, 1)]
+
+
+def test_output_types_follow_the_layer_schemas(utc, sf_small):
+    from tripforge.schema import RAW_TEXT_TRIP_SCHEMA, RAW_TYPED_TRIP_SCHEMA, REPORT_SCHEMA
+
+    def types(schema):
+        return [(field.name, field.dataType) for field in schema.fields]
+
+    text = utc.read.parquet(f"{sf_small}/trip_feed.parquet")
+    typed = utc.read.parquet(f"{sf_small}/trip_feed_typed.parquet")
+    assert types(text.schema) == types(RAW_TEXT_TRIP_SCHEMA)
+    assert types(typed.schema) == types(RAW_TYPED_TRIP_SCHEMA)
+    for raw in (text, typed):
+        assert types(clean_trips(raw).schema) == types(CLEAN_TRIP_SCHEMA)
+        assert types(enrich_trips(raw).schema) == types(CLEAN_TRIP_SCHEMA)
+        assert types(weekday_report(clean_trips(raw)).schema) == types(REPORT_SCHEMA)
