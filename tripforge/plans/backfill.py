@@ -3,7 +3,7 @@ row-count reconciliation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.operators import clean_trips, rejected_trips, weekday_report
@@ -49,27 +49,19 @@ def quarantine_rejected(spark: SparkSession, config: LayerConfig) -> DataFrame:
 def reconcile_layer_counts(spark: SparkSession, config: LayerConfig) -> DataFrame:
     """One row per layer: its stored row count and the rides total of gold.
 
-    Each count is a single-row aggregate; the three rows are combined with a
-    union, and the gold rides total is spread over them by a window over those
-    three rows.
+    Each count is a single-row aggregate; the gold rides total is attached to
+    every row as a scalar subquery over gold (at most eight rows).
     """
-    counts = []
-    for layer, table in (
-        ("bronze", config.bronze_name),
-        ("silver", config.silver_name),
-        ("gold", config.gold_name),
-    ):
-        stored = spark.read.table(table)
-        rides = F.coalesce(F.sum("total_rides"), F.lit(0)) if layer == "gold" else F.lit(None).cast("bigint")
-        counts.append(
-            stored.agg(F.count(F.lit(1)).alias("row_count"), rides.alias("gold_rides")).select(
-                F.lit(layer).alias("layer"), "row_count", "gold_rides"
-            )
+    gold = spark.read.table(config.gold_name)
+    rides_total = gold.agg(F.coalesce(F.sum("total_rides"), F.lit(0)).cast("bigint")).scalar()
+    counts = [
+        spark.read.table(table).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(layer).alias("layer"), "row_count", rides_total.alias("rides_total")
         )
-    layers = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    every_layer = Window.partitionBy(F.lit(0))
-    return layers.select(
-        "layer",
-        "row_count",
-        F.max("gold_rides").over(every_layer).cast("bigint").alias("rides_total"),
-    )
+        for layer, table in (
+            ("bronze", config.bronze_name),
+            ("silver", config.silver_name),
+            ("gold", config.gold_name),
+        )
+    ]
+    return counts[0].unionByName(counts[1]).unionByName(counts[2])
