@@ -13,6 +13,7 @@ from tripforge.operators.aggregation import (
 from tripforge.operators.cleaning import (
     RULE_NAMES,
     add_avg_speed,
+    add_parsed_times,
     add_time_features,
     add_trip_duration,
     all_rules_pass,
@@ -24,9 +25,8 @@ from tripforge.operators.cleaning import (
     parse_timestamps_once,
     project_trip_columns,
     quality_filter,
-    with_raw_trip_rules,
-    add_parsed_times,
     validity_rules,
+    with_raw_trip_rules,
 )
 from tripforge.operators.quality import (
     arrival_lag_counts,
@@ -43,12 +43,13 @@ __all__ = [
     "ROUNDED_MEASURES",
     "RULE_NAMES",
     "add_avg_speed",
+    "add_parsed_times",
     "add_time_features",
     "add_trip_duration",
     "add_weekday_name",
     "aggregate_trips",
-    "arrival_lag_counts",
     "all_rules_pass",
+    "arrival_lag_counts",
     "audit_clean_trips",
     "clean_trip_rules",
     "clean_trips",
@@ -61,8 +62,6 @@ __all__ = [
     "parse_timestamps_once",
     "project_trip_columns",
     "quality_filter",
-    "with_raw_trip_rules",
-    "add_parsed_times",
     "rejected_trip_counts",
     "rejected_trips",
     "round_metrics",
@@ -72,4 +71,5 @@ __all__ = [
     "validity_rules",
     "weekday_hour_report",
     "weekday_report",
+    "with_raw_trip_rules",
 ]
