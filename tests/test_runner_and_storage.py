@@ -64,3 +64,18 @@ def test_runner_parses_layer_options():
          "--full", "--max-files-per-trigger", "50"]
     )
     assert args.full and args.max_files_per_trigger == 50 and args.source_path == "/landing"
+    assert build_parser().parse_args(["backfill", "--storage-root", "/r", "--source-table", "raw.trips"]
+                                     ).max_files_per_trigger == 1000
+
+
+def test_runner_builds_a_layer_config():
+    from tripforge.__main__ import layer_config
+
+    args = build_parser().parse_args(
+        ["refresh", "--storage-root", "/shared/x/", "--source-path", "/landing",
+         "--source-schema", "trip_id bigint, fare_amount double", "--gold-schema", "reports"]
+    )
+    config = layer_config(args)
+    assert config.storage_root == "/shared/x"
+    assert config.source.schema == "trip_id bigint, fare_amount double"
+    assert config.gold_name == "reports.weekday_trip_metrics"

@@ -45,6 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
         layer.add_argument("--source-path")
         layer.add_argument("--file-glob")
         layer.add_argument("--file-format", default="parquet")
+        layer.add_argument("--source-schema",
+                           help="columns of a folder source as DDL, for a first run before any file lands")
         layer.add_argument("--bronze-schema", default="bronze")
         layer.add_argument("--silver-schema", default="silver")
         layer.add_argument("--gold-schema", default="gold")
@@ -62,7 +64,7 @@ def layer_config(args):
 
     source = TableSource(
         name=args.source_table, path=args.source_path,
-        file_format=args.file_format, file_glob=args.file_glob,
+        file_format=args.file_format, file_glob=args.file_glob, schema=args.source_schema,
     )
     return LayerConfig(
         source=source,
