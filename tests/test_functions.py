@@ -167,3 +167,28 @@ def test_weekday_names_never_raise_under_ansi(spark):
         assert one_column(spark, [0, 9, 2**40], T.LongType(), weekday_name) == [None, None, None]
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_typed_instants_pass_through_parsing(utc):
+    from tripforge.operators import parse_timestamps
+
+    df = utc.createDataFrame(
+        [(D(2023, 1, 1, 10, 0, 0, 250000), D(2023, 1, 1, 10, 30)), (None, None)],
+        "tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp",
+    )
+    rows = [tuple(r) for r in parse_timestamps(df).collect()]
+    assert rows == [(D(2023, 1, 1, 10, 0, 0, 250000), D(2023, 1, 1, 10, 30)), (None, None)]
+
+
+def test_durations_follow_the_session_zone_across_clock_changes(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [("2023-03-12T01:50:00", "2023-03-12T03:10:00"), ("2023-11-05T01:50:00", "2023-11-05T01:10:00")],
+            "a string, b string",
+        )
+        got = [r[0] for r in df.select(
+            duration_minutes(parse_instant_text(F.col("a")), parse_instant_text(F.col("b")))).collect()]
+        assert got == [20.0, -40.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
