@@ -359,3 +359,14 @@ def test_bounded_micro_batches_give_the_same_layers(utc, source_dir):
     everything = FIRST_ARRIVAL + SECOND_ARRIVAL
     assert report == expected_report(utc, everything)
     assert utc.read.table(config.bronze_name).count() == len(everything)
+
+
+def test_a_managed_table_is_never_replaced(utc):
+    import pytest
+
+    table = f"managed_{unique_token()}.kept"
+    utc.sql(f"CREATE SCHEMA IF NOT EXISTS {table.split('.')[0]}")
+    utc.createDataFrame([(1,)], "x int").write.saveAsTable(table)
+    with pytest.raises(ValueError, match="refusing"):
+        register_table(utc, table, "/nonexistent/elsewhere", schema=utc.table(table).schema)
+    assert spark_rows(utc.read.table(table)) == [(1,)]

@@ -146,10 +146,18 @@ def register_table(
     or the new files, never a missing table. Otherwise any earlier registration
     is dropped and the table is created. The table is external: dropping it
     later removes only the catalog entry, never the files. ``schema_location``
-    places the folder of a schema that does not exist yet.
+    places the folder of a schema that does not exist yet. A managed table of
+    the same name is never replaced, because dropping it would delete its data.
     """
     ensure_schema(spark, table_name, schema_location)
     quoted = quote_name(table_name)
+    if table_exists(spark, table_name):
+        kind = spark.catalog.getTable(table_name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(
+                f"{table_name} is a {kind.lower()} table; refusing to replace it, since dropping "
+                "it would delete its data"
+            )
     if schema is not None and table_exists(spark, table_name):
         current = spark.read.table(table_name).schema
         if _same_columns(current, schema):
