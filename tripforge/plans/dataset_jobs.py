@@ -95,9 +95,14 @@ def table_source(data_dir: str, table: str) -> TableSource:
     return TableSource(path=data_dir.rstrip("/"), file_glob=f"{table}.parquet")
 
 
+def use_session_time_zone(spark: SparkSession) -> None:
+    """Work in UTC: parsing, pickup hour and weekday follow the session time zone."""
+    spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One dataset table as a batch DataFrame, in UTC."""
-    spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    use_session_time_zone(spark)
     return spark.read.parquet(table_file(data_dir, table))
 
 
@@ -119,7 +124,7 @@ def register_dataset_table(
     comment: str | None = None,
 ) -> str:
     """Register a dataset file under a catalog name of a run, without copying it."""
-    spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
+    use_session_time_zone(spark)
     schema = spark.read.parquet(table_file(data_dir, table)).schema
     register_table(spark, table_name, table_file(data_dir, table), schema=schema, comment=comment,
                    schema_location=config.schema_location(table_name.rsplit(".", 1)[0]))
@@ -235,7 +240,7 @@ def feed_repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantined_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text-feed rows that cleaning drops, stored in a quarantine table and read back."""
-    read_table(spark, data_dir, TEXT_FEED)
+    use_session_time_zone(spark)
     config = run_config(spark, table_source(data_dir, TEXT_FEED))
     return quarantine_rejected(spark, config)
 
@@ -333,13 +338,13 @@ def streamed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     Every delivered micro-batch is appended to the table, so its contents are
     the union of all batches.
     """
-    read_table(spark, data_dir, TEXT_FEED)
+    use_session_time_zone(spark)
     return _append_feed_stream(spark, data_dir, "delivered_trips", "Rows delivered by the trip feed stream.")
 
 
 def feed_stream_appended(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text feed streamed into a named, commented table and read back."""
-    read_table(spark, data_dir, TEXT_FEED)
+    use_session_time_zone(spark)
     return _append_feed_stream(spark, data_dir, "trip_feed_copy", BRONZE_COMMENT)
 
 
