@@ -370,3 +370,16 @@ def test_a_managed_table_is_never_replaced(utc):
     with pytest.raises(ValueError, match="refusing"):
         register_table(utc, table, "/nonexistent/elsewhere", schema=utc.table(table).schema)
     assert spark_rows(utc.read.table(table)) == [(1,)]
+
+
+def test_refresh_after_a_crash_between_layer_resets_never_doubles_rows(utc, source_dir):
+    append_arrival(utc, source_dir, FIRST_ARRIVAL)
+    config = make_config(utc, source_dir)
+    incremental_refresh(utc, config)
+    # A full refresh that stopped after resetting bronze, before silver was reset.
+    bronze_ingest(utc, config, reset=True)
+    append_arrival(utc, source_dir, SECOND_ARRIVAL)
+    report = spark_rows(incremental_refresh(utc, config))
+    everything = FIRST_ARRIVAL + SECOND_ARRIVAL
+    assert_same_rows(spark_rows(utc.read.table(config.silver_name)), expected_clean(utc, everything))
+    assert report == expected_report(utc, everything)

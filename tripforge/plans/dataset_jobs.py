@@ -402,16 +402,16 @@ def feed_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the text feed through bronze into silver; return the silver table."""
     config = run_config(spark, table_source(data_dir, TEXT_FEED))
-    reset = bronze_ingest(spark, config)
-    silver_refine(spark, config, reset=reset)
+    bronze_ingest(spark, config)
+    silver_refine(spark, config)
     return spark.read.table(config.silver_name)
 
 
 def typed_silver_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the typed export through bronze into silver; return the silver table."""
     config = run_config(spark, table_source(data_dir, TYPED_FEED))
-    reset = bronze_ingest(spark, config)
-    silver_refine(spark, config, reset=reset)
+    bronze_ingest(spark, config)
+    silver_refine(spark, config)
     return spark.read.table(config.silver_name)
 
 

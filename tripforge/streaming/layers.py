@@ -17,8 +17,11 @@ and its stream progress side by side::
 
 Resetting a layer starts a new generation and points the table at it, so data
 and progress are always reset together and no files are ever deleted. A stream
-only appends to a generation it created; a layer whose upstream was reset is
-reset too, because its progress refers to the old upstream files.
+only appends to a generation it created. A downstream generation's name records
+the upstream generation it reads (``stream-{token}-on-{upstream}``): when the
+upstream was reset, its progress refers to files that are no longer the table,
+so the downstream layer starts a new generation too. This holds even when an
+earlier run stopped between resetting one layer and the next.
 """
 
 from __future__ import annotations
@@ -160,18 +163,34 @@ class LayerStore:
             return None
         return location.rstrip("/")[: -len("/data")]
 
+    UPSTREAM_MARK = "-on-"
+
     def is_stream_generation(self, generation: str | None) -> bool:
         return bool(generation) and generation.rsplit("/", 1)[-1].startswith(self.STREAM_PREFIX)
 
-    def open_stream_layer(self, table_name: str, schema, comment: str, reset: bool) -> tuple[str, bool]:
+    def generation_name(self, table_name: str) -> str | None:
+        """Name of the generation folder a table points at, if it is one of ours."""
+        generation = self.current_generation(table_name)
+        return generation.rsplit("/", 1)[-1] if generation else None
+
+    def open_stream_layer(
+        self, table_name: str, schema, comment: str, reset: bool, upstream: str | None = None
+    ) -> tuple[str, bool]:
         """Generation a stream appends to; starts a new one on reset or when none fits.
 
-        Returns the generation folder and whether it is new (empty data, no progress).
+        ``upstream`` names the generation of the table the stream reads; a
+        generation built on a different upstream generation does not fit.
+        Returns the generation folder and whether it is new (empty data, no
+        progress).
         """
         generation = self.current_generation(table_name)
-        if not reset and self.is_stream_generation(generation):
+        name = generation.rsplit("/", 1)[-1] if generation else ""
+        built_on = name.split(self.UPSTREAM_MARK, 1)[1] if self.UPSTREAM_MARK in name else None
+        if not reset and self.is_stream_generation(generation) and built_on == upstream:
             return generation, False
         generation = self.new_generation(table_name, self.STREAM_PREFIX)
+        if upstream:
+            generation = f"{generation}{self.UPSTREAM_MARK}{upstream}"
         register_table(
             self.spark,
             table_name,
@@ -219,11 +238,16 @@ def bronze_ingest(spark: SparkSession, config: LayerConfig, reset: bool = False)
 
 
 def silver_refine(spark: SparkSession, config: LayerConfig, reset: bool = False) -> bool:
-    """Clean newly arrived bronze rows and append them to the silver table, then stop."""
+    """Clean newly arrived bronze rows and append them to the silver table, then stop.
+
+    Starts a new silver generation on ``reset`` or when bronze is no longer
+    the generation silver was built on.
+    """
     apply_session_settings(spark, config)
     store = LayerStore(spark, config)
     generation, is_new = store.open_stream_layer(
-        config.silver_name, CLEAN_TRIP_SCHEMA, SILVER_COMMENT, reset
+        config.silver_name, CLEAN_TRIP_SCHEMA, SILVER_COMMENT, reset,
+        upstream=store.generation_name(config.bronze_name),
     )
     bronze = scan_table_stream(
         spark, TableSource(name=config.bronze_name), config.max_files_per_trigger
@@ -243,7 +267,8 @@ def quarantine_refine(spark: SparkSession, config: LayerConfig, reset: bool = Fa
     )
     rejected = rejected_trips(bronze)
     generation, is_new = store.open_stream_layer(
-        config.quarantine_name, rejected.schema, QUARANTINE_COMMENT, reset
+        config.quarantine_name, rejected.schema, QUARANTINE_COMMENT, reset,
+        upstream=store.generation_name(config.bronze_name),
     )
     _run_to_completion(
         sink_stream_append(rejected, config.quarantine_name, f"{generation}/progress")
@@ -272,12 +297,13 @@ def incremental_refresh(
     Each stream takes in every row present when it starts and resumes from
     its saved progress, so across any number of runs each source row reaches
     bronze and silver exactly once. A run with nothing new leaves bronze and
-    silver unchanged and rewrites gold with the same rows.
+    silver unchanged and rewrites gold with the same rows. A layer built on an
+    upstream generation that has since been replaced is rebuilt from it.
     """
-    bronze_reset = bronze_ingest(spark, config)
-    silver_refine(spark, config, reset=bronze_reset)
+    bronze_ingest(spark, config)
+    silver_refine(spark, config)
     if keep_rejected:
-        quarantine_refine(spark, config, reset=bronze_reset)
+        quarantine_refine(spark, config)
     return gold_refresh(spark, config)
 
 
