@@ -192,3 +192,11 @@ def test_durations_follow_the_session_zone_across_clock_changes(spark):
         assert got == [20.0, -40.0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_weekday_names_of_text_numbers(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        assert one_column(spark, ["3", "x", "", None], T.StringType(), weekday_name) == ["Tuesday", None, None, None]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")

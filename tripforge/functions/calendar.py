@@ -28,4 +28,4 @@ def weekday_name(day_number: Column) -> Column:
     pairs = []
     for number, name in enumerate(WEEKDAY_NAMES, start=1):
         pairs += [F.lit(number).cast("long"), F.lit(name)]
-    return F.try_element_at(F.create_map(*pairs), day_number.cast("long"))
+    return F.try_element_at(F.create_map(*pairs), day_number.try_cast("long"))
