@@ -383,3 +383,15 @@ def test_refresh_after_a_crash_between_layer_resets_never_doubles_rows(utc, sour
     everything = FIRST_ARRIVAL + SECOND_ARRIVAL
     assert_same_rows(spark_rows(utc.read.table(config.silver_name)), expected_clean(utc, everything))
     assert report == expected_report(utc, everything)
+
+
+def test_catalog_qualified_names_pass_through(utc, source_dir):
+    append_arrival(utc, source_dir, FIRST_ARRIVAL)
+    token = unique_token()
+    config = make_config(
+        utc, source_dir, bronze_schema=f"spark_catalog.qb_{token}", silver_schema=f"spark_catalog.qs_{token}",
+        gold_schema=f"spark_catalog.qg_{token}",
+    )
+    assert spark_rows(incremental_refresh(utc, config)) == expected_report(utc, FIRST_ARRIVAL)
+    assert spark_rows(incremental_refresh(utc, config)) == expected_report(utc, FIRST_ARRIVAL)
+    assert utc.read.table(f"qb_{token}.bronze_trips").count() == len(FIRST_ARRIVAL)
