@@ -345,7 +345,7 @@ GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
 # Repeated deliveries of trip_feed records.
 FEED_REPEATED_DELIVERIES_SQL = """
-SELECT count(*) AS distinct_records, coalesce(sum(copies), 0) AS delivered_rows,
+SELECT count(*) AS distinct_records, CAST(coalesce(sum(copies), 0) AS BIGINT) AS delivered_rows,
        count(*) FILTER (WHERE copies > 1) AS repeated_records,
-       coalesce(sum(copies - 1), 0) AS extra_copies
+       CAST(coalesce(sum(copies - 1), 0) AS BIGINT) AS extra_copies
 FROM (SELECT trip_id, count(*) AS copies FROM trip_feed GROUP BY trip_id)"""
