@@ -71,3 +71,22 @@ def test_sorted_outputs_are_in_weekday_order(spark, sf_medium, job):
     days = [row[0] for row in job(spark, sf_medium).select("pickup_day_of_week").collect()]
     keys = [-1 if day is None else day for day in days]
     assert keys == sorted(keys)
+
+
+SPARK_TO_DUCKDB = {
+    "bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "string": "VARCHAR",
+    "timestamp": "TIMESTAMP", "boolean": "BOOLEAN", "date": "DATE", "array<string>": "VARCHAR[]",
+}
+
+
+@pytest.mark.parametrize("job,expected_sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_job_columns_and_types_match_its_sql(spark, sf_small, job, expected_sql):
+    import duckdb
+
+    con = duckdb.connect()
+    for table in ("trip_feed", "trip_feed_typed", "trips_clean", "events"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{sf_small}/{table}.parquet')")
+    relation = con.sql(expected_sql)
+    expected = list(zip(relation.columns, [str(t) for t in relation.types]))
+    actual = [(f.name, SPARK_TO_DUCKDB[f.dataType.simpleString()]) for f in job(spark, sf_small).schema.fields]
+    assert actual == expected
