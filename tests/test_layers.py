@@ -395,3 +395,18 @@ def test_catalog_qualified_names_pass_through(utc, source_dir):
     assert spark_rows(incremental_refresh(utc, config)) == expected_report(utc, FIRST_ARRIVAL)
     assert spark_rows(incremental_refresh(utc, config)) == expected_report(utc, FIRST_ARRIVAL)
     assert utc.read.table(f"qb_{token}.bronze_trips").count() == len(FIRST_ARRIVAL)
+
+
+def test_refreshes_from_a_catalog_source_table(utc, source_dir):
+    append_arrival(utc, source_dir, FIRST_ARRIVAL)
+    token = unique_token()
+    source = f"landing_{token}.trips"
+    schema = utc.read.parquet(source_dir).schema
+    register_table(utc, source, source_dir, schema=schema, comment="landing")
+    config = LayerConfig(**{**make_config(utc, source_dir).__dict__, "source": TableSource(name=source)})
+    assert spark_rows(incremental_refresh(utc, config)) == expected_report(utc, FIRST_ARRIVAL)
+    append_arrival(utc, source_dir, SECOND_ARRIVAL)
+    utc.catalog.refreshTable(source)
+    everything = FIRST_ARRIVAL + SECOND_ARRIVAL
+    assert spark_rows(incremental_refresh(utc, config)) == expected_report(utc, everything)
+    assert utc.read.table(config.bronze_name).count() == len(everything)
