@@ -410,3 +410,15 @@ def test_refreshes_from_a_catalog_source_table(utc, source_dir):
     everything = FIRST_ARRIVAL + SECOND_ARRIVAL
     assert spark_rows(incremental_refresh(utc, config)) == expected_report(utc, everything)
     assert utc.read.table(config.bronze_name).count() == len(everything)
+
+
+def test_refresh_logs_new_generations_and_row_counts(utc, source_dir, caplog):
+    import logging
+
+    append_arrival(utc, source_dir, FIRST_ARRIVAL)
+    config = make_config(utc, source_dir)
+    with caplog.at_level(logging.INFO, logger="tripforge.streaming.layers"):
+        incremental_refresh(utc, config)
+    messages = " ".join(record.getMessage() for record in caplog.records)
+    assert "new generation" in messages and "no streamed generation yet" in messages
+    assert f"{config.bronze_name}: {len(FIRST_ARRIVAL)} rows appended" in messages

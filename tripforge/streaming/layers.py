@@ -26,6 +26,7 @@ earlier run stopped between resetting one layer and the next.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,8 @@ from tripforge.sources import (
     unique_token,
 )
 
+LOG = logging.getLogger(__name__)
+
 BRONZE_COMMENT = "Raw trip records copied unchanged from the source, one row per delivered record."
 SILVER_COMMENT = (
     "Cleaned trips: parsed times, normalized ZIPs, duration, speed and pickup "
@@ -188,9 +191,16 @@ class LayerStore:
         built_on = name.split(self.UPSTREAM_MARK, 1)[1] if self.UPSTREAM_MARK in name else None
         if not reset and self.is_stream_generation(generation) and built_on == upstream:
             return generation, False
+        if reset:
+            reason = "reset requested"
+        elif not self.is_stream_generation(generation):
+            reason = "no streamed generation yet"
+        else:
+            reason = f"upstream is now {upstream}, was {built_on}"
         generation = self.new_generation(table_name, self.STREAM_PREFIX)
         if upstream:
             generation = f"{generation}{self.UPSTREAM_MARK}{upstream}"
+        LOG.info("%s: new generation %s (%s)", table_name, generation, reason)
         register_table(
             self.spark,
             table_name,
@@ -211,11 +221,16 @@ class LayerStore:
         return self.spark.read.table(table_name)
 
 
-def _run_to_completion(query) -> None:
+def _run_to_completion(query, table_name: str) -> int:
+    """Wait for a triggered stream to finish; return the rows it took in."""
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error
+    progress = query.recentProgress
+    rows = sum(update.get("numInputRows", 0) for update in progress)
+    LOG.info("%s: %d rows appended in %d micro-batches", table_name, rows, len(progress))
+    return rows
 
 
 def bronze_ingest(spark: SparkSession, config: LayerConfig, reset: bool = False) -> bool:
@@ -232,7 +247,7 @@ def bronze_ingest(spark: SparkSession, config: LayerConfig, reset: bool = False)
     )
     stream = scan_table_stream(spark, config.source, config.max_files_per_trigger)
     _run_to_completion(
-        sink_stream_append(stream, config.bronze_name, f"{generation}/progress")
+        sink_stream_append(stream, config.bronze_name, f"{generation}/progress"), config.bronze_name
     )
     return is_new
 
@@ -253,7 +268,8 @@ def silver_refine(spark: SparkSession, config: LayerConfig, reset: bool = False)
         spark, TableSource(name=config.bronze_name), config.max_files_per_trigger
     )
     _run_to_completion(
-        sink_stream_append(clean_trips(bronze), config.silver_name, f"{generation}/progress")
+        sink_stream_append(clean_trips(bronze), config.silver_name, f"{generation}/progress"),
+        config.silver_name,
     )
     return is_new
 
@@ -271,7 +287,8 @@ def quarantine_refine(spark: SparkSession, config: LayerConfig, reset: bool = Fa
         upstream=store.generation_name(config.bronze_name),
     )
     _run_to_completion(
-        sink_stream_append(rejected, config.quarantine_name, f"{generation}/progress")
+        sink_stream_append(rejected, config.quarantine_name, f"{generation}/progress"),
+        config.quarantine_name,
     )
     return is_new
 
