@@ -4,6 +4,7 @@ on generated dirty trips."""
 from __future__ import annotations
 
 import calendar
+import datetime as dt
 import math
 
 from hypothesis import HealthCheck, given, settings
@@ -88,3 +89,68 @@ def test_clean_trips_matches_row_by_row_rules(utc, generated):
 def test_enrich_trips_matches_row_by_row_rules(utc, generated):
     df = utc.createDataFrame(generated, RAW_TEXT)
     assert_same_rows(spark_rows(enrich_trips(df)), [python_enrich(row) for row in generated])
+
+
+RAW_TYPED = (
+    "trip_id bigint, tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, pickup_zip int, "
+    "dropoff_zip double, trip_distance double, fare_amount double, ingested_at timestamp"
+)
+
+
+def python_zip_number(value):
+    """ZIP text of a number as Spark writes it: integers plainly, doubles with a fraction
+    digit and in scientific notation from 10^7 up (never a ZIP)."""
+    if value is None:
+        return None
+    if isinstance(value, int):
+        return str(value) if value >= 0 else None
+    if math.isnan(value) or math.isinf(value) or math.copysign(1.0, value) < 0:
+        return None
+    if value != int(value) or value >= 1e7:
+        return None
+    return str(int(value))
+
+
+def python_enrich_typed(row):
+    _, start, end, pickup_zip, dropoff_zip, distance, fare, _ = row
+    duration = None
+    if start is not None and end is not None:
+        duration = (whole_seconds(end) - whole_seconds(start)) / 60
+    speed = None
+    if duration not in (None, 0) and distance is not None:
+        speed = distance / duration * 60
+    hour = start.hour if start else None
+    weekday = start.isoweekday() % 7 + 1 if start else None
+    return (start, end, python_zip_number(pickup_zip), python_zip_number(dropoff_zip), distance, fare,
+            duration, speed, hour, weekday)
+
+
+instants = st.one_of(
+    st.none(),
+    st.datetimes(min_value=dt.datetime(2001, 1, 1), max_value=dt.datetime(2025, 6, 1)),
+    st.sampled_from([dt.datetime(2025, 3, 1, 10, 0, 0, 900000), dt.datetime(2025, 3, 1, 10, 0, 1, 100000)]),
+)
+integer_zips = st.one_of(st.none(), st.sampled_from([0, -1, 6616, 11096, 501]), st.integers(-5, 99999))
+double_zips = st.one_of(
+    st.none(),
+    st.sampled_from([11247.0, 11247.5, 1.2e7, 1e7, float("nan"), -1.0, -0.0, 0.0, 0.001, float("inf")]),
+    st.integers(0, 99999).map(float),
+)
+typed_rows = st.lists(
+    st.tuples(st.integers(1, 5), instants, instants, integer_zips, double_zips, measures, measures, st.none()),
+    min_size=1,
+    max_size=40,
+)
+
+
+@SETTINGS
+@given(typed_rows)
+def test_typed_cleaning_matches_row_by_row_rules(utc, generated):
+    df = utc.createDataFrame(generated, RAW_TYPED)
+    expected = []
+    for enriched in map(python_enrich_typed, generated):
+        start, end, _, _, distance, fare, duration = enriched[:7]
+        if (positive(fare) and positive(distance) and positive(duration) and start is not None
+                and end is not None and end > start):
+            expected.append(enriched)
+    assert_same_rows(spark_rows(clean_trips(df)), expected)
