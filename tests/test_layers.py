@@ -422,3 +422,17 @@ def test_refresh_logs_new_generations_and_row_counts(utc, source_dir, caplog):
     messages = " ".join(record.getMessage() for record in caplog.records)
     assert "new generation" in messages and "no streamed generation yet" in messages
     assert f"{config.bronze_name}: {len(FIRST_ARRIVAL)} rows appended" in messages
+
+
+def test_incremental_gold_equals_a_recomputation(utc, source_dir):
+    append_arrival(utc, source_dir, FIRST_ARRIVAL)
+    config = make_config(utc, source_dir)
+    assert spark_rows(incremental_refresh(utc, config, incremental_gold=True)) == expected_report(utc, FIRST_ARRIVAL)
+    gold_before = LayerStore(utc, config).current_generation(config.gold_name)
+    assert spark_rows(incremental_refresh(utc, config, incremental_gold=True)) == expected_report(utc, FIRST_ARRIVAL)
+    assert LayerStore(utc, config).current_generation(config.gold_name) == gold_before
+    append_arrival(utc, source_dir, SECOND_ARRIVAL)
+    everything = FIRST_ARRIVAL + SECOND_ARRIVAL
+    assert spark_rows(incremental_refresh(utc, config, incremental_gold=True)) == expected_report(utc, everything)
+    full_refresh(utc, config)
+    assert spark_rows(incremental_refresh(utc, config, incremental_gold=True)) == expected_report(utc, everything)

@@ -55,6 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
         layer.add_argument("--full", action="store_true", help="reset all layers and rebuild")
         layer.add_argument("--keep-rejected", action="store_true",
                            help="also stream rejected rows into a quarantine table")
+        layer.add_argument("--incremental-gold", action="store_true",
+                           help="update gold from new silver rows only (refresh without --full)")
     return parser
 
 
@@ -106,7 +108,8 @@ def main(argv=None) -> int:
     elif args.full:
         gold = full_refresh(spark, config, keep_rejected=args.keep_rejected)
     else:
-        gold = incremental_refresh(spark, config, keep_rejected=args.keep_rejected)
+        gold = incremental_refresh(spark, config, keep_rejected=args.keep_rejected,
+                                   incremental_gold=args.incremental_gold)
     gold.show(truncate=False)
     return 0
 

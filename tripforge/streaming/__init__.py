@@ -12,6 +12,7 @@ from tripforge.streaming.layers import (
     bronze_ingest,
     full_refresh,
     gold_refresh,
+    gold_stream_refresh,
     incremental_refresh,
     quarantine_refine,
     silver_refine,
@@ -28,6 +29,7 @@ __all__ = [
     "bronze_ingest",
     "full_refresh",
     "gold_refresh",
+    "gold_stream_refresh",
     "incremental_refresh",
     "quarantine_refine",
     "silver_refine",

@@ -31,8 +31,15 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripforge.operators import clean_trips, rejected_trips, weekday_report
-from tripforge.schema import CLEAN_TRIP_SCHEMA, WEEKDAY
+from tripforge.operators import (
+    add_weekday_name,
+    aggregate_trips,
+    clean_trips,
+    rejected_trips,
+    round_metrics,
+    weekday_report,
+)
+from tripforge.schema import CLEAN_TRIP_SCHEMA, REPORT_COLUMNS, WEEKDAY
 from tripforge.sources import (
     TableSource,
     register_table,
@@ -41,6 +48,7 @@ from tripforge.sources import (
     shared_root,
     sink_overwrite,
     sink_stream_append,
+    table_exists,
     table_location,
     unique_token,
 )
@@ -306,8 +314,56 @@ def gold_refresh(spark: SparkSession, config: LayerConfig) -> DataFrame:
     return gold.coalesce(1).orderBy(gold[WEEKDAY].asc_nulls_first())
 
 
+def gold_stream_refresh(spark: SparkSession, config: LayerConfig) -> DataFrame:
+    """Bring gold up to date from the silver rows added since the last refresh.
+
+    An alternative to :func:`gold_refresh` for very large silver tables: a
+    stateful streaming aggregation keeps each weekday's running count, sums and
+    means (at most eight keys of state) and, in complete mode, rewrites gold
+    from that state after each micro-batch. A refresh therefore reads only the
+    new silver rows, and a run with nothing new leaves gold untouched. The state
+    belongs to one silver generation: when silver is rebuilt, the aggregation
+    starts over from the new silver. Means merged from partial sums can differ
+    from a full recomputation in the last bits of a double, which rounding to
+    two decimals hides except at exact half-cent ties.
+    """
+    apply_session_settings(spark, config)
+    store = LayerStore(spark, config)
+    silver_generation = store.generation_name(config.silver_name)
+    state = f"{store.layer_root(config.gold_name)}/state-on-{silver_generation}"
+    if not table_exists(spark, config.gold_name):
+        gold_refresh(spark, config)
+
+    def write_gold(measures: DataFrame, batch_id: int) -> None:
+        report = (
+            measures.transform(add_weekday_name)
+            .transform(round_metrics)
+            .select(*REPORT_COLUMNS)
+        )
+        store.overwrite(report.coalesce(1), config.gold_name, GOLD_COMMENT)
+
+    silver = scan_table_stream(
+        spark, TableSource(name=config.silver_name), config.max_files_per_trigger
+    )
+    query = (
+        aggregate_trips(silver, WEEKDAY)
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", state)
+        .foreachBatch(write_gold)
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run_to_completion(query, config.gold_name)
+    # The batches were written through the stream's own session; drop this
+    # session's cached view of the table so it reads the new location.
+    spark.catalog.refreshTable(config.gold_name)
+    gold = spark.read.table(config.gold_name)
+    return gold.coalesce(1).orderBy(gold[WEEKDAY].asc_nulls_first())
+
+
 def incremental_refresh(
-    spark: SparkSession, config: LayerConfig, keep_rejected: bool = False
+    spark: SparkSession, config: LayerConfig, keep_rejected: bool = False,
+    incremental_gold: bool = False,
 ) -> DataFrame:
     """One triggered update: bronze, then silver, then gold; then stop.
 
@@ -316,11 +372,15 @@ def incremental_refresh(
     bronze and silver exactly once. A run with nothing new leaves bronze and
     silver unchanged and rewrites gold with the same rows. A layer built on an
     upstream generation that has since been replaced is rebuilt from it.
+    With ``incremental_gold`` gold is maintained by :func:`gold_stream_refresh`
+    from the new silver rows only, instead of a full silver scan.
     """
     bronze_ingest(spark, config)
     silver_refine(spark, config)
     if keep_rejected:
         quarantine_refine(spark, config)
+    if incremental_gold:
+        return gold_stream_refresh(spark, config)
     return gold_refresh(spark, config)
 
 
