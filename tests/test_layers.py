@@ -436,3 +436,11 @@ def test_incremental_gold_equals_a_recomputation(utc, source_dir):
     assert spark_rows(incremental_refresh(utc, config, incremental_gold=True)) == expected_report(utc, everything)
     full_refresh(utc, config)
     assert spark_rows(incremental_refresh(utc, config, incremental_gold=True)) == expected_report(utc, everything)
+
+
+def test_incremental_gold_recovers_a_lost_gold_table(utc, source_dir):
+    append_arrival(utc, source_dir, FIRST_ARRIVAL)
+    config = make_config(utc, source_dir)
+    incremental_refresh(utc, config, incremental_gold=True)
+    utc.sql(f"DROP TABLE {config.gold_name}")
+    assert spark_rows(incremental_refresh(utc, config, incremental_gold=True)) == expected_report(utc, FIRST_ARRIVAL)
