@@ -1,4 +1,4 @@
-"""Column contracts of the three trip layers.
+"""Column layouts of the three trip layers.
 
 Raw (bronze) rows keep whatever columns the source delivers; the names below are
 the ones the cleaning job reads. Cleaned (silver) rows and the weekday report
