@@ -79,3 +79,10 @@ def test_runner_builds_a_layer_config():
     assert config.storage_root == "/shared/x"
     assert config.source.schema == "trip_id bigint, fare_amount double"
     assert config.gold_name == "reports.weekday_trip_metrics"
+
+
+def test_runner_runs_a_job_over_a_dataset_folder(spark, sf_small, capsys):
+    assert main(["run", "feed_weekday_report", sf_small, "--rows", "3"]) == 0
+    shown = capsys.readouterr().out
+    assert "day_name" in shown and "Sunday" in shown
+    assert main(["run", "no_such_job", sf_small]) == 2
