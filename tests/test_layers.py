@@ -444,3 +444,15 @@ def test_incremental_gold_recovers_a_lost_gold_table(utc, source_dir):
     incremental_refresh(utc, config, incremental_gold=True)
     utc.sql(f"DROP TABLE {config.gold_name}")
     assert spark_rows(incremental_refresh(utc, config, incremental_gold=True)) == expected_report(utc, FIRST_ARRIVAL)
+
+
+def test_quarantine_follows_a_replaced_bronze(utc, source_dir):
+    append_arrival(utc, source_dir, FIRST_ARRIVAL)
+    config = make_config(utc, source_dir)
+    incremental_refresh(utc, config, keep_rejected=True)
+    # A full refresh that stopped after resetting bronze only.
+    bronze_ingest(utc, config, reset=True)
+    append_arrival(utc, source_dir, SECOND_ARRIVAL)
+    incremental_refresh(utc, config, keep_rejected=True)
+    rejected = sorted(row[0] for row in spark_rows(utc.read.table(config.quarantine_name).select("trip_id")))
+    assert rejected == [3, 4, 7]
