@@ -1,8 +1,10 @@
-"""Data-quality views of the cleaning rules: per-row flags, rejected rows,
-rule failure counts and an audit of stored cleaned trips.
+"""Data-quality views: per-row rule flags, rejected rows, rule failure counts, a
+defect profile, an audit of stored cleaned trips, arrival lags and repeated
+deliveries.
 
-All of them evaluate the same named rules as cleaning. Counts are single-row
-global aggregates, so each task emits one partial row before the shuffle.
+All rule-based views evaluate the same named rules as cleaning, on times parsed
+once per row. Counts are aggregates with a partial step in every task, so each
+task sends at most one row per group before the shuffle.
 """
 
 from __future__ import annotations
