@@ -154,3 +154,42 @@ def test_typed_cleaning_matches_row_by_row_rules(utc, generated):
                 and end is not None and end > start):
             expected.append(enriched)
     assert_same_rows(spark_rows(clean_trips(df)), expected)
+
+
+def python_aggregate(rows):
+    groups = {}
+    for key, distance, fare, speed in rows:
+        groups.setdefault(key, []).append((distance, fare, speed))
+
+    def total(values):
+        present = [v for v in values if v is not None]
+        return sum(present) if present else None
+
+    def mean(values):
+        present = [v for v in values if v is not None]
+        return sum(present) / len(present) if present else None
+
+    return [
+        (key, len(members), total([m[1] for m in members]), mean([m[0] for m in members]),
+         mean([m[1] for m in members]), mean([m[2] for m in members]))
+        for key, members in groups.items()
+    ]
+
+
+aggregate_rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(1, 7)), measures, measures, measures),
+    min_size=0,
+    max_size=50,
+)
+
+
+@SETTINGS
+@given(aggregate_rows)
+def test_aggregate_matches_a_python_group_by(utc, generated):
+    from tripforge.operators import aggregate_trips
+
+    df = utc.createDataFrame(
+        generated,
+        "pickup_day_of_week int, trip_distance double, fare_amount double, avg_speed_mph double",
+    )
+    assert_same_rows(spark_rows(aggregate_trips(df)), python_aggregate(generated), rel=1e-6)
