@@ -1,5 +1,5 @@
-"""The whole cleaning step against a row-by-row Python version of the same rules,
-on generated dirty trips."""
+"""Cleaning (text and typed feeds) and aggregation against row-by-row Python versions
+of the same rules, on generated dirty trips."""
 
 from __future__ import annotations
 
