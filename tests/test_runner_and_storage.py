@@ -86,3 +86,17 @@ def test_runner_runs_a_job_over_a_dataset_folder(spark, sf_small, capsys):
     shown = capsys.readouterr().out
     assert "day_name" in shown and "Sunday" in shown
     assert main(["run", "no_such_job", sf_small]) == 2
+
+
+def test_runner_backfills_and_refreshes_layers(spark, sf_small, tmp_path, capsys):
+    from tripforge.sources import unique_token
+
+    token = unique_token()
+    common = ["--storage-root", str(tmp_path / "layers"), "--source-path", sf_small,
+              "--file-glob", "trip_feed.parquet", "--bronze-schema", f"cb_{token}",
+              "--silver-schema", f"cs_{token}", "--gold-schema", f"cg_{token}"]
+    assert main(["backfill", *common]) == 0
+    backfilled = capsys.readouterr().out
+    assert main(["refresh", *common]) == 0
+    refreshed = capsys.readouterr().out
+    assert "Sunday" in backfilled and backfilled == refreshed
