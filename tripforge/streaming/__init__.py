@@ -1,5 +1,5 @@
-"""Incremental trip layers on Structured Streaming: bronze and silver appends,
-gold recomputation, triggered and full refreshes."""
+"""Incremental trip layers on Structured Streaming: bronze, silver and quarantine
+appends, gold recomputation (or an incremental gold), triggered and full refreshes."""
 
 from tripforge.streaming.layers import (
     BRONZE_COMMENT,
