@@ -17,6 +17,8 @@ from tripforge.llm.mixing import mix_sources
 from tripforge.llm.page_text import extract_text
 from tripforge.llm.sentencepieces import PieceModel, decode_ids, encode_text
 from tripforge.llm.sharding import shard_documents
+from tripforge.llm.shingle_join import join_documents
+from tripforge.llm.vector_dedup import link_vectors
 from tripforge.llm.web_archive import archive_pages
 
 
@@ -99,3 +101,13 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def extracted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_text(_table(spark, data_dir, "pages"))
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of every embedding at a cosine of 0.9, and the one of each component that stays."""
+    return link_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def joined_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-equal documents that every document belongs to."""
+    return join_documents(_table(spark, data_dir, "documents"))
