@@ -175,4 +175,5 @@ def read_archives(archives: DataFrame, range_bytes: int = 32 * 2**20) -> DataFra
     ranges = archives.where("n_bytes > 0").select(
         "archive", "n_bytes",
         F.explode(F.expr(f"sequence(0L, n_bytes - 1, {int(range_bytes)}L)")).alias("start"))
-    return ranges.repartition("archive", "start").mapInArrow(read, RECORD)
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "archive", "start").mapInArrow(read, RECORD)
