@@ -27,7 +27,7 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.float64(np.inf)
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 def _spread(chars: np.ndarray) -> np.ndarray:
@@ -344,7 +344,7 @@ def encode_text(text: Column, model: PieceModel) -> Column:
             texts = batch.to_pylist()
             for at, one in enumerate(texts):
                 size += len(one or "")
-                if size > 4_000_000 or at == len(texts) - 1:
+                if size > 1_000_000 or at == len(texts) - 1:
                     parts.append(encoder.encode(texts[start : at + 1]))
                     start, size = at + 1, 0
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
