@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.llm.components import connected_components
-from tripforge.llm.workspace import Workspace
+from tripforge.llm.workspace import Workspace, send_if_small
 
 WORDS = 5
 SLICE = 0.3
@@ -175,24 +175,56 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(fine, pa.bool_()))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` that are linked."""
-    side = lambda name: sets.select(
+def _linked(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+    """Those of the pairs ``a, b`` that are linked. Only their own sets are moved."""
+    pairs = work.save(pairs, "pairs")
+    wanted = work.save(pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct(), "wanted")
+    few = sets.select("row", "n", "tokens").join(send_if_small(wanted), "row", "left_semi")
+    side = lambda name: few.select(
         F.col("row").alias(name), F.col("n").alias(f"n_{name}"), F.col("tokens").alias(f"tokens_{name}"))
     close = (5 * F.col("n_a") >= 4 * F.col("n_b")) & (5 * F.col("n_b") >= 4 * F.col("n_a"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(close).select(
-        "a", "b", "tokens_a", "tokens_b").mapInArrow(_verify, "a long, b long")
+    return work.save(
+        side("a").join(send_if_small(pairs), "a").join(side("b"), "b").where(close)
+        .select("a", "b", "tokens_a", "tokens_b").mapInArrow(_verify, "a long, b long"), "linked")
 
 
-def _explode_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_sets(owners: int):
+    """Send the shingles of documents, with document and group, to the shingles' owners."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4000):
+                part = batch.slice(at, 4000)
+                found = [np.frombuffer(one, np.uint64) for one in part["tokens"].to_pylist()]
+                values, sizes = np.concatenate(found), [len(one) for one in found]
+                home = (_mix(values) % np.uint64(owners)).astype(np.int32)
+                order = np.argsort(home, kind="stable")
+                cuts = np.flatnonzero(np.diff(home[order], prepend=-1))
+                columns = [values, *[np.repeat(part[name].to_numpy(), sizes) for name in ("row", "set")]]
+                packed = [[piece.tobytes() for piece in np.split(c[order], cuts[1:])] for c in columns]
+                yield pa.record_batch([pa.array(home[order][cuts]), *[pa.array(c, pa.binary()) for c in packed]],
+                                      ["owner", "tokens", "rows", "sets"])
+
+    return deal
+
+
+def _shared_by_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that stand in several groups, with each of their documents."""
+    parts = [[np.empty(0, np.int64)] for _ in range(3)]
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            found = [np.frombuffer(one, np.int64) for one in part["tokens"].to_pylist()]
-            sizes = [len(one) for one in found]
-            yield pa.record_batch(
-                [pa.array(np.concatenate(found)), *[pa.array(np.repeat(part[c].to_numpy(), sizes)) for c in ("row", "set", "n")]],
-                ["token", "row", "set", "n"])
+        for part, name in zip(parts, ("tokens", "rows", "sets"), strict=True):
+            part += [np.frombuffer(one, np.int64) for one in batch[name].to_pylist()]
+    tokens, rows, sets = [np.concatenate(part) for part in parts]
+    if not len(tokens):
+        return
+    order = np.argsort(tokens)
+    tokens, rows, sets = tokens[order], rows[order], sets[order]
+    starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+    several = np.minimum.reduceat(sets, starts) != np.maximum.reduceat(sets, starts)
+    kept = np.repeat(several, np.diff([*starts, len(tokens)]))
+    tokens, rows, sets = tokens[kept], rows[kept], sets[kept]
+    for at in range(0, len(tokens), 500_000):
+        yield pa.record_batch([pa.array(c[at : at + 500_000]) for c in (tokens, rows, sets)], ["token", "row", "set"])
 
 
 def _groups(sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
@@ -205,7 +237,7 @@ def _groups(sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
         if number:
             label = lambda name: labels.select(F.col("row").alias(name), F.col("label").alias(f"of_{name}"))
             pairs = pairs.join(label("a"), "a").join(label("b"), "b").where("of_a <> of_b").select("a", "b")
-        found = work.save(_linked(pairs, sets), f"leaders-{number}")
+        found = _linked(pairs, sets, work)
         if not number:
             labels = work.save(sets.select("row").join(found.select(F.col("a").alias("row"), "b"), "row", "left").select(
                 "row", F.coalesce("b", "row").alias("label")), "labels")
@@ -222,29 +254,36 @@ def _across(sets: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
     A document lacks at most a fifth of its shingles in a partner. So the rarest fifth
     plus one must hit the partner's group, and the group's union must cover the rest.
     """
-    cells = sets.select("row", "n", "tokens").join(groups, "row").mapInArrow(
-        _explode_tokens, "token long, row long, set long, n long")
-    matrix = work.save(
-        cells.groupBy("token").agg(F.collect_set("set").alias("sets")).where("size(sets) > 1"), "matrix")
-    shared = work.save(cells.join(matrix.select("token", F.size("sets").alias("df")), "token"), "shared-tokens")
-    lists = shared.groupBy("row", "set", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("known"))
-    enough = F.size("known") >= F.col("n") - F.floor(F.col("n") / 5)
-    queries = work.save(lists.where(enough), "queries")
-    first = F.floor(F.col("n") / 5) + 1 - (F.col("n") - F.size("known"))
+    owners = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = work.save(
+        sets.select("row", "tokens").join(send_if_small(groups), "row")
+        .mapInArrow(_deal_sets(owners), "owner int, tokens binary, rows binary, sets binary")
+        .repartition(owners, "owner").mapInArrow(_shared_by_groups, "token long, row long, set long"), "shared")
+    spare = F.floor(F.col("n") / 5)
+    sizes = send_if_small(work.save(sets.select("row", "n"), "sizes"))
+    hopeful = work.save(shared.groupBy("row").count().join(sizes, "row").where(
+        F.col("count") >= F.col("n") - spare).select("row", "n"), "hopeful")
+    matrix = work.save(shared.select("token", F.col("set").alias("other")).distinct(), "matrix")
+    queries = work.save(
+        shared.join(send_if_small(hopeful), "row")
+        .join(matrix.groupBy("token").agg(F.count(F.lit(1)).alias("df")), "token")
+        .groupBy("row", "set", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("known")),
+        "queries")
+    first = spare + 1 - (F.col("n") - F.size("known"))
     hits = (
         queries.select("row", "set", F.explode(F.slice("known", F.lit(1), first.cast("int"))).alias("one"))
         .select("row", "set", "one.token").join(matrix, "token")
-        .select("row", "set", F.explode("sets").alias("other")).where("other <> set").select("row", "other").distinct()
+        .where("other <> set").select("row", "other").distinct()
     )
     covered = (
         hits.join(queries.select("row", "n", F.explode("known.token").alias("token")), "row")
-        .join(matrix.select("token", F.explode("sets").alias("other")), ["token", "other"])
+        .join(matrix, ["token", "other"])
         .groupBy("row", "other").agg(F.count(F.lit(1)).alias("covered"), F.first("n").alias("n"))
-        .where(F.col("covered") >= F.col("n") - F.floor(F.col("n") / 5))
+        .where(F.col("covered") >= F.col("n") - spare)
     )
     opened = covered.select(F.col("row").alias("a"), F.col("other").alias("set")).join(groups, "set").select(
         "a", F.col("row").alias("b"))
-    return _linked(opened.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets)
+    return _linked(opened.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, work)
 
 
 def join_documents(documents: DataFrame) -> DataFrame:
@@ -274,14 +313,16 @@ def join_documents(documents: DataFrame) -> DataFrame:
     candidates = work.save(
         stats.join(counts, "row").where(likely).groupBy(*same).agg(
             F.min_by(F.struct("row", "doc_id", "text_key"), "row").alias("one")), "candidates")
+    wanted = work.save(
+        candidates.select("one.*").withColumnsRenamed({"doc_id": "id", "text_key": "key"}), "wanted")
     sets = work.save(
         sources.join(
-            candidates.select("one.*").withColumnsRenamed({"doc_id": "id", "text_key": "key"}),
+            send_if_small(wanted),
             F.col("text_key").eqNullSafe(F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
         .dropDuplicates(["row"]).select("row", "text")
         .mapInArrow(_sets, "row long, n long, tokens binary, low0 long, low1 long, low2 long"), "sets")
     links, groups = _groups(sets, work)
-    across = work.save(_across(sets, groups, work), "links-across")
+    across = _across(sets, groups, work)
     parts = connected_components(links.union(across), work)
     classes = work.save(
         candidates.select(*same, F.col("one.row").alias("node")).join(parts, "node", "left")

@@ -7,6 +7,7 @@ step and not the whole lineage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripforge.sources.storage import shared_root, unique_token
 
@@ -28,3 +29,11 @@ class Workspace:
         path = self.path(name)
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+def send_if_small(stored: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Have a stored table of a few numbers per row sent to all executors, if it is short.
+
+    Longer ones are joined by a shuffle.
+    """
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
