@@ -20,8 +20,6 @@ from tripforge.functions import (
 
 D = dt.datetime
 
-# Values below are made up for the tests, including deliberately broken text.
-
 
 def one_column(spark, values, data_type, expression):
     df = spark.createDataFrame([(v,) for v in values], T.StructType([T.StructField("x", data_type)]))
@@ -87,8 +85,7 @@ def test_wall_time_follows_session_zone(spark):
 @pytest.mark.parametrize(
     "text,expected",
     [
-        ("10001.0", "10001"), ("90210.00", "90210"), ("02134.000", "02134"),
-        ("01234.0", "01234"), ("00501", "00501"), ("00901.00", "00901"),
+        ("60614.0", "60614"), ("00042.0000", "00042"), ("000", "000"),
         ("06616.00", "06616"), (" 11096 ", "11096"), ("7", "7"), ("  10001  ", "10001"),
         ("ABC12", None), ("", None), (None, None), ("12.34", None), ("10245.37", None),
         ("10001-1234", None), ("-1", None), ("10.", None), (".0", None), ("\t10001", None),

@@ -87,7 +87,7 @@ def weekday_report(clean: DataFrame, precision: int = 2) -> DataFrame:
         .transform(lambda df: round_metrics(df, precision))
         .select(*REPORT_COLUMNS)
     )
-    return report.coalesce(1).orderBy(F.col(WEEKDAY).asc_nulls_first())
+    return report.repartition(1).orderBy(F.col(WEEKDAY).asc_nulls_first())
 
 
 def weekday_hour_report(clean: DataFrame, precision: int = 2) -> DataFrame:
@@ -102,7 +102,7 @@ def weekday_hour_report(clean: DataFrame, precision: int = 2) -> DataFrame:
         .transform(lambda df: round_metrics(df, precision))
         .select(WEEKDAY, DAY_NAME, HOUR, *MEASURE_COLUMNS)
     )
-    return report.coalesce(1).orderBy(F.col(WEEKDAY).asc_nulls_first(), F.col(HOUR).asc_nulls_first())
+    return report.repartition(1).orderBy(F.col(WEEKDAY).asc_nulls_first(), F.col(HOUR).asc_nulls_first())
 
 
 def trips_by_pickup_date(clean: DataFrame) -> DataFrame:

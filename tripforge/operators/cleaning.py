@@ -119,12 +119,13 @@ def validity_rules(
 ) -> dict[str, Column]:
     """The six rules a trip must pass, by name. A rule on NULL is NULL (fails).
 
-    Spark orders NaN above every number, so NaN and +Infinity pass ``> 0``.
-    There are no upper bounds.
+    Spark orders NaN above every number, so NaN and +Infinity pass ``> 0``. NaN is
+    named, as a Parquet block may leave it out of the maximum that a pushed filter
+    goes by. There are no upper bounds.
     """
     return {
-        "fare": fare > 0,
-        "distance": distance > 0,
+        "fare": (fare > 0) | F.isnan(fare),
+        "distance": (distance > 0) | F.isnan(distance),
         "duration": duration > 0,
         "start": start.isNotNull(),
         "end": end.isNotNull(),

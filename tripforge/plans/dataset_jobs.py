@@ -91,8 +91,12 @@ def table_file(data_dir: str, table: str) -> str:
 
 
 def table_source(data_dir: str, table: str) -> TableSource:
-    """A dataset table as a streamable source: the folder, filtered to that table's file."""
-    return TableSource(path=data_dir.rstrip("/"), file_glob=f"{table}.parquet")
+    """A dataset table, one file or a folder of part files, as a streamable source.
+
+    Streams take folders and patterns, not single files, so the path is a pattern that
+    only this table matches.
+    """
+    return TableSource(path=f"{data_dir.rstrip('/')}/{table}.parque[t]")
 
 
 def use_session_time_zone(spark: SparkSession) -> None:
@@ -428,10 +432,8 @@ def feed_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A triggered refresh followed by a full refresh that rebuilds everything; returns gold."""
-    config = run_config(spark, table_source(data_dir, TEXT_FEED))
-    incremental_refresh(spark, config)
-    return full_refresh(spark, config)
+    """A full refresh that builds all layers anew from the text feed; returns gold."""
+    return full_refresh(spark, run_config(spark, table_source(data_dir, TEXT_FEED)))
 
 
 def feed_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

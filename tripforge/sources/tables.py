@@ -51,6 +51,10 @@ def scan_table(spark: SparkSession, source: TableSource) -> DataFrame:
     return _path_reader(spark.read, source).load(source.path)
 
 
+#: Spark skips files far older than the newest one it has seen; late files must count too.
+MAX_FILE_AGE = "36500d"
+
+
 def scan_table_stream(
     spark: SparkSession, source: TableSource, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -58,15 +62,16 @@ def scan_table_stream(
 
     File sources need a fixed schema: the source's own, or else the one in the
     files' footers. ``max_files_per_trigger`` bounds the size of each micro-batch, which keeps a
-    first run over a large backlog from becoming one huge batch.
+    first run over a large backlog from becoming one huge batch. Files count whatever
+    their modification time; the list of files seen therefore grows with the source.
     """
     if source.name is not None:
-        reader = spark.readStream
+        reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.table(source.name)
     schema = source.schema if source.schema is not None else scan_table(spark, source).schema
-    reader = _path_reader(spark.readStream, source).schema(schema)
+    reader = _path_reader(spark.readStream, source).schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source.path)

@@ -16,6 +16,7 @@ from tripforge.streaming.layers import (
     incremental_refresh,
     quarantine_refine,
     silver_refine,
+    unused_layer_copies,
 )
 
 __all__ = [
@@ -33,4 +34,5 @@ __all__ = [
     "incremental_refresh",
     "quarantine_refine",
     "silver_refine",
+    "unused_layer_copies",
 ]

@@ -22,14 +22,21 @@ the upstream generation it reads (``stream-{token}-on-{upstream}``): when the
 upstream was reset, its progress refers to files that are no longer the table,
 so the downstream layer starts a new generation too. This holds even when an
 earlier run stopped between resetting one layer and the next.
+
+Each generation is also noted in ``{storage_root}/{schema}/{table}/generations``. A new
+driver whose catalog lacks the tables registers the last ones from there and resumes.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass, fields
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripforge.operators import (
     add_weekday_name,
@@ -163,6 +170,39 @@ class LayerStore:
         schema, table = table_name.rsplit(".", 1)
         return f"{self.config.storage_root}/{schema}/{table}"
 
+    def record_generation(self, table_name: str, generation: str) -> None:
+        """Note in storage which generation a table now points at."""
+        self.spark.createDataFrame(
+            [(time.time_ns(), generation)], "at long, generation string"
+        ).coalesce(1).write.mode("append").parquet(f"{self.layer_root(table_name)}/generations")
+
+    def recorded_generations(self, table_name: str) -> DataFrame | None:
+        """``at, generation`` of every generation the table has had, if any."""
+        try:
+            return self.spark.read.parquet(f"{self.layer_root(table_name)}/generations")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
+    def restore_table(self, table_name: str, schema, comment: str) -> None:
+        """Register the last recorded generation in a catalog that lacks the table."""
+        recorded = None if table_exists(self.spark, table_name) else self.recorded_generations(table_name)
+        last = recorded.orderBy(F.desc("at")).first() if recorded is not None else None
+        if last is not None:
+            self._register(table_name, last["generation"], schema, comment)
+
+    def _register(self, table_name: str, generation: str, schema, comment: str) -> None:
+        register_table(
+            self.spark,
+            table_name,
+            f"{generation}/data",
+            schema=schema,
+            comment=comment,
+            file_format=self.config.file_format,
+            schema_location=self.config.schema_location(table_name.rsplit(".", 1)[0]),
+        )
+
     def new_generation(self, table_name: str, kind: str) -> str:
         """A fresh generation folder (not yet created on disk)."""
         return f"{self.layer_root(table_name)}/{kind}{unique_token()}"
@@ -194,6 +234,7 @@ class LayerStore:
         Returns the generation folder and whether it is new (empty data, no
         progress).
         """
+        self.restore_table(table_name, schema, comment)
         generation = self.current_generation(table_name)
         name = generation.rsplit("/", 1)[-1] if generation else ""
         built_on = name.split(self.UPSTREAM_MARK, 1)[1] if self.UPSTREAM_MARK in name else None
@@ -209,15 +250,8 @@ class LayerStore:
         if upstream:
             generation = f"{generation}{self.UPSTREAM_MARK}{upstream}"
         LOG.info("%s: new generation %s (%s)", table_name, generation, reason)
-        register_table(
-            self.spark,
-            table_name,
-            f"{generation}/data",
-            schema=schema,
-            comment=comment,
-            file_format=self.config.file_format,
-            schema_location=self.config.schema_location(table_name.rsplit(".", 1)[0]),
-        )
+        self._register(table_name, generation, schema, comment)
+        self.record_generation(table_name, generation)
         return generation, True
 
     def overwrite(self, df: DataFrame, table_name: str, comment: str) -> DataFrame:
@@ -226,6 +260,8 @@ class LayerStore:
         sink_overwrite(df, table_name, f"{generation}/data", comment=comment,
                        file_format=self.config.file_format,
                        schema_location=self.config.schema_location(table_name.rsplit(".", 1)[0]))
+        if table_name != self.config.gold_name:
+            self.record_generation(table_name, generation)
         return self.spark.read.table(table_name)
 
 
@@ -391,3 +427,23 @@ def full_refresh(spark: SparkSession, config: LayerConfig, keep_rejected: bool =
     if keep_rejected:
         quarantine_refine(spark, config, reset=True)
     return gold_refresh(spark, config)
+
+
+def unused_layer_copies(spark: SparkSession, config: LayerConfig) -> DataFrame:
+    """Stored copies of bronze and silver that no table uses: ``layer, location, row_count``.
+
+    Full refreshes leave them behind. Nothing is changed or deleted; a retention job can
+    remove what is listed.
+    """
+    store, found = LayerStore(spark, config), []
+    for layer, table in (("bronze", config.bronze_name), ("silver", config.silver_name)):
+        recorded, used = store.recorded_generations(table), store.current_generation(table)
+        for row in recorded.select("generation").distinct().collect() if recorded is not None else []:
+            if used is None or row["generation"].rsplit("/", 1)[-1] != used.rsplit("/", 1)[-1]:
+                location = f"{row['generation']}/data"
+                copy = spark.read.schema(spark.read.table(table).schema).format(config.file_format).load(location)
+                found.append(copy.agg(F.count(F.lit(1)).alias("row_count")).select(
+                    F.lit(layer).alias("layer"), F.lit(location).alias("location"), "row_count"))
+    if not found:
+        return spark.createDataFrame([], "layer string, location string, row_count long")
+    return reduce(DataFrame.unionByName, found)
