@@ -251,8 +251,8 @@ def _groups(sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
 def _across(sets: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
     """Links between documents of different groups, by the token-group matrix.
 
-    A document lacks at most a fifth of its shingles in a partner. So the rarest fifth
-    plus one must hit the partner's group, and the group's union must cover the rest.
+    A document lacks at most a fifth of its shingles in a partner. So of its rarest two
+    fifths, at least half must stand in the union of the partner's group.
     """
     owners = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = work.save(
@@ -263,23 +263,20 @@ def _across(sets: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
     sizes = send_if_small(work.save(sets.select("row", "n"), "sizes"))
     hopeful = work.save(shared.groupBy("row").count().join(sizes, "row").where(
         F.col("count") >= F.col("n") - spare).select("row", "n"), "hopeful")
-    matrix = work.save(shared.select("token", F.col("set").alias("other")).distinct(), "matrix")
-    queries = work.save(
-        shared.join(send_if_small(hopeful), "row")
-        .join(matrix.groupBy("token").agg(F.count(F.lit(1)).alias("df")), "token")
-        .groupBy("row", "set", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("known")),
-        "queries")
-    first = spare + 1 - (F.col("n") - F.size("known"))
-    hits = (
-        queries.select("row", "set", F.explode(F.slice("known", F.lit(1), first.cast("int"))).alias("one"))
-        .select("row", "set", "one.token").join(matrix, "token")
-        .where("other <> set").select("row", "other").distinct()
+    # A partner is as well covered by other groups, so only hopeful documents stay on either side.
+    kept = work.save(shared.join(send_if_small(hopeful), "row"), "kept")
+    matrix = work.save(kept.select("token", F.col("set").alias("other")).distinct(), "matrix")
+    queries = (
+        kept.join(matrix.groupBy("token").agg(F.count(F.lit(1)).alias("df")), "token")
+        .groupBy("row", "set", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("known"))
     )
+    least = spare + 1
+    rarest = spare + least - (F.col("n") - F.size("known"))
     covered = (
-        hits.join(queries.select("row", "n", F.explode("known.token").alias("token")), "row")
-        .join(matrix, ["token", "other"])
-        .groupBy("row", "other").agg(F.count(F.lit(1)).alias("covered"), F.first("n").alias("n"))
-        .where(F.col("covered") >= F.col("n") - spare)
+        queries.where(rarest >= least)
+        .select("row", "set", "n", F.explode(F.slice("known", F.lit(1), rarest.cast("int"))).alias("one"))
+        .select("row", "set", "n", "one.token").join(matrix, "token").where("other <> set")
+        .groupBy("row", "n", "other").agg(F.count(F.lit(1)).alias("covered")).where(F.col("covered") >= least)
     )
     opened = covered.select(F.col("row").alias("a"), F.col("other").alias("set")).join(groups, "set").select(
         "a", F.col("row").alias("b"))
