@@ -31,7 +31,7 @@ SLICE = 0.3
 BASE = np.uint64(0xD6E8FEB86659FD93)
 STATS = "row long, doc_id long, n_shingles long, n_slice long, set1 long, set2 long, text_key long"
 SKETCH = f"{STATS}, owner int, tokens binary, rows binary"
-FLUSH = 2_000_000
+FLUSH = 500_000
 
 
 def _mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -193,8 +193,8 @@ def _deal_sets(owners: int):
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 4000):
-                part = batch.slice(at, 4000)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
                 found = [np.frombuffer(one, np.uint64) for one in part["tokens"].to_pylist()]
                 values, sizes = np.concatenate(found), [len(one) for one in found]
                 home = (_mix(values) % np.uint64(owners)).astype(np.int32)
