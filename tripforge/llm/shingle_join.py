@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripforge.llm.components import connected_components
@@ -133,8 +133,40 @@ def _sketch(owners: int):
     return sketch
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document how many of its tokens others have too, in the slice and in all."""
+def _count_shared(homes: int):
+    """For each document how many of its tokens others have too, in the slice and in all.
+
+    The counts go in packed lists to the homes of the documents, which add them up.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row, in_slice, in_all, copies = _shared_here(batches)
+        home = (_mix(row.view(np.uint64)) % np.uint64(homes)).astype(np.int32)
+        order = np.argsort(home, kind="stable")
+        cuts = np.flatnonzero(np.diff(home[order], prepend=-1))
+        packed = [[piece.tobytes() for piece in np.split(c[order], cuts[1:])] if len(cuts) else []
+                  for c in (row, in_slice, in_all, copies)]
+        yield pa.record_batch([pa.array(home[order][cuts]), *[pa.array(c, pa.binary()) for c in packed]],
+                              ["home", "row", "in_slice", "in_all", "copies"])
+
+    return count
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document from the counts of all owners."""
+    names = ["row", "in_slice", "in_all", "copies"]
+    parts = [[np.empty(0, np.int64)] for _ in names]
+    for batch in batches:
+        for part, name in zip(parts, names, strict=True):
+            part += [np.frombuffer(one, np.int64) for one in batch[name].to_pylist()]
+    rows, *counts = [np.concatenate(part) for part in parts]
+    found, back = np.unique(rows, return_inverse=True)
+    sums = [np.bincount(back, count, len(found)).astype(np.int64) for count in counts]
+    yield pa.record_batch([pa.array(column) for column in (found, *sums)], names)
+
+
+def _shared_here(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """Documents with a token that others have too, the counts of such tokens and of all their copies."""
     tokens, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     for batch in batches:
         tokens += [np.frombuffer(one, np.uint64) for one in batch["tokens"].to_pylist()]
@@ -146,10 +178,12 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     shared[1:] |= equal
     shared[:-1] |= equal
     values, origin = values[shared], origin[shared]
+    _, back, copies = np.unique(values, return_inverse=True, return_counts=True)
+    copies = np.where(values & np.uint64(1), 0, copies[back])
     found, back = np.unique(origin, return_inverse=True)
     whole = np.bincount(back, values & np.uint64(1), len(found)).astype(np.int64)
-    yield pa.record_batch([pa.array(found), pa.array(np.bincount(back, minlength=len(found)) - whole), pa.array(whole)],
-                          ["row", "in_slice", "in_all"])
+    copies = np.bincount(back, copies, len(found)).astype(np.int64)
+    return found, np.bincount(back, minlength=len(found)) - whole, whole, copies
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,8 +193,8 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [shingler.shingles(text) for text in batch["text"].to_pylist()]
         lowest = [pa.array([_mix(one, 101 + r).min().view(np.int64) for one in found], pa.int64()) for r in range(3)]
         yield pa.record_batch(
-            [batch["row"], pa.array(map(len, found), pa.int64()), pa.array([one.tobytes() for one in found], pa.binary()), *lowest],
-            ["row", "n", "tokens", "low0", "low1", "low2"])
+            [batch["row"], batch["central"], pa.array(map(len, found), pa.int64()), pa.array([one.tobytes() for one in found], pa.binary()), *lowest],
+            ["row", "central", "n", "tokens", "low0", "low1", "low2"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,11 +262,15 @@ def _shared_by_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _groups(sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Partition similar documents: links to leaders, and ``row, set`` with the group of each."""
+    """Partition similar documents: links to leaders, and ``row, set`` with the group of each.
+
+    The leader of documents with an equal smallest hash is the one nearest to what the corpus
+    holds most: of many near copies, the one that the others were changed from.
+    """
     labels, links = sets.select("row", F.col("row").alias("label")), None
     for number in range(3):
         low = f"low{number}"
-        leaders = sets.groupBy(low).agg(F.min("row").alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
+        leaders = sets.groupBy(low).agg(F.max_by("row", F.struct("central", "row")).alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
         pairs = sets.select(F.col("row").alias("a"), low).join(leaders, low).where("a <> b").select("a", "b")
         if number:
             label = lambda name: labels.select(F.col("row").alias(name), F.col("label").alias(f"of_{name}"))
@@ -248,11 +286,18 @@ def _groups(sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
         .select("row", F.coalesce("component", "row").alias("set")), "groups")
 
 
+def _size_class(count: Column) -> Column:
+    """Documents of a class differ in size by less than a twentieth."""
+    return F.floor(F.log(count) / F.log(F.lit(1.05))).cast("int")
+
+
 def _across(sets: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
     """Links between documents of different groups, by the token-group matrix.
 
-    A document lacks at most a fifth of its shingles in a partner. So of its rarest two
-    fifths, at least half must stand in the union of the partner's group.
+    A column of the matrix is the union of a group's documents of similar size. A link
+    needs four ninths of both sizes together, so a document may lack only a few shingles
+    in the union that holds its partner. Its rarest shingles decide that. As the bound
+    holds for either side of a link, documents look into larger groups only.
     """
     owners = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = work.save(
@@ -264,22 +309,38 @@ def _across(sets: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
     hopeful = work.save(shared.groupBy("row").count().join(sizes, "row").where(
         F.col("count") >= F.col("n") - spare).select("row", "n"), "hopeful")
     # A partner is as well covered by other groups, so only hopeful documents stay on either side.
-    kept = work.save(shared.join(send_if_small(hopeful), "row"), "kept")
-    matrix = work.save(kept.select("token", F.col("set").alias("other")).distinct(), "matrix")
+    members = work.save(groups.join(send_if_small(hopeful), "row").select(
+        "row", "n", "set", _size_class(F.col("n")).alias("class")), "members")
+    counted = work.save(members.groupBy("set").agg(F.count(F.lit(1)).alias("members")), "counted")
+    placed = work.save(members.join(send_if_small(counted), "set"), "placed")
+    kept = work.save(shared.drop("set").join(send_if_small(placed), "row"), "kept")
+    matrix = work.save(kept.select(
+        "token", F.col("set").alias("other"), F.col("members").alias("others"), F.col("class").alias("other_class"),
+    ).distinct(), "matrix")
     queries = (
         kept.join(matrix.groupBy("token").agg(F.count(F.lit(1)).alias("df")), "token")
-        .groupBy("row", "set", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("known"))
+        .groupBy("row", "set", "members", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("known"))
     )
     least = spare + 1
-    rarest = spare + least - (F.col("n") - F.size("known"))
+    missing = F.col("n") - F.size("known")
+    rarest = spare + least - missing
+    smallest = F.pow(F.lit(1.05), F.col("other_class")) - 0.001
+    needed = F.greatest(F.lit(4 / 9) * (F.col("n") + smallest), smallest * 0.8) - 0.001
     covered = (
         queries.where(rarest >= least)
-        .select("row", "set", "n", F.explode(F.slice("known", F.lit(1), rarest.cast("int"))).alias("one"))
-        .select("row", "set", "n", "one.token").join(matrix, "token").where("other <> set")
-        .groupBy("row", "n", "other").agg(F.count(F.lit(1)).alias("covered")).where(F.col("covered") >= least)
+        .select("row", "set", "members", "n", missing.alias("missing"), rarest.alias("rarest"),
+                F.explode(F.slice("known", F.lit(1), rarest.cast("int"))).alias("one"))
+        .select("row", "set", "members", "n", "missing", "rarest", "one.token").join(matrix, "token")
+        .where((F.struct("members", "set") < F.struct("others", "other"))
+               & F.col("other_class").between(_size_class(0.8 * F.col("n")) - 1, _size_class(1.25 * F.col("n")) + 1))
+        .groupBy("row", "n", "missing", "rarest", "other", "other_class").agg(F.count(F.lit(1)).alias("covered"))
+        .where((F.col("covered") >= least)
+               & (F.col("rarest") - F.col("covered") + F.col("missing") <= F.col("n") - needed))
+    )
+    opened = (
+        covered.select(F.col("row").alias("a"), F.col("other").alias("set"), F.col("other_class").alias("class"))
+        .join(placed, ["set", "class"]).select("a", F.col("row").alias("b"))
     )
-    opened = covered.select(F.col("row").alias("a"), F.col("other").alias("set")).join(groups, "set").select(
-        "a", F.col("row").alias("b"))
     return _linked(opened.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, work)
 
 
@@ -300,24 +361,25 @@ def join_documents(documents: DataFrame) -> DataFrame:
     stats = sketches.where("row is not null").select(*[field.split()[0] for field in STATS.split(", ")])
     counts = (
         sketches.where("row is null").select("owner", "tokens", "rows").repartition(owners, "owner")
-        .mapInArrow(_count_shared, "row long, in_slice long, in_all long")
-        .groupBy("row").agg(F.sum("in_slice").alias("in_slice"), F.sum("in_all").alias("in_all"))
+        .mapInArrow(_count_shared(owners), "home int, row binary, in_slice binary, in_all binary, copies binary")
+        .repartition(owners, "home").mapInArrow(_add_counts, "row long, in_slice long, in_all long, copies long")
     )
     spare = F.floor(F.col("n_shingles") / 5)
     likely = F.when(F.col("n_slice") > spare, F.col("in_slice") >= F.col("n_slice") - spare).otherwise(
         (F.col("in_slice") > 0) | (F.col("in_all") >= F.col("n_shingles") - spare))
+    central = (F.col("copies") / F.sqrt("n_shingles")).alias("central")
     same = ["n_shingles", "set1", "set2"]
     candidates = work.save(
         stats.join(counts, "row").where(likely).groupBy(*same).agg(
-            F.min_by(F.struct("row", "doc_id", "text_key"), "row").alias("one")), "candidates")
+            F.min_by(F.struct("row", "doc_id", "text_key", central), "row").alias("one")), "candidates")
     wanted = work.save(
         candidates.select("one.*").withColumnsRenamed({"doc_id": "id", "text_key": "key"}), "wanted")
     sets = work.save(
         sources.join(
             send_if_small(wanted),
             F.col("text_key").eqNullSafe(F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
-        .dropDuplicates(["row"]).select("row", "text")
-        .mapInArrow(_sets, "row long, n long, tokens binary, low0 long, low1 long, low2 long"), "sets")
+        .dropDuplicates(["row"]).select("row", "central", "text")
+        .mapInArrow(_sets, "row long, central double, n long, tokens binary, low0 long, low1 long, low2 long"), "sets")
     links, groups = _groups(sets, work)
     across = _across(sets, groups, work)
     parts = connected_components(links.union(across), work)
