@@ -51,6 +51,8 @@ CASES = [
     (jobs.projected_feed_columns, sql.ENRICHED_FEED_SQL),
     (jobs.rounded_weekday_metrics, sql.CLEAN_TRIPS_WEEKDAY_REPORT_SQL),
     (jobs.feed_arrival_lags, sql.FEED_ARRIVAL_LAGS_SQL),
+    (jobs.clean_trips_dates_restated, sql.CLEAN_TRIPS_DATES_RESTATED_SQL),
+    (jobs.clean_trips_daily_peaks, sql.CLEAN_TRIPS_DAILY_PEAKS_SQL),
     (jobs.feed_repeated_deliveries, sql.FEED_REPEATED_DELIVERIES_SQL),
 ]
 

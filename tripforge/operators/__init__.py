@@ -28,6 +28,7 @@ from tripforge.operators.cleaning import (
     validity_rules,
     with_raw_trip_rules,
 )
+from tripforge.operators.demand import peak_trips_in_progress
 from tripforge.operators.quality import (
     arrival_lag_counts,
     audit_clean_trips,
@@ -60,6 +61,7 @@ __all__ = [
     "normalize_zips",
     "parse_timestamps",
     "parse_timestamps_once",
+    "peak_trips_in_progress",
     "project_trip_columns",
     "quality_filter",
     "rejected_trip_counts",

@@ -15,6 +15,8 @@ return a batch read of what they stored. All jobs work in UTC.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,7 @@ from tripforge.operators import (
     enrich_trips,
     normalize_zips,
     parse_timestamps,
+    peak_trips_in_progress,
     project_trip_columns,
     quality_filter,
     rejected_trip_counts,
@@ -43,6 +46,7 @@ from tripforge.operators import (
     weekday_report,
 )
 from tripforge.plans.backfill import backfill_layers, quarantine_rejected, reconcile_layer_counts
+from tripforge.plans.corrections import restate_pickup_dates
 from tripforge.schema import (
     DISTANCE,
     DROPOFF,
@@ -446,3 +450,18 @@ def feed_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     config = run_config(spark, table_source(data_dir, TEXT_FEED))
     backfill_layers(spark, config)
     return reconcile_layer_counts(spark, config)
+
+
+def clean_trips_dates_restated(
+    spark: SparkSession, data_dir: str, first: date = date(2025, 4, 1), last: date = date(2025, 4, 30)
+) -> DataFrame:
+    """The cleaned-trips table with some pickup dates replaced by trips cleaned from the text feed."""
+    config = run_config(spark, table_source(data_dir, CLEAN_TRIPS))
+    register_dataset_table(spark, data_dir, CLEAN_TRIPS, config, config.silver_name, SILVER_COMMENT)
+    return restate_pickup_dates(spark, config, read_table(spark, data_dir, TEXT_FEED), first, last)
+
+
+def clean_trips_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most cleaned trips under way at once on each UTC pickup date, and when."""
+    use_session_time_zone(spark)
+    return peak_trips_in_progress(read_table(spark, data_dir, CLEAN_TRIPS))

@@ -349,3 +349,29 @@ SELECT count(*) AS distinct_records, CAST(coalesce(sum(copies), 0) AS BIGINT) AS
        count(*) FILTER (WHERE copies > 1) AS repeated_records,
        CAST(coalesce(sum(copies - 1), 0) AS BIGINT) AS extra_copies
 FROM (SELECT trip_id, count(*) AS copies FROM trip_feed GROUP BY trip_id)"""
+
+# trips_clean with the pickup dates of April 2025 taken from cleaned trip_feed rows.
+_IN_APRIL = "tpep_pickup_datetime >= TIMESTAMP '2025-04-01' AND tpep_pickup_datetime < TIMESTAMP '2025-05-01'"
+CLEAN_TRIPS_DATES_RESTATED_SQL = f"""
+SELECT * FROM ({_CLEAN_TABLE}) WHERE NOT ({_IN_APRIL})
+UNION ALL
+SELECT * FROM ({CLEANED_FEED_SQL}) WHERE {_IN_APRIL}"""
+
+# Most trips of trips_clean under way at once per pickup date, and the first such instant.
+CLEAN_TRIPS_DAILY_PEAKS_SQL = f"""
+WITH trips AS (
+    SELECT tpep_pickup_datetime AS started, tpep_dropoff_datetime AS ended
+    FROM ({_CLEAN_TABLE}) WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+changes AS (
+    SELECT started AS instant, 1 AS change FROM trips
+    UNION ALL SELECT ended, -1 FROM trips
+    UNION ALL SELECT DISTINCT CAST(CAST(started AS DATE) AS TIMESTAMP), 0 FROM trips),
+levels AS (
+    SELECT instant, CAST(sum(sum(change)) OVER (ORDER BY instant) AS BIGINT) AS under_way
+    FROM changes GROUP BY instant),
+ranked AS (
+    SELECT CAST(instant AS DATE) AS pickup_date, under_way AS peak_trips, instant AS peak_at,
+           row_number() OVER (PARTITION BY CAST(instant AS DATE) ORDER BY under_way DESC, instant) AS place
+    FROM levels)
+SELECT pickup_date, peak_trips, peak_at FROM ranked
+WHERE place = 1 AND pickup_date IN (SELECT CAST(started AS DATE) FROM trips)"""

@@ -71,6 +71,7 @@ GOLD_COMMENT = (
     "Ride count, total fare and mean distance, fare and speed per pickup weekday "
     "over all cleaned trips, rounded to two decimals."
 )
+MEASURES_COMMENT = "Unrounded measures behind the weekday report, kept up to date from new cleaned trips."
 QUARANTINE_COMMENT = "Raw trip records rejected by cleaning, with the names of the rules each one fails."
 
 
@@ -96,6 +97,7 @@ class LayerConfig:
     silver_table: str = "silver_trips"
     gold_table: str = "weekday_trip_metrics"
     quarantine_table: str = "rejected_trips"
+    measures_table: str = "weekday_trip_measures"
     file_format: str = "parquet"
     time_zone: str = "UTC"
     max_files_per_trigger: int | None = 1000
@@ -146,6 +148,10 @@ class LayerConfig:
     def gold_name(self) -> str:
         return f"{self.gold_schema}.{self.gold_table}"
 
+    @property
+    def measures_name(self) -> str:
+        return f"{self.gold_schema}.{self.measures_table}"
+
     @property
     def quarantine_name(self) -> str:
         return f"{self.silver_schema}.{self.quarantine_table}"
@@ -355,8 +361,8 @@ def gold_stream_refresh(spark: SparkSession, config: LayerConfig) -> DataFrame:
 
     An alternative to :func:`gold_refresh` for very large silver tables: a
     stateful streaming aggregation keeps each weekday's running count, sums and
-    means (at most eight keys of state) and, in complete mode, rewrites gold
-    from that state after each micro-batch. A refresh therefore reads only the
+    means (at most eight keys of state) and, in complete mode, rewrites the table of
+    unrounded measures and gold from that state after each micro-batch. A refresh therefore reads only the
     new silver rows, and a run with nothing new leaves gold untouched. The state
     belongs to one silver generation: when silver is rebuilt, the aggregation
     starts over from the new silver. Means merged from partial sums can differ
@@ -366,30 +372,41 @@ def gold_stream_refresh(spark: SparkSession, config: LayerConfig) -> DataFrame:
     apply_session_settings(spark, config)
     store = LayerStore(spark, config)
     silver_generation = store.generation_name(config.silver_name)
-    state = f"{store.layer_root(config.gold_name)}/state-on-{silver_generation}"
-    if not table_exists(spark, config.gold_name):
-        gold_refresh(spark, config)
+    state = f"{store.layer_root(config.measures_name)}/state-on-{silver_generation}"
+    silver = spark.read.table(config.silver_name)
+    store.restore_table(config.measures_name, aggregate_trips(silver, WEEKDAY).schema, MEASURES_COMMENT)
+    try:
+        spark.read.text(f"{state}/metadata")
+        resumed = table_exists(spark, config.measures_name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        resumed = False
+
+    def publish() -> None:
+        location = table_location(spark, config.measures_name)
+        measures = spark.read.format(config.file_format).load(location)
+        report = measures.transform(add_weekday_name).transform(round_metrics).select(*REPORT_COLUMNS)
+        store.overwrite(report, config.gold_name, GOLD_COMMENT)
 
     def write_gold(measures: DataFrame, batch_id: int) -> None:
-        report = (
-            measures.transform(add_weekday_name)
-            .transform(round_metrics)
-            .select(*REPORT_COLUMNS)
-        )
-        store.overwrite(report.coalesce(1), config.gold_name, GOLD_COMMENT)
+        store.overwrite(measures.repartition(1), config.measures_name, MEASURES_COMMENT)
+        publish()
 
-    silver = scan_table_stream(
-        spark, TableSource(name=config.silver_name), config.max_files_per_trigger
-    )
     query = (
-        aggregate_trips(silver, WEEKDAY)
+        aggregate_trips(
+            scan_table_stream(spark, TableSource(name=config.silver_name), config.max_files_per_trigger), WEEKDAY)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", state)
         .foreachBatch(write_gold)
         .trigger(availableNow=True)
         .start()
     )
-    _run_to_completion(query, config.gold_name)
+    if not _run_to_completion(query, config.gold_name):
+        if not resumed:  # silver is new and empty, or the stored measures are lost
+            write_gold(aggregate_trips(silver, WEEKDAY), 0)
+        elif not table_exists(spark, config.gold_name):
+            publish()
     # The batches were written through the stream's own session; drop this
     # session's cached view of the table so it reads the new location.
     spark.catalog.refreshTable(config.gold_name)
