@@ -5,10 +5,11 @@ its partner, and that bounds the work three times:
 
 1. Shingles in a fixed slice of the hash space go to owners, which see what several
    documents share. Most documents share too little of their slice to have any partner.
-2. The rest are partitioned into groups of similar documents: those with an equal
-   smallest hash are compared with one leader.
+2. The rest are partitioned into groups of similar documents. Each group has a leader,
+   and those linked with it are one part of the group.
 3. The matrix holds which shingles stand in any document of a group. Only groups whose
-   union covers enough of a document are opened and compared member by member.
+   union covers enough of a document are opened. Their members are compared with all
+   documents that ask for them at a time.
 
 Texts with equal shingle sets are one throughout, so copies are never paired.
 """
@@ -32,6 +33,7 @@ BASE = np.uint64(0xD6E8FEB86659FD93)
 STATS = "row long, doc_id long, n_shingles long, n_slice long, set1 long, set2 long, text_key long"
 SKETCH = f"{STATS}, owner int, tokens binary, rows binary"
 FLUSH = 500_000
+PART = 250_000  # shingles of one side that are compared at a time
 
 
 def _mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
@@ -133,6 +135,27 @@ def _sketch(owners: int):
     return sketch
 
 
+def _packed(key: str, home: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per home, with the values that go there in binary lists."""
+    order = np.argsort(home, kind="stable")
+    cuts = np.flatnonzero(np.diff(home[order], prepend=-1))
+    lists = [[piece.tobytes() for piece in np.split(c[order], cuts[1:])] if len(cuts) else [] for c in columns.values()]
+    return pa.record_batch([pa.array(home[order][cuts], pa.int32()), *[pa.array(one, pa.binary()) for one in lists]], [key, *columns])
+
+
+def _home(values: np.ndarray, homes: int) -> np.ndarray:
+    return (_mix(values.view(np.uint64)) % np.uint64(homes)).astype(np.int32)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], *names: str) -> list[np.ndarray]:
+    """The values of binary lists, each column in one array."""
+    parts = [[np.empty(0, np.int64)] for _ in names]
+    for batch in batches:
+        for part, name in zip(parts, names, strict=True):
+            part += [np.frombuffer(one, np.int64) for one in batch[name].to_pylist()]
+    return [np.concatenate(part) for part in parts]
+
+
 def _count_shared(homes: int):
     """For each document how many of its tokens others have too, in the slice and in all.
 
@@ -140,61 +163,46 @@ def _count_shared(homes: int):
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, in_slice, in_all, copies = _shared_here(batches)
-        home = (_mix(row.view(np.uint64)) % np.uint64(homes)).astype(np.int32)
-        order = np.argsort(home, kind="stable")
-        cuts = np.flatnonzero(np.diff(home[order], prepend=-1))
-        packed = [[piece.tobytes() for piece in np.split(c[order], cuts[1:])] if len(cuts) else []
-                  for c in (row, in_slice, in_all, copies)]
-        yield pa.record_batch([pa.array(home[order][cuts]), *[pa.array(c, pa.binary()) for c in packed]],
-                              ["home", "row", "in_slice", "in_all", "copies"])
+        row, in_slice, in_all = _shared_here(batches)
+        yield _packed("home", _home(row, homes), row=row, in_slice=in_slice, in_all=in_all)
 
     return count
 
 
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document from the counts of all owners."""
-    names = ["row", "in_slice", "in_all", "copies"]
-    parts = [[np.empty(0, np.int64)] for _ in names]
-    for batch in batches:
-        for part, name in zip(parts, names, strict=True):
-            part += [np.frombuffer(one, np.int64) for one in batch[name].to_pylist()]
-    rows, *counts = [np.concatenate(part) for part in parts]
-    found, back = np.unique(rows, return_inverse=True)
-    sums = [np.bincount(back, count, len(found)).astype(np.int64) for count in counts]
-    yield pa.record_batch([pa.array(column) for column in (found, *sums)], names)
+def _sum_up(*names: str):
+    """One row per document with the sums of its counts from all owners."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, *counts = _unpacked(batches, "row", *names)
+        found, back = np.unique(rows, return_inverse=True)
+        sums = [np.bincount(back, count, len(found)).astype(np.int64) for count in counts]
+        yield pa.record_batch([pa.array(column) for column in (found, *sums)], ["row", *names])
+
+    return add
 
 
 def _shared_here(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
-    """Documents with a token that others have too, the counts of such tokens and of all their copies."""
-    tokens, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for batch in batches:
-        tokens += [np.frombuffer(one, np.uint64) for one in batch["tokens"].to_pylist()]
-        rows += [np.frombuffer(one, np.int64) for one in batch["rows"].to_pylist()]
-    values, origin = np.concatenate(tokens), np.concatenate(rows)
+    """Documents with a token that others have too, and the counts of such tokens."""
+    values, origin = _unpacked(batches, "tokens", "rows")
     order = np.argsort(values)
     values, origin = values[order], origin[order]
     equal, shared = values[1:] == values[:-1], np.zeros(len(values), bool)
     shared[1:] |= equal
     shared[:-1] |= equal
     values, origin = values[shared], origin[shared]
-    _, back, copies = np.unique(values, return_inverse=True, return_counts=True)
-    copies = np.where(values & np.uint64(1), 0, copies[back])
     found, back = np.unique(origin, return_inverse=True)
-    whole = np.bincount(back, values & np.uint64(1), len(found)).astype(np.int64)
-    copies = np.bincount(back, copies, len(found)).astype(np.int64)
-    return found, np.bincount(back, minlength=len(found)) - whole, whole, copies
+    whole = np.bincount(back, values & 1, len(found)).astype(np.int64)
+    return found, np.bincount(back, minlength=len(found)) - whole, whole
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All shingles of a text and its smallest hash under three orders."""
+    """All shingles of a text."""
     shingler = Shingler()
     for batch in batches:
         found = [shingler.shingles(text) for text in batch["text"].to_pylist()]
-        lowest = [pa.array([_mix(one, 101 + r).min().view(np.int64) for one in found], pa.int64()) for r in range(3)]
         yield pa.record_batch(
-            [batch["row"], batch["central"], pa.array(map(len, found), pa.int64()), pa.array([one.tobytes() for one in found], pa.binary()), *lowest],
-            ["row", "central", "n", "tokens", "low0", "low1", "low2"])
+            [batch["row"], pa.array(map(len, found), pa.int64()), pa.array([one.tobytes() for one in found], pa.binary())],
+            ["row", "n", "tokens"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,67 +231,110 @@ def _linked(pairs: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _deal_sets(owners: int):
-    """Send the shingles of documents, with document and group, to the shingles' owners."""
+    """Send the shingles of documents, with the document and a number of it, to the shingles' owners."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                found = [np.frombuffer(one, np.uint64) for one in part["tokens"].to_pylist()]
+                found = [np.frombuffer(one, np.int64) for one in part["tokens"].to_pylist()]
                 values, sizes = np.concatenate(found), [len(one) for one in found]
-                home = (_mix(values) % np.uint64(owners)).astype(np.int32)
-                order = np.argsort(home, kind="stable")
-                cuts = np.flatnonzero(np.diff(home[order], prepend=-1))
-                columns = [values, *[np.repeat(part[name].to_numpy(), sizes) for name in ("row", "set")]]
-                packed = [[piece.tobytes() for piece in np.split(c[order], cuts[1:])] for c in columns]
-                yield pa.record_batch([pa.array(home[order][cuts]), *[pa.array(c, pa.binary()) for c in packed]],
-                                      ["owner", "tokens", "rows", "sets"])
+                rows, numbers = (np.repeat(part[name].to_numpy(), sizes) for name in ("row", "number"))
+                yield _packed("owner", _home(values, owners), tokens=values, rows=rows, numbers=numbers)
 
     return deal
 
 
-def _shared_by_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that stand in several groups, with each of their documents."""
-    parts = [[np.empty(0, np.int64)] for _ in range(3)]
-    for batch in batches:
-        for part, name in zip(parts, ("tokens", "rows", "sets"), strict=True):
-            part += [np.frombuffer(one, np.int64) for one in batch[name].to_pylist()]
-    tokens, rows, sets = [np.concatenate(part) for part in parts]
+def _to_owners(sets: DataFrame, number: Column, owners: int) -> DataFrame:
+    return (
+        sets.select("row", number.cast("long").alias("number"), "tokens")
+        .mapInArrow(_deal_sets(owners), "owner int, tokens binary, rows binary, numbers binary")
+        .repartition(owners, "owner")
+    )
+
+
+def _by_token(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
+    """Sorted tokens with document and number, the start of each token's run, and the runs' lengths."""
+    columns = _unpacked(batches, "tokens", "rows", "numbers")
+    order = np.argsort(columns[0])
+    tokens, rows, numbers = (column[order] for column in columns)
+    starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]])) if len(tokens) else np.empty(0, np.int64)
+    return tokens, rows, numbers, starts, np.diff([*starts, len(tokens)]) if len(tokens) else starts
+
+
+def _weigh(homes: int):
+    """For each document how many documents hold its tokens, summed."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, rows, _, _, lengths = _by_token(batches)
+        found, back = np.unique(rows, return_inverse=True)
+        weight = np.bincount(back, np.repeat(lengths, lengths), len(found)).astype(np.int64)
+        yield _packed("home", _home(found, homes), row=found, weight=weight)
+
+    return weigh
+
+
+def _name_heaviest(homes: int):
+    """For each document the heaviest holders of its tokens, and of how many tokens each is that."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, rows, weights, starts, lengths = _by_token(batches)
+        order = np.lexsort((rows, weights, np.repeat(np.arange(len(starts)), lengths)))
+        heaviest = np.repeat(rows[order][starts + lengths - 1], lengths)
+        pairs, counts = _count_pairs(rows[order], heaviest, np.ones(len(rows), np.int64))
+        yield _packed("home", _home(pairs[0], homes), row=pairs[0], named=pairs[1], count=counts)
+
+    return name
+
+
+def _count_pairs(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """Distinct pairs in order, each with the sum of its counts."""
+    order = np.lexsort((second, first))
+    first, second, counts = first[order], second[order], counts[order]
+    starts = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])[: len(first)])
+    return (first[starts], second[starts]), np.add.reduceat(counts, starts) if len(starts) else counts
+
+
+def _most_named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document the holder that most of its tokens name."""
+    (rows, named), counts = _count_pairs(*_unpacked(batches, "row", "named", "count"))
+    order = np.lexsort((named, counts, rows))
+    rows, named = rows[order], named[order]
+    last = np.concatenate([rows[1:] != rows[:-1], [True]])[: len(rows)]
+    yield pa.record_batch([pa.array(rows[last]), pa.array(named[last])], ["row", "leader"])
+
+
+def _shared_by_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that stand in several parts, with each of their documents."""
+    tokens, rows, parts, starts, lengths = _by_token(batches)
     if not len(tokens):
         return
-    order = np.argsort(tokens)
-    tokens, rows, sets = tokens[order], rows[order], sets[order]
-    starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-    several = np.minimum.reduceat(sets, starts) != np.maximum.reduceat(sets, starts)
-    kept = np.repeat(several, np.diff([*starts, len(tokens)]))
-    tokens, rows, sets = tokens[kept], rows[kept], sets[kept]
-    for at in range(0, len(tokens), 500_000):
-        yield pa.record_batch([pa.array(c[at : at + 500_000]) for c in (tokens, rows, sets)], ["token", "row", "set"])
+    kept = np.repeat(np.minimum.reduceat(parts, starts) != np.maximum.reduceat(parts, starts), lengths)
+    tokens, rows = tokens[kept], rows[kept]
+    for at in range(0, len(tokens), FLUSH):
+        yield pa.record_batch([pa.array(c[at : at + FLUSH]) for c in (tokens, rows)], ["token", "row"])
 
 
-def _groups(sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """Partition similar documents: links to leaders, and ``row, set`` with the group of each.
+def _groups(sets: DataFrame, owners: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Partition similar documents: links to leaders, and ``row, set, part``.
 
-    The leader of documents with an equal smallest hash is the one nearest to what the corpus
-    holds most: of many near copies, the one that the others were changed from.
+    A document weighs what the documents that hold its shingles number in all. Each shingle
+    names its heaviest holder, and a document follows the one that most of its shingles
+    name: of many near copies, the one that the others were changed from. The followers of
+    a leader are a group. Documents joined by links to leaders are a part.
     """
-    labels, links = sets.select("row", F.col("row").alias("label")), None
-    for number in range(3):
-        low = f"low{number}"
-        leaders = sets.groupBy(low).agg(F.max_by("row", F.struct("central", "row")).alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
-        pairs = sets.select(F.col("row").alias("a"), low).join(leaders, low).where("a <> b").select("a", "b")
-        if number:
-            label = lambda name: labels.select(F.col("row").alias(name), F.col("label").alias(f"of_{name}"))
-            pairs = pairs.join(label("a"), "a").join(label("b"), "b").where("of_a <> of_b").select("a", "b")
-        found = _linked(pairs, sets, work)
-        if not number:
-            labels = work.save(sets.select("row").join(found.select(F.col("a").alias("row"), "b"), "row", "left").select(
-                "row", F.coalesce("b", "row").alias("label")), "labels")
-        links = found if links is None else links.union(found)
+    weights = work.save(
+        _to_owners(sets, F.lit(0), owners).mapInArrow(_weigh(owners), "home int, row binary, weight binary")
+        .repartition(owners, "home").mapInArrow(_sum_up("weight"), "row long, weight long"), "weights")
+    leaders = work.save(
+        _to_owners(sets.join(send_if_small(weights), "row"), F.col("weight"), owners)
+        .mapInArrow(_name_heaviest(owners), "home int, row binary, named binary, count binary")
+        .repartition(owners, "home").mapInArrow(_most_named, "row long, leader long"), "leaders")
+    links = _linked(leaders.where("row <> leader").select(F.col("row").alias("a"), F.col("leader").alias("b")), sets, work)
     parts = connected_components(links, work)
     return links, work.save(
-        sets.select("row").join(parts.withColumnRenamed("node", "row"), "row", "left")
-        .select("row", F.coalesce("component", "row").alias("set")), "groups")
+        leaders.join(parts.withColumnRenamed("node", "row"), "row", "left")
+        .select("row", F.col("leader").alias("set"), F.coalesce("component", "row").alias("part")), "groups")
 
 
 def _size_class(count: Column) -> Column:
@@ -291,57 +342,107 @@ def _size_class(count: Column) -> Column:
     return F.floor(F.log(count) / F.log(F.lit(1.05))).cast("int")
 
 
-def _across(sets: DataFrame, groups: DataFrame, work: Workspace) -> DataFrame:
-    """Links between documents of different groups, by the token-group matrix.
+def _partners(asking: pa.Table, members: pa.Table) -> pa.Table:
+    """For each asking document one link to each larger part of its column that holds a partner."""
+
+    def tokens(table: pa.Table) -> list[np.ndarray]:
+        columns = table["column"].to_numpy().view(np.uint64)  # added to hashes, they keep columns apart
+        return [np.frombuffer(one, np.uint64) + at for one, at in zip(table["tokens"].to_pylist(), columns, strict=True)]
+
+    links, known = [], tokens(members)
+    if known and asking.num_rows:
+        lengths = np.array([len(one) for one in known])
+        rows, sizes, parts = (members[name].to_numpy() for name in ("row", "size", "part"))
+        values, origin = np.concatenate(known), np.repeat(np.arange(len(known)), lengths)
+        order = np.argsort(values)
+        values, origin = values[order], origin[order]
+        for row, size, part, one in zip(*(asking[name].to_pylist() for name in ("row", "size", "part")), tokens(asking), strict=True):
+            start, end = np.searchsorted(values, one, "left"), np.searchsorted(values, one, "right")
+            count = end - start
+            hits = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+            found, shared = np.unique(origin[hits], return_counts=True)
+            fine = found[100 * shared >= 80 * (len(one) + lengths[found] - shared)]
+            fine = fine[(sizes[fine] > size) | ((sizes[fine] == size) & (parts[fine] > part))]
+            links += [(row, rows[fine[at]]) for at in np.unique(parts[fine], return_index=True)[1]]
+    return pa.table([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+
+def _into_groups(asking: DataFrame, members: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+    """Links from asking documents to larger parts in the columns (``set, class``) they ask.
+
+    The documents of a part are connected already, so one link joins a document to all of
+    them. Both sides of a column are cut into parts of bounded size, and every part of one meets
+    every part of the other, so that sets are moved once for many comparisons.
+    """
+    column = ["set", "class"]
+    parts = lambda side, name: side.groupBy(*column).agg(F.ceil(F.sum("n") / PART).alias(name))
+    cuts = work.save(parts(asking, "asking_part").join(parts(members, "member_part"), column), "cuts")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return work.save(
+            side.select("row", "n", "size", "part", *column).join(send_if_small(cuts), column)
+            .withColumn(own, F.pmod(F.xxhash64("row"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+            .select("row", "n", "size", "part", F.xxhash64(*column, "asking_part", "member_part").alias("column")), own)
+
+    sides = [dealt(asking, "asking_part", "member_part"), dealt(members, "member_part", "asking_part")]
+    total = sides[0].union(sides[1]).agg(F.sum("n")).first()[0] or 0
+    blocks = [
+        sets.select("row", "tokens").join(send_if_small(side), "row")
+        .select("row", "size", "part", "column", "tokens", F.pmod("column", F.lit(total // PART + 1)))
+        .toDF("row", "size", "part", "column", "tokens", "block").groupBy("block")
+        for side in sides
+    ]
+    return work.save(blocks[0].cogroup(blocks[1]).applyInArrow(_partners, "a long, b long"), "across")
+
+
+def _across(sets: DataFrame, groups: DataFrame, owners: int, work: Workspace) -> DataFrame:
+    """Links between documents of different parts, by the token-group matrix.
 
     A column of the matrix is the union of a group's documents of similar size. A link
     needs four ninths of both sizes together, so a document may lack only a few shingles
     in the union that holds its partner. Its rarest shingles decide that. As the bound
-    holds for either side of a link, documents look into larger groups only.
+    holds for either side of a link, documents look for larger parts only.
     """
-    owners = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = work.save(
-        sets.select("row", "tokens").join(send_if_small(groups), "row")
-        .mapInArrow(_deal_sets(owners), "owner int, tokens binary, rows binary, sets binary")
-        .repartition(owners, "owner").mapInArrow(_shared_by_groups, "token long, row long, set long"), "shared")
+        _to_owners(sets.join(send_if_small(groups), "row"), F.col("part"), owners)
+        .mapInArrow(_shared_by_parts, "token long, row long"), "shared")
     spare = F.floor(F.col("n") / 5)
     sizes = send_if_small(work.save(sets.select("row", "n"), "sizes"))
     hopeful = work.save(shared.groupBy("row").count().join(sizes, "row").where(
         F.col("count") >= F.col("n") - spare).select("row", "n"), "hopeful")
-    # A partner is as well covered by other groups, so only hopeful documents stay on either side.
+    # A partner is as well covered by other parts, so only hopeful documents stay on either side.
     members = work.save(groups.join(send_if_small(hopeful), "row").select(
-        "row", "n", "set", _size_class(F.col("n")).alias("class")), "members")
-    counted = work.save(members.groupBy("set").agg(F.count(F.lit(1)).alias("members")), "counted")
-    placed = work.save(members.join(send_if_small(counted), "set"), "placed")
-    kept = work.save(shared.drop("set").join(send_if_small(placed), "row"), "kept")
+        "row", "n", "set", "part", _size_class(F.col("n")).alias("class")), "members")
+    counted = work.save(members.groupBy("part").agg(F.count(F.lit(1)).alias("size")), "counted")
+    placed = work.save(members.join(send_if_small(counted), "part"), "placed")
+    largest = work.save(placed.groupBy("set", "class").agg(F.max(F.struct("size", "part")).alias("largest")), "largest")
+    kept = work.save(
+        shared.join(send_if_small(work.save(placed.join(send_if_small(largest), ["set", "class"]), "ranked")), "row"), "kept")
     matrix = work.save(kept.select(
-        "token", F.col("set").alias("other"), F.col("members").alias("others"), F.col("class").alias("other_class"),
-    ).distinct(), "matrix")
+        "token", F.col("set").alias("other"), F.col("class").alias("other_class"), "largest").distinct(), "matrix")
+    about = ["row", "n", "size", "part"]
     queries = (
         kept.join(matrix.groupBy("token").agg(F.count(F.lit(1)).alias("df")), "token")
-        .groupBy("row", "set", "members", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("known"))
+        .groupBy(*about).agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("known"))
     )
     least = spare + 1
     missing = F.col("n") - F.size("known")
     rarest = spare + least - missing
     smallest = F.pow(F.lit(1.05), F.col("other_class")) - 0.001
     needed = F.greatest(F.lit(4 / 9) * (F.col("n") + smallest), smallest * 0.8) - 0.001
-    covered = (
+    asking = work.save(
         queries.where(rarest >= least)
-        .select("row", "set", "members", "n", missing.alias("missing"), rarest.alias("rarest"),
+        .select(*about, missing.alias("missing"), rarest.alias("rarest"),
                 F.explode(F.slice("known", F.lit(1), rarest.cast("int"))).alias("one"))
-        .select("row", "set", "members", "n", "missing", "rarest", "one.token").join(matrix, "token")
-        .where((F.struct("members", "set") < F.struct("others", "other"))
+        .select(*about, "missing", "rarest", "one.token").join(matrix, "token")
+        .where((F.struct("size", "part") < F.col("largest"))
                & F.col("other_class").between(_size_class(0.8 * F.col("n")) - 1, _size_class(1.25 * F.col("n")) + 1))
-        .groupBy("row", "n", "missing", "rarest", "other", "other_class").agg(F.count(F.lit(1)).alias("covered"))
+        .groupBy(*about, "missing", "rarest", "other", "other_class").agg(F.count(F.lit(1)).alias("covered"))
         .where((F.col("covered") >= least)
                & (F.col("rarest") - F.col("covered") + F.col("missing") <= F.col("n") - needed))
-    )
-    opened = (
-        covered.select(F.col("row").alias("a"), F.col("other").alias("set"), F.col("other_class").alias("class"))
-        .join(placed, ["set", "class"]).select("a", F.col("row").alias("b"))
-    )
-    return _linked(opened.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, work)
+        .select(*about, F.col("other").alias("set"), F.col("other_class").alias("class")), "asking")
+    return _into_groups(asking, placed, sets, work)
 
 
 def join_documents(documents: DataFrame) -> DataFrame:
@@ -361,27 +462,26 @@ def join_documents(documents: DataFrame) -> DataFrame:
     stats = sketches.where("row is not null").select(*[field.split()[0] for field in STATS.split(", ")])
     counts = (
         sketches.where("row is null").select("owner", "tokens", "rows").repartition(owners, "owner")
-        .mapInArrow(_count_shared(owners), "home int, row binary, in_slice binary, in_all binary, copies binary")
-        .repartition(owners, "home").mapInArrow(_add_counts, "row long, in_slice long, in_all long, copies long")
+        .mapInArrow(_count_shared(owners), "home int, row binary, in_slice binary, in_all binary")
+        .repartition(owners, "home").mapInArrow(_sum_up("in_slice", "in_all"), "row long, in_slice long, in_all long")
     )
     spare = F.floor(F.col("n_shingles") / 5)
     likely = F.when(F.col("n_slice") > spare, F.col("in_slice") >= F.col("n_slice") - spare).otherwise(
         (F.col("in_slice") > 0) | (F.col("in_all") >= F.col("n_shingles") - spare))
-    central = (F.col("copies") / F.sqrt("n_shingles")).alias("central")
     same = ["n_shingles", "set1", "set2"]
     candidates = work.save(
         stats.join(counts, "row").where(likely).groupBy(*same).agg(
-            F.min_by(F.struct("row", "doc_id", "text_key", central), "row").alias("one")), "candidates")
+            F.min_by(F.struct("row", "doc_id", "text_key"), "row").alias("one")), "candidates")
     wanted = work.save(
         candidates.select("one.*").withColumnsRenamed({"doc_id": "id", "text_key": "key"}), "wanted")
     sets = work.save(
         sources.join(
             send_if_small(wanted),
             F.col("text_key").eqNullSafe(F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
-        .dropDuplicates(["row"]).select("row", "central", "text")
-        .mapInArrow(_sets, "row long, central double, n long, tokens binary, low0 long, low1 long, low2 long"), "sets")
-    links, groups = _groups(sets, work)
-    across = _across(sets, groups, work)
+        .dropDuplicates(["row"]).select("row", "text")
+        .mapInArrow(_sets, "row long, n long, tokens binary"), "sets")
+    links, groups = _groups(sets, owners, work)
+    across = _across(sets, groups, owners, work)
     parts = connected_components(links.union(across), work)
     classes = work.save(
         candidates.select(*same, F.col("one.row").alias("node")).join(parts, "node", "left")
