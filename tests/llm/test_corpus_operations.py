@@ -116,6 +116,19 @@ def test_vectors_link_as_in_brute_force(spark):
     assert all(found[i].kept and not found[i].n_links for i in (90, 91, 92))
 
 
+def test_full_neighbour_lists_do_not_part_a_component(spark):
+    noise = np.random.default_rng(7).normal(size=(40, 64))
+    made = 0.01 * noise
+    made[:, 0] += 1
+    made[20:, 1] += 0.38
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    assert cosine[:20, :20].min() > cosine[:20, 20:].max() and cosine.min() > 0.9
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(made)]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(39, 0)}
+
+
 def test_piece_ids_equal_the_librarys():
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -5,11 +5,12 @@
    gets its nearest neighbours within its blocks.
 3. Rounds of NN-descent compare the neighbours of each vector with one another, as
    neighbours of neighbours are likely neighbours, until lists hardly change.
-4. Edges at or above the threshold form components. A list whose entries all reach the
-   threshold is saturated and may miss links; lists in such components are enlarged to
-   all of their component, compared block by block.
+4. Edges at or above the threshold form components. A full list whose entries all reach
+   the threshold may miss links, so such vectors get new lists of their nearest neighbours
+   in other components, until no list is full of links.
 5. An audit compares a fixed number of vectors with all others. While too many of their
-   links are missing, further random cuts are added.
+   links are missing, further random cuts are searched for links between components.
+6. Links are counted within whole components, compared block by block.
 """
 
 from __future__ import annotations
@@ -65,27 +66,31 @@ def _cut(seed: int, cuts: int, bits: int):
             blocks = sides @ (1 << np.arange(bits, dtype=np.int64))
             for number in range(cuts):
                 yield pa.record_batch(
-                    [pa.array(np.full(len(unit), number, np.int32)), pa.array(blocks[:, number]), batch["id"], batch["vector"]],
-                    ["cut", "block", "id", "vector"])
+                    [pa.array(np.full(len(unit), seed * cuts + number, np.int32)), pa.array(blocks[:, number]),
+                     batch["id"], batch["component"], batch["vector"]],
+                    ["cut", "block", "id", "component", "vector"])
 
     return cut
 
 
 def _nearest(size: int):
-    """Nearest neighbours of each vector among those of its group."""
+    """Nearest neighbours of each vector among those of its group that are in other components."""
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members in (row for batch in batches for row in batch["members"].to_pylist()):
             ids = np.array([one["id"] for one in members])
+            component = np.array([one["component"] for one in members])
+            if (component == component[0]).all():
+                continue
             unit = _unit([one["vector"] for one in members])
             few = min(size, len(ids) - 1)
-            for start in range(0, len(ids) if few > 0 else 0, 1024):
+            for start in range(0, len(ids), 1024):
                 cosine = unit[start : start + 1024] @ unit.T
-                rows = np.arange(len(cosine))
-                cosine[rows, rows + start] = -2
+                cosine[component[start : start + 1024, None] == component] = -2
                 best = np.argpartition(-cosine, few - 1, axis=1)[:, :few]
-                yield _edges(np.repeat(ids[start : start + 1024], few), ids[best].ravel(),
-                             np.take_along_axis(cosine, best, 1).ravel())
+                value = np.take_along_axis(cosine, best, 1)
+                row, column = np.nonzero(value > -2)
+                yield _edges(ids[start + row], ids[best[row, column]], value[row, column])
 
     return nearest
 
@@ -98,13 +103,14 @@ def _improve(size: int):
             found = []
             for members in batch["members"].to_pylist():
                 ids = np.array([one["id"] for one in members])
+                component = np.array([one["component"] for one in members])
+                if (component == component[0]).all():
+                    continue
                 worst = np.array([one["worst"] for one in members])
                 unit = _unit([one["vector"] for one in members])
                 cosine = unit @ unit.T
-                np.fill_diagonal(cosine, -2)
+                cosine[component[:, None] == component] = -2
                 few = min(size, len(ids) - 1)
-                if few < 1:
-                    continue
                 best = np.argpartition(-cosine, few - 1, axis=1)[:, :few]
                 value = np.take_along_axis(cosine, best, 1)
                 row, column = np.nonzero(value > worst[:, None] + 1e-12)
@@ -121,30 +127,38 @@ def _lists(edges: DataFrame, size: int) -> DataFrame:
         F.slice(F.sort_array(F.collect_set(F.struct("cosine", "b")), asc=False), 1, size).alias("near"))
 
 
-def neighbour_graph(vectors: DataFrame, work: Workspace, count: int, size: int, cuts: int, seed: int) -> DataFrame:
-    """Neighbour lists ``a, near`` of ``id, vector``, refined until under 1 % of the entries change."""
+def neighbour_graph(
+    vectors: DataFrame, work: Workspace, count: int, size: int, cuts: int, seed: int, paths: DataFrame | None = None
+) -> DataFrame:
+    """Neighbour lists ``a, near`` of ``id, component, vector``, refined until under 1 % of the entries change.
+
+    Lists hold neighbours in other components only. ``paths`` are known pairs ``a, b`` of
+    near vectors in any component, over which the search also spreads.
+    """
     bits = max(1, math.ceil(math.log2(max(count, 2) / 500)))
-    blocks = work.save(vectors.select("id", "vector").mapInArrow(
-        _cut(seed, cuts, bits), "cut int, block long, id long, vector binary"), "blocks")
+    blocks = work.save(vectors.select("id", "component", "vector").mapInArrow(
+        _cut(seed, cuts, bits), "cut int, block long, id long, component long, vector binary"), "blocks")
     crowd = work.save(blocks.groupBy("cut", "block").count().where("count > 2000"), "crowded-blocks")
     part = F.pmod(F.xxhash64("id", "cut"), F.coalesce(F.ceil(F.col("count") / 1000), F.lit(1)))
     graph = work.save(_lists(
         blocks.join(crowd, ["cut", "block"], "left")
         .groupBy("cut", "block", part.alias("part"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
+        .agg(F.collect_list(F.struct("id", "component", "vector")).alias("members"))
         .select("members").mapInArrow(_nearest(size), EDGES), size), "graph")
     while True:
         known = graph.select("a", F.explode("near").alias("near")).select("a", "near.b", "near.cosine")
         worst = graph.select(F.col("a").alias("id"),
                              F.when(F.size("near") < size, -1.0).otherwise(F.element_at("near", -1)["cosine"]).alias("worst"))
-        around = known.select("a", "b").union(known.select("b", "a")).distinct()
+        pairs = known.select("a", "b") if paths is None else known.select("a", "b").union(paths)
+        around = pairs.union(pairs.select("b", "a")).distinct()
         hubs = around.groupBy("a").count().where("count > 100")
         found = work.save(
             around.join(hubs, "a", "left")
             .withColumn("part", F.pmod(F.xxhash64("b"), F.coalesce(F.ceil(F.col("count") / 50), F.lit(1))))
-            .join(vectors.join(worst, "id").select(F.col("id").alias("b"), "vector", "worst"), "b")
+            .join(vectors.join(worst, "id", "left").select(
+                F.col("id").alias("b"), "component", "vector", F.coalesce("worst", F.lit(-1.0)).alias("worst")), "b")
             .groupBy("a", "part")
-            .agg(F.collect_list(F.struct(F.col("b").alias("id"), "worst", "vector")).alias("members"))
+            .agg(F.collect_list(F.struct(F.col("b").alias("id"), "component", "worst", "vector")).alias("members"))
             .select("members").mapInArrow(_improve(size), EDGES)
             .distinct().join(known.select("a", "b"), ["a", "b"], "left_anti"),
             "closer")
@@ -175,7 +189,7 @@ def _compare_blocks(threshold: float):
     return compare
 
 
-def _links_in_crowds(members: DataFrame, threshold: float, block: int = 1000) -> DataFrame:
+def _links_in_components(members: DataFrame, threshold: float, block: int = 1000) -> DataFrame:
     """Links of every vector in ``component, size, id, copies, vector`` to its whole component."""
     blocks = F.ceil(F.col("size") / block)
     own = F.pmod(F.xxhash64("id"), blocks)
@@ -194,25 +208,23 @@ def _links_in_crowds(members: DataFrame, threshold: float, block: int = 1000) ->
     )
 
 
-def _recall(vectors: DataFrame, labels: DataFrame, threshold: float, audited: int) -> float:
+def _recall(placed: DataFrame, threshold: float, audited: int) -> float:
     """Of all links of some vectors, the share whose ends are in one component."""
-    sample = vectors.orderBy(F.xxhash64("id"), "id").limit(audited).select("id", "vector").toArrow()
+    sample = placed.orderBy(F.xxhash64("id"), "id").limit(audited).select("id", "component", "vector").toArrow()
     if not sample.num_rows:
         return 1.0
-    ids, unit = sample["id"].to_numpy(), _unit(sample["vector"])
+    ids, component, unit = sample["id"].to_numpy(), sample["component"].to_numpy(), _unit(sample["vector"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cosine = _unit(batch["vector"]) @ unit.T
-                row, column = np.nonzero(cosine >= threshold)
-                yield _edges(batch["id"].to_numpy()[row], ids[column], cosine[row, column])
+                linked = (_unit(batch["vector"]) @ unit.T >= threshold) & (batch["id"].to_numpy()[:, None] != ids)
+                found = linked & (batch["component"].to_numpy()[:, None] == component)
+                yield pa.record_batch([pa.array([int(linked.sum())]), pa.array([int(found.sum())])], ["links", "found"])
 
-    label = lambda name: labels.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
-    true = vectors.select("id", "vector").mapInArrow(scan, EDGES).where("a <> b")
-    share = true.join(label("a"), "a", "left").join(label("b"), "b", "left").agg(
-        F.avg(F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).cast("double"))).first()[0]
-    return 1.0 if share is None else share
+    links, found = placed.select("id", "component", "vector").mapInArrow(scan, "links long, found long").agg(
+        F.sum("links"), F.sum("found")).first()
+    return found / links if links else 1.0
 
 
 def link_vectors(
@@ -243,29 +255,30 @@ def link_vectors(
         "distinct")
     vectors = work.save(distinct.select("id", "copies", "embedding").mapInArrow(
         _pack, "id long, copies long, vector binary"), "vectors")
-    count, edges = vectors.count(), None
+    placed, links, paths, searches = vectors.withColumn("component", F.col("id")), None, None, 0
     for number in range(most_passes):
-        graph = neighbour_graph(vectors, work, count, list_size, cuts, seed=number)
-        near = graph.select("a", F.explode("near").alias("near")).select("a", "near.b", "near.cosine").where(
-            F.col("cosine") >= threshold)
-        edges = work.save(near if edges is None else edges.union(near).distinct(), "links")
-        labels = work.save(connected_components(edges, work), "components")
-        recall = _recall(vectors, labels, threshold, audited)
+        searched = placed
+        while size := searched.count():
+            graph = neighbour_graph(searched, work, size, list_size, cuts, searches, paths)
+            searches += 1
+            near = graph.select("a", F.explode("near").alias("near")).select("a", "near.b", "near.cosine")
+            paths = near.select("a", "b") if paths is None else paths
+            found = near.where(F.col("cosine") >= threshold).select("a", "b")
+            links = work.save(found if links is None else links.union(found), "links")
+            labels = work.save(connected_components(links, work), "components")
+            placed = work.save(vectors.join(labels, F.col("id") == F.col("node"), "left").select(
+                "id", "copies", "vector", F.coalesce("component", "id").alias("component")), "placed")
+            full = graph.where((F.size("near") >= list_size) & (F.element_at("near", -1)["cosine"] >= threshold))
+            searched = work.save(placed.join(full.select(F.col("a").alias("id")), "id", "left_semi"), "full-lists")
+        recall = _recall(placed, threshold, audited)
         log.info("recall %.3f after pass %d", recall, number + 1)
         if recall >= least_recall:
             break
-    full = edges.groupBy(F.col("a").alias("node")).count().where(F.col("count") >= list_size)
-    crowds = labels.join(full, "node", "left_semi").select("component").distinct()
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size")).join(crowds, "component")
-    crowded = labels.join(sizes, "component").join(vectors, F.col("node") == F.col("id")).select(
-        "component", "size", "id", "copies", "vector")
-    pairs = edges.select("a", "b").union(edges.select("b", "a")).distinct()
-    listed = pairs.join(vectors.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(
-        F.sum("copies").alias("listed"))
+    sizes = placed.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     linked = work.save(
-        labels.withColumnRenamed("node", "id").join(listed, "id", "left")
-        .join(_links_in_crowds(crowded, threshold), "id", "left")
-        .select("id", "component", F.coalesce("links", "listed").alias("others")), "linked")
+        placed.select("id", "component")
+        .join(_links_in_components(placed.join(sizes, "component"), threshold), "id", "left")
+        .select("id", "component", F.col("links").alias("others")), "linked")
     groups = work.save(distinct.select("key1", "key2", "id", "copies").join(linked, "id", "left"), "groups")
     found = F.col("usable") & F.col("id").isNotNull()
     return (
