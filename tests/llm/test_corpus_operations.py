@@ -17,7 +17,7 @@ from tripforge.llm.page_text import extract_text
 from tripforge.llm.sentencepieces import Encoder, PieceModel, decode
 from tripforge.llm.sharding import shard_documents
 from tripforge.llm.shingle_join import join_documents
-from tripforge.llm.vector_dedup import link_vectors
+from tripforge.llm.vector_dedup import _recall, link_vectors
 from tripforge.llm.web_archive import archive_pages
 
 MADE_UP = random.Random(3)
@@ -129,6 +129,14 @@ def test_full_neighbour_lists_do_not_part_a_component(spark):
     assert {(r.n_links, r.component_id) for r in found} == {(39, 0)}
 
 
+def test_a_large_group_does_not_hide_missed_pairs(spark):
+    made = np.random.default_rng(8).normal(size=(11, 64))
+    made = np.concatenate([np.repeat(made[:1], 60, axis=0), np.repeat(made[1:], 2, axis=0)])
+    rows = [(i, 0 if i < 60 else i, bytearray(v.tobytes())) for i, v in enumerate(made)]
+    placed = spark.createDataFrame(rows, "id long, component long, vector binary")
+    assert _recall(placed, 0.9, audited=500, large=8) == (0.0, 1.0)
+
+
 def test_piece_ids_equal_the_librarys():
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

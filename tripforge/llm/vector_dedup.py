@@ -8,8 +8,9 @@
 4. Edges at or above the threshold form components. A full list whose entries all reach
    the threshold may miss links, so such vectors get new lists of their nearest neighbours
    in other components, until no list is full of links.
-5. An audit compares a fixed number of vectors with all others. While too many of their
-   links are missing, further random cuts are searched for links between components.
+5. An audit compares a fixed number of vectors from small components, and of others from
+   large ones, with all vectors. While either kind misses too many of its links, further
+   random cuts are searched for links between components.
 6. Links are counted within whole components, compared block by block.
 """
 
@@ -208,28 +209,40 @@ def _links_in_components(members: DataFrame, threshold: float, block: int = 1000
     )
 
 
-def _recall(placed: DataFrame, threshold: float, audited: int) -> float:
-    """Of all links of some vectors, the share whose ends are in one component."""
-    sample = placed.orderBy(F.xxhash64("id"), "id").limit(audited).select("id", "component", "vector").toArrow()
+def _recall(placed: DataFrame, threshold: float, audited: int, large: int) -> tuple[float, float]:
+    """The mean share of a vector's links that stay in its component, in small and in large components.
+
+    Large ones have more than ``large`` vectors. Up to ``audited`` vectors of each kind are
+    compared with all others; those without links do not count.
+    """
+    crowds = placed.groupBy("component").count().where(F.col("count") > large).select("component")
+    kinds = [placed.join(crowds, "component", how).orderBy(F.xxhash64("id"), "id").limit(audited)
+             .select("id", "component", "vector").toArrow() for how in ("left_anti", "left_semi")]
+    sample = pa.concat_tables(kinds)
     if not sample.num_rows:
-        return 1.0
+        return 1.0, 1.0
     ids, component, unit = sample["id"].to_numpy(), sample["component"].to_numpy(), _unit(sample["vector"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, found = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         for batch in batches:
             if batch.num_rows:
-                linked = (_unit(batch["vector"]) @ unit.T >= threshold) & (batch["id"].to_numpy()[:, None] != ids)
-                found = linked & (batch["component"].to_numpy()[:, None] == component)
-                yield pa.record_batch([pa.array([int(linked.sum())]), pa.array([int(found.sum())])], ["links", "found"])
+                # Links that rounding could undo are no evidence of a miss.
+                linked = _unit(batch["vector"]) @ unit.T >= threshold + 1e-9
+                linked &= batch["id"].to_numpy()[:, None] != ids
+                links += linked.sum(axis=0)
+                found += (linked & (batch["component"].to_numpy()[:, None] == component)).sum(axis=0)
+        yield pa.record_batch([pa.array(np.arange(len(ids))), pa.array(links), pa.array(found)], ["at", "links", "found"])
 
-    links, found = placed.select("id", "component", "vector").mapInArrow(scan, "links long, found long").agg(
-        F.sum("links"), F.sum("found")).first()
-    return found / links if links else 1.0
+    sums = placed.select("id", "component", "vector").mapInArrow(scan, "at long, links long, found long").groupBy("at").agg(
+        F.sum("links").alias("links"), F.sum("found").alias("found")).where("links > 0").toArrow()
+    share, small = sums["found"].to_numpy() / sums["links"].to_numpy(), sums["at"].to_numpy() < kinds[0].num_rows
+    return tuple(float(share[kind].mean()) if kind.any() else 1.0 for kind in (small, ~small))
 
 
 def link_vectors(
     embeddings: DataFrame, threshold: float = 0.9, list_size: int = 8, cuts: int = 6,
-    audited: int = 500, least_recall: float = 0.98, most_passes: int = 4,
+    audited: int = 500, least_recall: float = 0.98,
 ) -> DataFrame:
     """Near-equal vectors of ``vec_id, embedding``: ``vec_id, n_links, component_id, kept``.
 
@@ -256,7 +269,7 @@ def link_vectors(
     vectors = work.save(distinct.select("id", "copies", "embedding").mapInArrow(
         _pack, "id long, copies long, vector binary"), "vectors")
     placed, links, paths, searches = vectors.withColumn("component", F.col("id")), None, None, 0
-    for number in range(most_passes):
+    while True:
         searched = placed
         while size := searched.count():
             graph = neighbour_graph(searched, work, size, list_size, cuts, searches, paths)
@@ -270,9 +283,9 @@ def link_vectors(
                 "id", "copies", "vector", F.coalesce("component", "id").alias("component")), "placed")
             full = graph.where((F.size("near") >= list_size) & (F.element_at("near", -1)["cosine"] >= threshold))
             searched = work.save(placed.join(full.select(F.col("a").alias("id")), "id", "left_semi"), "full-lists")
-        recall = _recall(placed, threshold, audited)
-        log.info("recall %.3f after pass %d", recall, number + 1)
-        if recall >= least_recall:
+        recall = _recall(placed, threshold, audited, list_size)
+        log.info("recall %.3f in small and %.3f in large components after %d searches", *recall, searches)
+        if min(recall) >= least_recall:
             break
     sizes = placed.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     linked = work.save(
