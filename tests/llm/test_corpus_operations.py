@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from tripforge.llm.exact_dedup import exact_duplicates
 from tripforge.llm.golomb import decode_sorted, encode_sorted
 from tripforge.llm.language_id import fit_language_model, identify_language
+from tripforge.llm.license_rules import signature_rules
 from tripforge.llm.licenses import scan_licenses
 from tripforge.llm.mixing import mix_sources
 from tripforge.llm.page_text import extract_text
@@ -83,6 +85,38 @@ def test_licence_scan_places_phrases_and_suppresses_contained_labels(docs):
     assert (one.n_words, none.n_words, none.phrases) == (13, 0, [])
 
 
+def matched_texts(parsed):
+    """All texts that a parsed pattern of literals, choices and optional parts matches."""
+    texts = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            parts = [chr(value)]
+        elif kind == "IN":
+            parts = [chr(code) for _, code in value]
+        elif kind == "BRANCH":
+            parts = [text for branch in value[1] for text in matched_texts(branch)]
+        elif kind == "SUBPATTERN":
+            parts = matched_texts(value[-1])
+        else:
+            assert kind == "MAX_REPEAT" and value[:2] == (0, 1)
+            parts = ["", *matched_texts(value[2])]
+        texts = [text + part for text in texts for part in parts]
+    return texts
+
+
+def test_licence_keywords_stand_in_all_texts_of_their_rules():
+    missing = {(rule.keyword, text) for rule in signature_rules() for text in matched_texts(re._parser.parse(rule.pattern))
+               if f" {rule.keyword} " not in f" {text} "}
+    assert not missing
+
+
+def test_licences_are_found_by_their_other_names(docs):
+    names = ["GNU Library General Public License", "Expat license", "X11 license"]
+    found = scan_licenses(docs([(i, f"under the {name}", None, None) for i, name in enumerate(names)])).collect()
+    assert {r.doc_id: [one.label for one in r.detections] for r in found} == {0: ["lgpl"], 1: ["mit"], 2: ["mit"]}
+
+
 def test_languages_of_held_out_texts(docs):
     kinds = {"aa": "abcde", "bb": "defgh"}
     text = lambda letters: " ".join("".join(MADE_UP.choices(letters, k=5)) for _ in range(20))

@@ -30,7 +30,7 @@ PHRASES = {
 #: label: (keyword, name as a pattern, versions or "")
 FAMILIES = {
     "agpl": ("affero", "gnu affero general public licen[sc]e", "3"),
-    "lgpl": ("lesser", "gnu (?:lesser|library) general public licen[sc]e", "2 2.1 3"),
+    "lgpl": ("lesser", "gnu lesser general public licen[sc]e", "2 2.1 3"),
     "gpl": ("gnu", "gnu general public licen[sc]e", "1 2 3"),
     "gfdl": ("documentation", "gnu free documentation licen[sc]e", "1.1 1.2 1.3"),
     "apache": ("apache", "apache (?:software )?licen[sc]e", "1.0 1.1 2.0"),
@@ -48,7 +48,7 @@ FAMILIES = {
     "ms-rl": ("microsoft", "microsoft reciprocal licen[sc]e", ""),
     "isc": ("isc", "isc licen[sc]e", ""),
     "zlib": ("zlib", "zlib(?: libpng)? licen[sc]e", ""),
-    "mit": ("mit", "(?:mit|expat|x11) licen[sc]e", ""),
+    "mit": ("mit", "mit licen[sc]e", ""),
     "bsd": ("bsd", "bsd licen[sc]e", ""),
     "wtfpl": ("want", "do what the fuck you want to public licen[sc]e", "1 2"),
     "unlicense": ("unlicense", "the unlicense", ""),
@@ -69,6 +69,12 @@ FAMILIES = {
     "w3c": ("w3c", "w3c software notice and licen[sc]e", ""),
 }
 
+#: Further names of a family: label: [(keyword, name as a pattern)]
+OTHER_NAMES = {
+    "lgpl": [("library", "gnu library general public licen[sc]e")],
+    "mit": [("expat", "expat licen[sc]e"), ("x11", "x11 licen[sc]e")],
+}
+
 #: Forms of a Creative Commons licence after "cc" or its full name.
 CREATIVE_COMMONS = {
     "cc-by": ("by", "attribution"),
@@ -79,27 +85,25 @@ CREATIVE_COMMONS = {
     "cc-by-nc-nd": ("by nc nd", "attribution non ?commercial no ?deriv(?:ative)?s?"),
 }
 
-#: label: (keyword, sentences that only this licence holds)
-SENTENCES = {
-    "mit": ("deal", [
-        "permission is hereby granted free of charge to any person obtaining a copy of this software",
-        "to deal in the software without restriction",
-    ]),
-    "bsd": ("redistributions", [
+#: (label, keyword, sentences that only this licence holds)
+SENTENCES = [
+    ("mit", "hereby", ["permission is hereby granted free of charge to any person obtaining a copy of this software"]),
+    ("mit", "deal", ["to deal in the software without restriction"]),
+    ("bsd", "redistributions", [
         "redistributions of source code must retain the above copyright notice",
         "redistributions in binary form must reproduce the above copyright notice",
     ]),
-    "bsd-3-clause": ("endorse", ["may be used to endorse or promote products derived from this software"]),
-    "isc": ("modify", ["permission to use copy modify and or distribute this software for any purpose"]),
-    "zlib": ("misrepresented", ["the origin of this software must not be misrepresented"]),
-    "gpl": ("redistribute", ["you can redistribute it and or modify it under the terms of the gnu general"]),
-    "apache": ("except", ["you may not use this file except in compliance with the license"]),
-    "mpl": ("mpl", ["if a copy of the mpl was not distributed with this file"]),
-    "unlicense": ("unencumbered", ["free and unencumbered software released into the public domain"]),
-    "public-domain": ("domain", ["dedicated to the public domain", "placed in the public domain"]),
-    "cc0": ("cc0", ["cc0 1 0 universal", "cc0"]),
-    "all-rights-reserved": ("reserved", ["all rights reserved"]),
-}
+    ("bsd-3-clause", "endorse", ["may be used to endorse or promote products derived from this software"]),
+    ("isc", "modify", ["permission to use copy modify and or distribute this software for any purpose"]),
+    ("zlib", "misrepresented", ["the origin of this software must not be misrepresented"]),
+    ("gpl", "redistribute", ["you can redistribute it and or modify it under the terms of the gnu general"]),
+    ("apache", "except", ["you may not use this file except in compliance with the license"]),
+    ("mpl", "mpl", ["if a copy of the mpl was not distributed with this file"]),
+    ("unlicense", "unencumbered", ["free and unencumbered software released into the public domain"]),
+    ("public-domain", "domain", ["dedicated to the public domain", "placed in the public domain"]),
+    ("cc0", "cc0", ["cc0 1 0 universal", "cc0"]),
+    ("all-rights-reserved", "reserved", ["all rights reserved"]),
+]
 
 
 def _spoken(version: str) -> str:
@@ -112,19 +116,21 @@ def signature_rules() -> list[Rule]:
     rules = []
     for label, (keyword, name, versions) in FAMILIES.items():
         tag = _spoken(label.replace("-", " "))
+        names = [(keyword, name), *OTHER_NAMES.get(label, [])]
         rules.append(Rule(label, "spdx", f"spdx license identifier {tag}", 1, 1.0))
         for version in versions.split():
             full, said = f"{label}-{version}", _spoken(version)
             later = r"(?: or (?:any )?later)?"
             rules += [
                 Rule(full, "spdx", f"spdx license identifier {tag} {said}(?: only| or later)?", 0, 1.0),
-                Rule(full, keyword, f"{name} (?:version |v ?)?{said}{later}", 2, 0.98),
+                *[Rule(full, word, f"{one} (?:version |v ?)?{said}{later}", 2, 0.98) for word, one in names],
                 Rule(full, label.split("-")[0], f"{tag} (?:version |v ?)?{said}{later}", 3, 0.8),
             ]
-        rules += [
-            Rule(label, keyword, f"(?:licensed|released|distributed) under the (?:terms of the )?{name}", 4, 0.95),
-            Rule(label, keyword, name, 6, 0.9),
-        ]
+        for word, one in names:
+            rules += [
+                Rule(label, word, f"(?:licensed|released|distributed) under the (?:terms of the )?{one}", 4, 0.95),
+                Rule(label, word, one, 6, 0.9),
+            ]
     for label, (short, full) in CREATIVE_COMMONS.items():
         rules.append(Rule(label, "cc", f"cc {short}", 5, 0.9))
         rules.append(Rule(label, "creative", f"creative commons {full}(?: licen[sc]e)?", 5, 0.95))
@@ -134,6 +140,6 @@ def signature_rules() -> list[Rule]:
             rules.append(Rule(f"{label}-{version}", "creative", f"creative commons {full}(?: licen[sc]e)? {said}", 2, 0.98))
             rules.append(Rule(f"{label}-{version}", "creativecommons",
                               f"creativecommons org licenses {short} {said}", 1, 1.0))
-    for label, (keyword, sentences) in SENTENCES.items():
+    for label, keyword, sentences in SENTENCES:
         rules += [Rule(label, keyword, sentence, 3, 0.97) for sentence in sentences]
     return rules
