@@ -15,7 +15,7 @@ from tripforge.llm.language_id import fit_language_model, identify_language
 from tripforge.llm.license_rules import signature_rules
 from tripforge.llm.licenses import scan_licenses
 from tripforge.llm.mixing import mix_sources
-from tripforge.llm.page_text import extract_text
+from tripforge.llm.page_text import extract_text, main_text
 from tripforge.llm.sentencepieces import Encoder, PieceModel, decode
 from tripforge.llm.sharding import shard_documents
 from tripforge.llm.shingle_join import join_documents
@@ -139,6 +139,19 @@ def test_page_text_and_archives(spark):
                     4: (size, "revisit", 1)}
 
 
+STORY = "<p>A long story about a river and its bridges.</p>"
+
+
+@pytest.mark.parametrize("html", [
+    f"<body><form action=x><nav>Home</nav><div>{STORY}</div></form></body>",
+    f"<body class=has-sidebar><div>{STORY}</div><div class=sidebar>More</div></body>",
+    f"<div class='page right-sidebar'><article>{STORY}</article><aside>More</aside></div><footer>Imprint</footer>",
+    f"<div>{STORY}</div><aside><article>Teaser</article></aside>",
+])
+def test_page_text_survives_marks_of_its_wrappers(html):
+    assert main_text(html, None, None) == "A long story about a river and its bridges."
+
+
 def test_vectors_link_as_in_brute_force(spark):
     made = np.random.default_rng(5).normal(size=(40, 16))
     made = np.concatenate([made, made[:12] + 0.05 * np.random.default_rng(6).normal(size=(12, 16)), made[:3]])

@@ -54,6 +54,30 @@ ASIDE_WORDS = frozenset(
 )
 #: The same, outside articles only: an article may have a header with its title.
 HEADER_WORDS = frozenset("header masthead".split())
+#: Words that may also describe the layout of a wrapper around the article.
+LAYOUT_WORDS = HEADER_WORDS | frozenset("ad ads sidebar nav navbar navigation menu footer toolbar search".split())
+OUTER_WORDS = ASIDE_WORDS | HEADER_WORDS
+LINK = re.compile(r"/a(?:[./]|\Z)")
+
+
+def _wrappers(runs: list[tuple[str, tuple[int, ...], bool, str]], possible: set[int]) -> set[int]:
+    """Marked elements that are set aside by mistake: they hold most of the page's text.
+
+    Only text outside links and other marked elements counts, so that long menus are none.
+    """
+    found = set()
+    while possible:
+        sizes = Counter()
+        for path, marked, _, text in runs:
+            around = [one for one in marked if one not in found]
+            if len(around) < 2 and not LINK.search(path):
+                sizes[around[0] if around else None] += len(text.strip())
+        best = max(possible, key=lambda one: sizes[one])
+        if sizes[best] <= 3 * sizes[None]:
+            break
+        found.add(best)
+        possible = possible - found
+    return found
 
 
 def text_runs(html: str) -> tuple[list[tuple[str, bool, bool, str]], Counter[str]]:
@@ -61,9 +85,11 @@ def text_runs(html: str) -> tuple[list[tuple[str, bool, bool, str]], Counter[str
 
     A run has its element path, whether it is set aside or in an article, and its text.
     Elements that are left open end with their parent. Text before which a block begins
-    starts with a space.
+    starts with a space. An element that holds most of the page's text is not set aside
+    for being a form or for words that describe its layout.
     """
-    runs, stack, gap = [], [("", "", False, False)], ""
+    runs, stack, gap = [], [("", "", (), False)], ""
+    n_marked, possible = 0, set()
     opened = Counter([""])
     for match in TOKEN.finditer(html):
         _, closing, name, attributes = match.groups()
@@ -89,14 +115,20 @@ def text_runs(html: str) -> tuple[list[tuple[str, bool, bool, str]], Counter[str
             _, path, aside, article = stack[-1]
             marks = " ".join("".join(found) for found in MARKS.findall(attributes)).lower() if attributes else ""
             words = set(re.split("[^a-z0-9]+", marks)) if marks else ()
-            aside = aside or name in ASIDE or (bool(words) and not ASIDE_WORDS.isdisjoint(words))
+            found = ASIDE_WORDS.intersection(words) if article else OUTER_WORDS.intersection(words)
+            fixed = name in ASIDE or (name == "header" and not article)
+            if fixed or (found and name not in ("html", "body")):
+                n_marked += 1
+                aside = (*aside, n_marked)
+                if not article and found <= LAYOUT_WORDS and (name == "form" or not fixed):
+                    possible.add(n_marked)
             if not article:
-                aside = aside or name == "header" or (bool(words) and not HEADER_WORDS.isdisjoint(words))
                 article = name in ("article", "main") or marks == "main"
             path = f"{path}/{name}.{marks}" if marks else f"{path}/{name}"
             opened[path] += 1
             stack.append((name, path, aside, article))
-    return runs, opened
+    wrappers = _wrappers(runs, possible)
+    return [(path, not wrappers.issuperset(aside), article, text) for path, aside, article, text in runs], opened
 
 
 def _number(text: str) -> int:
@@ -179,7 +211,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 def main_text(html: str | None, slot: str | None, fixed: list[str] | None) -> str:
     """The article of a page; without an article element, what its host's template leaves."""
     runs, _ = text_runs(html or "")
-    if any(article for _, _, article, _ in runs):
+    if any(article and not aside for _, aside, article, _ in runs):
         kept = [(text if article and not aside else " ") for _, aside, article, text in runs]
         return " ".join("".join(kept).split())
     known = set(fixed or ())
