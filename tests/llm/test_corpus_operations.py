@@ -152,6 +152,13 @@ def test_page_text_survives_marks_of_its_wrappers(html):
     assert main_text(html, None, None) == "A long story about a river and its bridges."
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    html = f"<body><div>{STORY}</div><div>Its end.</div></body>"
+    rows = [(i, f"http://made.up/story?from={i}", html) for i in range(4)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in found] == ["A long story about a river and its bridges. Its end."] * 4
+
+
 def test_vectors_link_as_in_brute_force(spark):
     made = np.random.default_rng(5).normal(size=(40, 16))
     made = np.concatenate([made, made[:12] + 0.05 * np.random.default_rng(6).normal(size=(12, 16)), made[:3]])

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripforge.llm.workspace import Workspace
+from tripforge.llm.workspace import Workspace, send_if_small
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -170,6 +170,18 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch([pa.array(column) for column in zip(*rows, strict=True)], names)
 
 
+def _without_copies(pages: DataFrame, work: Workspace) -> DataFrame:
+    """One page of each distinct html of a host: copies are no evidence for a template."""
+    key, page = F.xxhash64("html"), F.struct("page_id", "url")
+    repeated = send_if_small(work.save(
+        pages.groupBy("host", key.alias("key")).agg(F.count(F.lit(1)).alias("copies"), F.min(page).alias("first"))
+        .where("copies > 1"), "repeated"))
+    return (
+        pages.withColumn("key", key).join(repeated, ["host", "key"], "left")
+        .where(F.col("copies").isNull() | page.eqNullSafe(F.col("first"))).select(*pages.columns)
+    )
+
+
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """The template of each host in ``host, url, html``: ``host, slot, fixed``.
 
@@ -236,7 +248,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     work = Workspace(pages.sparkSession, "page-text")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z]+://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     sources = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = work.save(deduce_templates(sources), "templates")
+    templates = work.save(deduce_templates(_without_copies(sources, work)), "templates")
 
     @F.arrow_udf("string")
     def extracted(html: pa.Array, slot: pa.Array, fixed: pa.Array) -> pa.Array:
