@@ -26,8 +26,13 @@ def _without(docs: DataFrame, dropped: DataFrame, purpose: str) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language; those without text or letters go."""
+    """Documents in a language; those without text or letters go.
+
+    Without any labelled document no language is known, and every text with a letter stays.
+    """
     model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
     return docs.where(identify_language(F.col("text"), model)["lang"] != NO_LANGUAGE)
 
 

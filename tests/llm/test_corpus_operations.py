@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import keep_languages
 from tripforge.llm.exact_dedup import exact_duplicates
 from tripforge.llm.golomb import decode_sorted, encode_sorted
 from tripforge.llm.language_id import fit_language_model, identify_language
@@ -126,6 +127,11 @@ def test_languages_of_held_out_texts(docs):
     assert all(r.lang == r.found.lang and 0 <= r.found.score <= 1 for r in found)
 
 
+def test_documents_stay_when_no_language_is_known(spark, docs):
+    rows = [(1, "some words", None, None), (2, "слова", None, None), (3, "12 + 3", None, None), (4, None, None, None)]
+    assert {r.doc_id for r in keep_languages(spark, docs(rows), "").collect()} == {1, 2}
+
+
 def test_page_text_and_archives(spark):
     page = '<nav>Menu</nav><{0}><h1>T &amp; U</h1><p>One<b>two</b>\n three<div class="comments">no</div></{0}><footer>f</footer>'
     rows = [(1, "http://h/1", page.format("article")), (2, "http://h/2", page.format("div")), (3, None, None),
