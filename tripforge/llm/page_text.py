@@ -1,11 +1,9 @@
-"""Extract the main text of web pages with templates deduced for each host.
+"""Extract the main text of web pages by their article elements, or else by host templates.
 
-Pages of a host share a template. Its tokens - elements by their path, and text runs
-outside articles - stand equally often on the same pages, so they have equal occurrence
-vectors and form an equivalence class. The class that every page holds once is the root
-of the template; a class nests in another where the paths of its elements continue those
-of the other. What is left between template tokens are slots. The slot whose text fills
-the pages is the article; text that belongs to the template itself is not content.
+Where a page has an article or main element that is not set aside, its text is the result.
+Other pages use what the pages of their host share. Text runs that stand once on every page
+have the same occurrence vector as the page itself and are no content. The deepest element
+that holds most of the host's text is the slot of the article.
 
 Vectors are compared by additive fingerprints, so that tasks sum up their pages first and
 a host with a third of all pages costs one row per token and task.
