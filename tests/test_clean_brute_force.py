@@ -7,7 +7,7 @@ import calendar
 import datetime as dt
 import math
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from support import assert_same_rows, spark_rows
@@ -74,7 +74,8 @@ rows = st.lists(
     max_size=40,
 ).map(lambda generated: generated + generated[:3])
 
-SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=25, deadline=None, phases=(Phase.explicit, Phase.reuse, Phase.generate),
+                    suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 @SETTINGS

@@ -43,6 +43,16 @@ def one_column(spark, values, data_type, expression):
         ("  2025-03-01T10:00:00 ", D(2025, 3, 1, 10, 0)),
         ("2025", D(2025, 1, 1)),
         ("2025-03", D(2025, 3, 1)),
+        ("+2025-03-01", D(2025, 3, 1)),
+        ("\t2025-03-01\n", D(2025, 3, 1)),
+        ("2025-03-01T10", D(2025, 3, 1, 10)),
+        ("2025-03-01 5:6", D(2025, 3, 1, 5, 6)),
+        ("2025-03-01 5:6:7", D(2025, 3, 1, 5, 6, 7)),
+        ("2025-03-01T10:00:00.123456789", D(2025, 3, 1, 10, 0, 0, 123456)),
+        ("2025-03-01T10:00:00-4", D(2025, 3, 1, 14)),
+        ("2025-03-01T10:00:00UTC+3", D(2025, 3, 1, 7)),
+        ("2025-03-01 10:00:00 UTC", D(2025, 3, 1, 10)),
+        ("2025-03-01T10:00:00 Europe/Paris", D(2025, 3, 1, 9)),
     ],
 )
 def test_valid_instant_text(utc, text, expected):
@@ -54,15 +64,30 @@ def test_valid_instant_text(utc, text, expected):
     [
         "not-a-time", "N/A", "pending", "", "junk", "03/01/2025 06:53", "01/02/2023 10:00",
         "2025-02-30 08:15:00", "2023-02-30 00:00:00", "2025-04-31", "2025-13-01", "2025-00-10",
-        "0000-00-00 00:00:00", "\t2025-03-01", "2025-03-01\n", "2025-03-01T10",
-        "2025-03-01 10:00:00 UTC", "2025-03-01T25:00:00", "2025-03-01T10:00:00.1234567",
-        "2025-03-01  10:00:00", None,
+        "0000-00-00 00:00:00", "2025-03-01T25:00:00", "2025-03-01  10:00:00", "2025-03-01t10:00:00",
+        "2025-03-01T10:00:00z", "2025-03-01T10:00Z", "2025-03-01T10:00+01:00", "1234567-03-01", "T10:30",
+        " T10:30", "10", "250-01-01", None,
     ],
 )
 def test_invalid_instant_text_is_null(utc, text):
     assert one_column(utc, [text], T.StringType(), parse_instant_text) == [None]
 
 
+def test_years_beyond_four_digits_and_before_christ(utc):
+    years = one_column(utc, ["12025-03-01", "123456-03-01", "-0044-03-15"], T.StringType(),
+                       lambda x: F.year(parse_instant_text(x)))
+    assert years == [12025, 123456, -44]
+
+
+def test_time_alone_means_today(utc):
+    same = one_column(utc, ["10:30", "9:05:07"], T.StringType(),
+                      lambda x: F.datediff(F.current_date(), parse_instant_text(x)))
+    assert set(same) <= {0, 1}
+    times = one_column(utc, ["10:30", "9:05:07"], T.StringType(),
+                       lambda x: F.date_format(parse_instant_text(x), "HH:mm:ss"))
+    assert times == ["10:30:00", "09:05:07"]
+
+
 def test_invalid_text_is_null_with_ansi_on_and_off(spark):
     for ansi in ("true", "false"):
         spark.conf.set("spark.sql.ansi.enabled", ansi)
@@ -127,9 +152,12 @@ def test_duration_minutes(utc):
     assert durations(utc, pairs) == [30.0, 0.0, -30.0, 0.0, 1 / 60, None, None]
 
 
-def test_duration_floors_fractions_before_1970(utc):
-    pairs = [(D(1969, 12, 31, 23, 59, 59, 500000), D(1970, 1, 1, 0, 0, 0, 500000))]
-    assert durations(utc, pairs) == [1 / 60]
+def test_duration_rounds_toward_zero_before_1970(utc):
+    pairs = [
+        (D(1969, 12, 31, 23, 59, 59, 500000), D(1970, 1, 1, 0, 0, 0, 500000)),
+        (D(1969, 12, 31, 23, 59, 58, 500000), D(1970, 1, 1)),
+    ]
+    assert durations(utc, pairs) == [0.0, 1 / 60]
 
 
 def test_speed_mph(spark):

@@ -4,7 +4,6 @@ one stays inside whole-stage code generation and works in batch and streaming.""
 from tripforge.functions.calendar import WEEKDAY_NAMES, day_of_week, hour_of_day, weekday_name
 from tripforge.functions.measures import duration_minutes, speed_mph
 from tripforge.functions.timestamps import (
-    INSTANT_TEXT_PATTERN,
     epoch_seconds,
     instant_column,
     parse_instant_text,
@@ -12,7 +11,6 @@ from tripforge.functions.timestamps import (
 from tripforge.functions.zip_codes import ZIP_PATTERN, normalize_zip
 
 __all__ = [
-    "INSTANT_TEXT_PATTERN",
     "WEEKDAY_NAMES",
     "ZIP_PATTERN",
     "day_of_week",

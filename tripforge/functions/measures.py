@@ -9,7 +9,7 @@ from tripforge.functions.timestamps import epoch_seconds
 
 
 def duration_minutes(start: Column, end: Column) -> Column:
-    """Signed minutes between two instants, each first cut down to its whole second.
+    """Signed minutes between two instants, each first rounded toward zero to its whole second.
 
     10:00:00.1 to 10:00:00.9 lasts 0 minutes; 10:00:00.9 to 10:00:01.1 lasts
     1/60. NULL when either instant is NULL. Independent of the time zone.

@@ -6,27 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text accepted as an instant: a four-digit year, optionally a one- or two-digit
-# month and day, then optionally 'T' or one space and HH:mm, HH:mm:ss or
-# HH:mm:ss with 1 to 6 fraction digits, then optionally 'Z' or a +HH:mm/-HH:mm
-# offset; plain spaces (U+0020) around the value are allowed. Calendar validity
-# (no Feb 30, no month 13) is checked by the parse itself.
-INSTANT_TEXT_PATTERN = (
-    r"^ *[0-9]{4}"
-    r"(-[0-9]{1,2}(-[0-9]{1,2}"
-    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?"
-    r")?)? *\z"
-)
+# A time of day alone may not start with the 'T' that joins it to a date.
+TIME_MARK_ALONE = r"^[\x00-\x20\x7F]*T"
 
 
 def parse_instant_text(text: Column) -> Column:
     """Parse timestamp text into a TIMESTAMP, or NULL when it is not a valid instant.
 
-    Text without a zone is read as wall time in the session time zone; text with
-    'Z' or an offset is converted from that offset. Invalid text never raises,
-    whatever ``spark.sql.ansi.enabled`` says.
+    White space around the value is ignored. Valid are
+
+    * a date ``yyyy-M-d`` (years of four to six digits, with or without a sign), ``yyyy-M`` or ``yyyy``,
+    * a full date followed by ``T`` or one space and a time ``H``, ``H:m`` or ``H:m:s``,
+    * ``H:m`` or ``H:m:s`` alone, which mean today.
+
+    After the seconds may stand a fraction, cut to microseconds, and a zone: ``Z``, an
+    offset such as ``+05:30``, ``-4`` or ``UTC+3``, or a name such as ``Europe/Paris``.
+    Text without a zone is read as wall time in the session time zone. Invalid text never
+    raises, whatever ``spark.sql.ansi.enabled`` says.
     """
-    return F.when(text.rlike(INSTANT_TEXT_PATTERN), F.try_to_timestamp(F.trim(text)))
+    return F.when(~text.rlike(TIME_MARK_ALONE), F.try_to_timestamp(text))
 
 
 def instant_column(df: DataFrame, name: str) -> Column:
@@ -46,5 +44,5 @@ def instant_column(df: DataFrame, name: str) -> Column:
 
 
 def epoch_seconds(instant: Column) -> Column:
-    """Whole seconds since 1970-01-01 UTC, rounding fractions down (floor)."""
-    return F.unix_seconds(instant)
+    """Whole seconds since 1970-01-01 UTC with the fraction dropped, so rounded toward zero."""
+    return F.unix_timestamp(instant)

@@ -3,8 +3,7 @@
 Every transform here is a narrow projection or filter over built-in
 expressions: no shuffle, no Python evaluation, and the same code serves batch
 DataFrames and streaming micro-batches. Only the columns named below are read,
-so a Parquet scan prunes everything else and the fare and distance rules reach
-the scan as pushed filters.
+so a Parquet scan prunes everything else.
 """
 
 from __future__ import annotations
@@ -191,11 +190,11 @@ def clean_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Applying it to its own output changes nothing. ``keep`` carries extra
     source columns (for example a record id) in front of the ten columns.
 
-    Plan: the fare and distance rules read raw columns, so they run first and
-    reach the Parquet scan as pushed filters. The times are then parsed once
+    Plan: the fare and distance rules read raw columns, so they run right after the
+    scan and spare the rest of the work for rows that fail. The times are then parsed once
     (:func:`parse_timestamps_once`). The duration rule completes the check:
     a positive duration computed from the parsed start and end means both are
-    present and, since whole seconds only round down, that the end is strictly
+    present and, since dropping fractions keeps their order, that the end is strictly
     after the start; so the last three rules hold without being evaluated again.
     """
     rules = validity_rules(F.col(FARE), F.col(DISTANCE), F.col(DURATION), F.col(PICKUP), F.col(DROPOFF))

@@ -10,13 +10,14 @@ binary doubles, so those steps are spelled out by value.
 
 from __future__ import annotations
 
-# Shape of valid instant text (DuckDB/RE2 syntax). The capturing groups are, in
-# order: year, month, day, hour, minute, second, fraction digits, offset sign,
-# offset hours, offset minutes.
+# Shape of valid instant text (DuckDB/RE2 syntax), but for zone names and times without a
+# date. The capturing groups are, in order: year, month, day, hour, minute, second, first six
+# fraction digits, offset sign, offset hours, offset minutes.
 _INSTANT_SHAPE = (
-    r"^ *([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{1,6}))?)?(?:Z|([+-])([0-9]{2}):([0-9]{2}))?)?"
-    r")?)? *$"
+    r"^[\x00-\x20]*([+-]?[0-9]{4,6})(?:-([0-9]{1,2})(?:-([0-9]{1,2})"
+    r"(?:[T ]([0-9]{1,2})(?::([0-9]{1,2})(?::([0-9]{1,2})(?:\.([0-9]{0,6})[0-9]*)?"
+    r"(?: ?(?:Z|(?:UTC|GMT|UT)?(?:([+-])([0-9]{1,2})(?::?([0-9]{2}))?)?))?)?)?)?"
+    r")?)?[\x00-\x20]*$"
 )
 _INSTANT_PARTS = ("y", "mo", "d", "h", "mi", "s", "f", "sign", "oh", "om")
 
@@ -67,7 +68,7 @@ def _zip_from_double(value: str) -> str:
 
 def _duration(start: str, end: str) -> str:
     return (
-        f"(floor(epoch_us({end}) / 1000000) - floor(epoch_us({start}) / 1000000)) / 60.0"
+        f"(trunc(epoch_us({end}) / 1000000) - trunc(epoch_us({start}) / 1000000)) / 60.0"
     )
 
 
