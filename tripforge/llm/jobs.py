@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripforge.llm.clustering import cluster_vectors
 from tripforge.llm.exact_dedup import exact_duplicates
 from tripforge.llm.language_id import fit_language_model, identify_language
 from tripforge.llm.licenses import scan_licenses
@@ -18,6 +19,7 @@ from tripforge.llm.page_text import extract_text
 from tripforge.llm.sentencepieces import PieceModel, decode_ids, encode_text
 from tripforge.llm.sharding import shard_documents
 from tripforge.llm.shingle_join import join_documents
+from tripforge.llm.toxicity import fit_toxicity_model, score_toxicity
 from tripforge.llm.vector_dedup import link_vectors
 from tripforge.llm.web_archive import archive_pages
 
@@ -111,3 +113,30 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def joined_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-equal documents that every document belongs to."""
     return join_documents(_table(spark, data_dir, "documents"))
+
+
+def clustered_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every usable embedding among eight, with sums over its cluster and over all."""
+    members, centroids = cluster_vectors(_table(spark, data_dir, "embeddings"))
+    spread = centroids.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    total = centroids.agg(F.sum("inertia").alias("inertia"))
+    few = F.broadcast(spread.join(total, F.lit(True)))  # a row per cluster
+    return members.join(few, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def toxicity_held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a labelled document is kept from training: a fifth of them, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of four fifths of them."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    model = fit_toxicity_model(documents, labels.where(~toxicity_held_out()))
+    return documents.select(
+        "doc_id", toxicity_held_out().alias("held_out"), score_toxicity(F.col("text"), model).alias("found")
+    ).select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+             "found.evidence")
