@@ -54,6 +54,15 @@ CASES = [
     (jobs.clean_trips_dates_restated, sql.CLEAN_TRIPS_DATES_RESTATED_SQL),
     (jobs.clean_trips_daily_peaks, sql.CLEAN_TRIPS_DAILY_PEAKS_SQL),
     (jobs.feed_repeated_deliveries, sql.FEED_REPEATED_DELIVERIES_SQL),
+    (jobs.clean_trips_idle_times, sql.CLEAN_TRIPS_IDLE_TIMES_SQL),
+    (jobs.clean_trips_zone_balance, sql.CLEAN_TRIPS_ZONE_BALANCE_SQL),
+    (jobs.clean_trips_suspect_speeds, sql.CLEAN_TRIPS_SUSPECT_SPEEDS_SQL),
+    (jobs.clean_trips_silent_zones, sql.CLEAN_TRIPS_SILENT_ZONES_SQL),
+    (jobs.clean_trips_subtotals, sql.CLEAN_TRIPS_SUBTOTALS_SQL),
+    (jobs.clean_trips_busiest_routes, sql.CLEAN_TRIPS_BUSIEST_ROUTES_SQL),
+    (jobs.event_sessions, sql.EVENT_SESSIONS_SQL),
+    (jobs.event_purchases_after_views, sql.EVENT_PURCHASES_AFTER_VIEWS_SQL),
+    (jobs.typed_event_properties, sql.TYPED_EVENT_PROPERTIES_SQL),
 ]
 
 

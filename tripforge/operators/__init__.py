@@ -39,6 +39,14 @@ from tripforge.operators.quality import (
     rejected_trips,
     trip_quality_flags,
 )
+from tripforge.operators.subtotals import busiest_routes, trip_subtotals
+from tripforge.operators.summaries import report_date_ranges, summarize_dates
+from tripforge.operators.zones import (
+    idle_time_before_pickup,
+    suspect_speeds,
+    typical_speeds,
+    zone_vehicle_balance,
+)
 
 __all__ = [
     "ROUNDED_MEASURES",
@@ -52,12 +60,14 @@ __all__ = [
     "all_rules_pass",
     "arrival_lag_counts",
     "audit_clean_trips",
+    "busiest_routes",
     "clean_trip_rules",
     "clean_trips",
     "defect_counts",
     "delivery_repeat_counts",
     "enrich_trips",
     "failed_rule_names",
+    "idle_time_before_pickup",
     "normalize_zips",
     "parse_timestamps",
     "parse_timestamps_once",
@@ -66,12 +76,18 @@ __all__ = [
     "quality_filter",
     "rejected_trip_counts",
     "rejected_trips",
+    "report_date_ranges",
     "round_metrics",
     "sort_by_weekday",
+    "summarize_dates",
+    "suspect_speeds",
     "trip_quality_flags",
+    "trip_subtotals",
     "trips_by_pickup_date",
+    "typical_speeds",
     "validity_rules",
     "weekday_hour_report",
     "weekday_report",
     "with_raw_trip_rules",
+    "zone_vehicle_balance",
 ]

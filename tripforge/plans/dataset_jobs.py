@@ -1,11 +1,13 @@
 """Ready-to-run jobs over a trip dataset folder.
 
-A dataset folder holds three Parquet tables:
+A dataset folder holds these Parquet tables:
 
 * ``trip_feed.parquet`` - raw trips with times and ZIPs as delivered text,
 * ``trip_feed_typed.parquet`` - raw trips from a typed export (timestamps,
   integer pickup ZIP, double dropoff ZIP),
-* ``trips_clean.parquet`` - trips already cleaned, as reporting reads them.
+* ``trips_clean.parquet`` - trips already cleaned, as reporting reads them,
+
+and for the jobs on user activity ``events.parquet``: views, purchases and other events of users.
 
 Every job takes ``(spark, data_dir)`` and returns a DataFrame; nothing is
 collected. Jobs that store layers work in a fresh folder under the session's
@@ -15,12 +17,14 @@ return a batch read of what they stored. All jobs work in UTC.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripforge.functions import duration_minutes, instant_column
+from tripforge.functions import duration_minutes, instant_column, is_malformed_json, whole_number_property
 from tripforge.operators import (
     add_time_features,
     arrival_lag_counts,
@@ -30,20 +34,27 @@ from tripforge.operators import (
     add_avg_speed,
     add_trip_duration,
     audit_clean_trips,
+    busiest_routes,
     clean_trips,
     enrich_trips,
+    idle_time_before_pickup,
     normalize_zips,
     parse_timestamps,
     peak_trips_in_progress,
     project_trip_columns,
     quality_filter,
     rejected_trip_counts,
+    report_date_ranges,
     round_metrics,
     sort_by_weekday,
+    summarize_dates,
+    suspect_speeds,
     trip_quality_flags,
+    trip_subtotals,
     trips_by_pickup_date,
     weekday_hour_report,
     weekday_report,
+    zone_vehicle_balance,
 )
 from tripforge.plans.backfill import backfill_layers, quarantine_rejected, reconcile_layer_counts
 from tripforge.plans.corrections import restate_pickup_dates
@@ -79,12 +90,18 @@ from tripforge.streaming import (
     full_refresh,
     gold_refresh,
     incremental_refresh,
+    silent_zones,
     silver_refine,
+    user_sessions,
+    views_to_purchases,
 )
 
+LOG = logging.getLogger(__name__)
+
 TEXT_FEED = "trip_feed"
 TYPED_FEED = "trip_feed_typed"
 CLEAN_TRIPS = "trips_clean"
+EVENTS = "events"
 
 SESSION_TIME_ZONE = "UTC"
 
@@ -465,3 +482,96 @@ def clean_trips_daily_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most cleaned trips under way at once on each UTC pickup date, and when."""
     use_session_time_zone(spark)
     return peak_trips_in_progress(read_table(spark, data_dir, CLEAN_TRIPS))
+
+
+# Demand by zone -----------------------------------------------------------------------
+
+
+def clean_trips_idle_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes since a vehicle last became free in the zone of each cleaned trip's pickup."""
+    return idle_time_before_pickup(read_table(spark, data_dir, CLEAN_TRIPS))
+
+
+def clean_trips_zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups, dropoffs and their balance since midnight UTC per ZIP and hour."""
+    return zone_vehicle_balance(read_table(spark, data_dir, CLEAN_TRIPS))
+
+
+def clean_trips_suspect_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned trips more than five times as fast or slow as their zone's median."""
+    return suspect_speeds(read_table(spark, data_dir, CLEAN_TRIPS))
+
+
+def clean_trips_silent_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert for each time that a pickup ZIP had no trip for more than 12 hours."""
+    use_session_time_zone(spark)
+    source = table_source(data_dir, CLEAN_TRIPS)
+    alerts = silent_zones(spark, source, _stream_root(spark, "silent-zones")).close()
+    latest = scan_table(spark, source).select(F.max(PICKUP).alias("latest"))  # one row
+    return alerts.join(F.broadcast(latest), F.col("alert_at") < F.col("latest")).drop("latest")
+
+
+# Reports over several keys or dates ----------------------------------------------------
+
+
+def clean_trips_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of the cleaned trips by date, weekday and ZIP, with all subtotals."""
+    return trip_subtotals(read_table(spark, data_dir, CLEAN_TRIPS))
+
+
+def clean_trips_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent dropoff ZIPs per weekday and pickup ZIP."""
+    return busiest_routes(read_table(spark, data_dir, CLEAN_TRIPS))
+
+
+SPRING_2025 = (
+    (date(2025, 3, 1), date(2025, 3, 31)),
+    (date(2025, 4, 1), date(2025, 4, 30)),
+    (date(2025, 5, 1), date(2025, 5, 31)),
+    (date(2025, 3, 1), date(2025, 5, 31)),
+)
+
+
+def clean_trips_date_ranges(
+    spark: SparkSession, data_dir: str, ranges: Sequence[tuple[date, date]] = SPRING_2025
+) -> DataFrame:
+    """Rides, fares and routes of date ranges, from one stored summary per pickup date."""
+    config = run_config(spark, table_source(data_dir, CLEAN_TRIPS))
+    summaries = LayerStore(spark, config).overwrite(
+        summarize_dates(read_table(spark, data_dir, CLEAN_TRIPS)), f"{config.gold_schema}.daily_trip_summaries",
+        "Rides, fares and routes per pickup date, as sketches that can be merged for any range of dates.")
+    return report_date_ranges(summaries, ranges)
+
+
+# User activity ------------------------------------------------------------------------
+
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return f"{shared_root(spark)}/tripforge-runs/{unique_token()}/{name}"
+
+
+def event_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions, ended by 30 idle minutes, streamed from the events."""
+    use_session_time_zone(spark)
+    return user_sessions(spark, table_source(data_dir, EVENTS), _stream_root(spark, "sessions")).close()
+
+
+def event_purchases_after_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each view with the user's purchases within an hour, streamed from the events."""
+    use_session_time_zone(spark)
+    return views_to_purchases(spark, table_source(data_dir, EVENTS), _stream_root(spark, "purchases")).close()
+
+
+def typed_event_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number under ``k`` in each event's properties, and whether their text is broken.
+
+    The result is stored first, and the number of broken texts is logged from the stored rows.
+    """
+    config = run_config(spark, table_source(data_dir, EVENTS))
+    events, text = read_table(spark, data_dir, EVENTS), F.col("props")
+    typed = LayerStore(spark, config).overwrite(
+        events.select("event_id", whole_number_property(text, "k").alias("k"),
+                      is_malformed_json(text).alias("malformed")),
+        f"{config.silver_schema}.event_properties", "Typed properties of events; broken text is marked.")
+    LOG.warning("%d events have malformed properties", typed.where("malformed").count())
+    return typed

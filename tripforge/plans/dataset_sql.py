@@ -376,3 +376,104 @@ ranked AS (
     FROM levels)
 SELECT pickup_date, peak_trips, peak_at FROM ranked
 WHERE place = 1 AND pickup_date IN (SELECT CAST(started AS DATE) FROM trips)"""
+
+
+# The latest dropoff in its ZIP strictly before each pickup, and the minutes since.
+CLEAN_TRIPS_IDLE_TIMES_SQL = f"""
+WITH trips AS ({_CLEAN_TABLE}),
+free AS (SELECT DISTINCT dropoff_zip AS zip, tpep_dropoff_datetime AS at FROM trips WHERE dropoff_zip IS NOT NULL)
+SELECT t.tpep_pickup_datetime, t.pickup_zip, free.at AS last_dropoff,
+       (epoch_us(t.tpep_pickup_datetime) - epoch_us(free.at)) / 60e6 AS idle_minutes
+FROM trips t ASOF LEFT JOIN free ON t.pickup_zip = free.zip AND t.tpep_pickup_datetime > free.at"""
+
+# Pickups and dropoffs per ZIP and hour, and their balance since midnight.
+CLEAN_TRIPS_ZONE_BALANCE_SQL = f"""
+WITH trips AS ({_CLEAN_TABLE}),
+ends AS (
+  SELECT pickup_zip AS zip, date_trunc('hour', tpep_pickup_datetime) AS hour_start, 1 AS up, 0 AS down FROM trips
+  UNION ALL
+  SELECT dropoff_zip, date_trunc('hour', tpep_dropoff_datetime), 0, 1 FROM trips),
+hours AS (
+  SELECT zip, hour_start, CAST(sum(up) AS BIGINT) AS pickups, CAST(sum(down) AS BIGINT) AS dropoffs
+  FROM ends WHERE zip IS NOT NULL GROUP BY zip, hour_start)
+SELECT *, CAST(sum(dropoffs - pickups) OVER (
+  PARTITION BY zip, CAST(hour_start AS DATE) ORDER BY hour_start) AS BIGINT) AS balance
+FROM hours"""
+
+# Trips more than five times as fast or slow as the median of their pickup ZIP.
+CLEAN_TRIPS_SUSPECT_SPEEDS_SQL = f"""
+WITH trips AS ({_CLEAN_TABLE}),
+places AS (
+  SELECT pickup_zip, avg_speed_mph, count(*) OVER (PARTITION BY pickup_zip) AS n,
+         row_number() OVER (PARTITION BY pickup_zip ORDER BY avg_speed_mph) AS place
+  FROM trips),
+typical AS (
+  SELECT pickup_zip, avg(avg_speed_mph) AS typical_speed FROM places
+  WHERE place IN ((n + 1) // 2, n // 2 + 1) GROUP BY pickup_zip)
+SELECT t.*, typical_speed FROM trips t JOIN typical y ON t.pickup_zip IS NOT DISTINCT FROM y.pickup_zip
+WHERE avg_speed_mph > typical_speed * 5 OR avg_speed_mph < typical_speed / 5"""
+
+# Starts that are followed by more than 12 hours without a trip from the same ZIP.
+CLEAN_TRIPS_SILENT_ZONES_SQL = f"""
+WITH starts AS (SELECT DISTINCT pickup_zip, tpep_pickup_datetime AS silent_since FROM ({_CLEAN_TABLE})),
+followed AS (
+  SELECT *, coalesce(lead(silent_since) OVER (PARTITION BY pickup_zip ORDER BY silent_since),
+                     (SELECT max(silent_since) FROM starts)) AS next_start
+  FROM starts WHERE pickup_zip IS NOT NULL)
+SELECT pickup_zip, silent_since, silent_since + INTERVAL 12 HOURS AS alert_at FROM followed
+WHERE next_start > silent_since + INTERVAL 12 HOURS"""
+
+
+def _subtotals_level(level: str) -> str:
+    keys = {"date": "pickup_date", "weekday": "pickup_day_of_week", "zip": "pickup_zip"}
+    own = [keys[part] for part in level.split("_") if part in keys]
+    shown = [key if key in own else f"CAST(NULL AS {kind}) AS {key}" for key, kind in (
+        ("pickup_date", "DATE"), ("pickup_day_of_week", "INTEGER"), ("pickup_zip", "VARCHAR"))]
+    return f"""
+SELECT '{level}' AS level, {', '.join(shown)}, count(*) AS total_rides, sum(fare_amount) AS total_fare,
+       avg(trip_distance) AS avg_distance, avg(fare_amount) AS avg_fare, avg(avg_speed_mph) AS avg_speed
+FROM (SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date FROM ({_CLEAN_TABLE}))
+{'GROUP BY ' + ', '.join(own) if own else ''}"""
+
+
+# Measures by date, weekday and ZIP with all subtotals; every level counted from the trips.
+CLEAN_TRIPS_SUBTOTALS_SQL = " UNION ALL ".join(
+    _subtotals_level(level) for level in ("all", "weekday", "date", "zip", "weekday_zip", "date_zip"))
+
+# The three most frequent dropoff ZIPs per weekday and pickup ZIP.
+CLEAN_TRIPS_BUSIEST_ROUTES_SQL = """
+SELECT pickup_day_of_week, pickup_zip, CAST(route_rank AS INTEGER) AS route_rank, dropoff_zip, total_rides
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY pickup_day_of_week, pickup_zip ORDER BY total_rides DESC, dropoff_zip) AS route_rank
+  FROM (
+    SELECT pickup_day_of_week, pickup_zip, dropoff_zip, count(*) AS total_rides FROM trips_clean
+    WHERE pickup_zip IS NOT NULL AND dropoff_zip IS NOT NULL GROUP BY ALL))
+WHERE route_rank <= 3"""
+
+# Runs of each user's events with at most 30 minutes between neighbours.
+EVENT_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT user_id, ts, CASE WHEN ts <= lag(ts) OVER (PARTITION BY user_id ORDER BY ts) + INTERVAL 30 MINUTES
+                           THEN 0 ELSE 1 END AS starts
+  FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS event_count
+FROM numbered GROUP BY user_id, session"""
+
+# Views with the same user's purchases up to an hour later, if any.
+EVENT_PURCHASES_AFTER_VIEWS_SQL = """
+SELECT v.user_id, v.event_id AS view_id, v.ts AS viewed_at, p.event_id AS purchase_id, p.ts AS purchased_at,
+       p.value AS purchase_value
+FROM (SELECT * FROM events WHERE event_type = 'view' AND user_id IS NOT NULL AND ts IS NOT NULL) v
+LEFT JOIN (SELECT * FROM events WHERE event_type = 'purchase') p
+  ON p.user_id = v.user_id AND p.ts >= v.ts AND p.ts <= v.ts + INTERVAL 60 MINUTES"""
+
+# The whole number under k in the JSON text of each event, and whether the text is broken.
+TYPED_EVENT_PROPERTIES_SQL = """
+SELECT event_id,
+       CASE WHEN json_valid(props) AND json_type(props, '$.k') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract_string(props, '$.k') AS BIGINT) END AS k,
+       props IS NOT NULL AND NOT json_valid(props) AS malformed
+FROM events"""

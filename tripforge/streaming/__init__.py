@@ -1,6 +1,8 @@
 """Incremental trip layers on Structured Streaming: bronze, silver and quarantine
-appends, gold recomputation (or an incremental gold), triggered and full refreshes."""
+appends, gold recomputation (or an incremental gold), triggered and full refreshes. Also
+streams that remember earlier events: sessions, purchases after views, and silent zones."""
 
+from tripforge.streaming.activity import EventStream, silent_zones, user_sessions, views_to_purchases
 from tripforge.streaming.layers import (
     BRONZE_COMMENT,
     GOLD_COMMENT,
@@ -24,6 +26,7 @@ __all__ = [
     "GOLD_COMMENT",
     "QUARANTINE_COMMENT",
     "SILVER_COMMENT",
+    "EventStream",
     "LayerConfig",
     "LayerStore",
     "apply_session_settings",
@@ -33,6 +36,9 @@ __all__ = [
     "gold_stream_refresh",
     "incremental_refresh",
     "quarantine_refine",
+    "silent_zones",
     "silver_refine",
     "unused_layer_copies",
+    "user_sessions",
+    "views_to_purchases",
 ]
