@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.operators import audit_clean_trips, clean_trips
-from tripforge.schema import CLEAN_TRIP_SCHEMA, PICKUP
-from tripforge.streaming import SILVER_COMMENT, LayerConfig, LayerStore, apply_session_settings, gold_refresh
+from tripforge.schema import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, PICKUP
+from tripforge.streaming import LayerConfig, LayerStore, apply_session_settings, gold_refresh
 
 
 def audit_stored_silver(spark: SparkSession, config: LayerConfig) -> DataFrame:
@@ -37,18 +37,21 @@ def restate_pickup_dates(
     """Replace silver's trips of some pickup dates by freshly cleaned ones; return silver.
 
     ``corrected`` holds raw trips; those whose start lies from ``first`` to ``last``, both
-    included, in the configured time zone take the place of all stored trips in that range.
-    Other dates stay as they are, and gold is recomputed. Running it again changes nothing.
-    Silver is written to a new copy and swapped in. A later streamed refresh rebuilds silver
-    from bronze, so the correction must also reach the source.
+    included, in the configured time zone take the place of all trips of these dates that
+    silver holds now. Other dates stay as they are, and gold is recomputed. Running it again
+    changes nothing.
+
+    Only the new trips are written, and silver becomes a view of them and of the stored rest.
+    Later refreshes add what arrives, late trips of these dates included, and keep the
+    correction. Only a full refresh, which builds silver anew from the source, forgets it.
     """
     apply_session_settings(spark, config)
     start = F.lit(first.isoformat()).cast("timestamp")
     end = F.lit((last + timedelta(days=1)).isoformat()).cast("timestamp")
-    within = (F.col(PICKUP) >= start) & (F.col(PICKUP) < end)
-    columns = CLEAN_TRIP_SCHEMA.fieldNames()
-    kept = spark.read.table(config.silver_name).where(~F.coalesce(within, F.lit(False))).select(*columns)
-    restated = kept.union(clean_trips(corrected).where(within).select(*columns))
-    silver = LayerStore(spark, config).overwrite(restated, config.silver_name, SILVER_COMMENT)
+    bounds = spark.range(1).select(F.unix_micros(start), F.unix_micros(end)).first()
+    store = LayerStore(spark, config)
+    kept = [name for name in spark.read.table(config.silver_name).columns if name not in CLEAN_TRIP_COLUMNS]
+    restated = clean_trips(corrected, keep=kept).where((F.col(PICKUP) >= start) & (F.col(PICKUP) < end))
+    store.correct(config.silver_name, restated, PICKUP, *bounds)
     gold_refresh(spark, config)
-    return silver
+    return spark.read.table(config.silver_name)

@@ -1,9 +1,16 @@
 """Table sources and sinks: catalog tables, file directories and stream progress."""
 
-from tripforge.sources.storage import configured_checkpoint_dir, shared_root, unique_token
+from tripforge.sources.storage import (
+    RunFolders,
+    configured_checkpoint_dir,
+    folder_exists,
+    shared_root,
+    unique_token,
+)
 from tripforge.sources.tables import (
     TableSource,
     ensure_schema,
+    is_view,
     preview_table,
     quote_name,
     register_table,
@@ -17,9 +24,12 @@ from tripforge.sources.tables import (
 )
 
 __all__ = [
+    "RunFolders",
     "TableSource",
     "configured_checkpoint_dir",
     "ensure_schema",
+    "folder_exists",
+    "is_view",
     "preview_table",
     "quote_name",
     "register_table",

@@ -41,3 +41,35 @@ def shared_root(spark: SparkSession) -> str:
 def unique_token() -> str:
     """A short token that names one run's schemas and folders."""
     return uuid.uuid4().hex[:12]
+
+
+def _shared_folder(spark: SparkSession, path: str):
+    """Hadoop's file system of a path, which may lie in any store that Spark reads, and the path in it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), folder
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at a path."""
+    store, folder = _shared_folder(spark, path)
+    return store.exists(folder)
+
+
+class RunFolders:
+    """Folders that this process has made. Only these can be removed."""
+
+    def __init__(self):
+        self._made: set[str] = set()
+
+    def note(self, path: str) -> str:
+        self._made.add(path)
+        return path
+
+    def remove(self, spark: SparkSession, path: str) -> bool:
+        """Remove a noted folder with all it holds; any other path stays as it is."""
+        if path not in self._made:
+            return False
+        store, folder = _shared_folder(spark, path)
+        store.delete(folder, True)
+        self._made.remove(path)
+        return True

@@ -103,6 +103,11 @@ def table_exists(spark: SparkSession, table_name: str) -> bool:
     return spark.catalog.tableExists(table_name)
 
 
+def is_view(spark: SparkSession, table_name: str) -> bool:
+    """Whether a catalog name is a view rather than a table."""
+    return table_exists(spark, table_name) and spark.catalog.getTable(table_name).tableType == "VIEW"
+
+
 def table_location(spark: SparkSession, table_name: str) -> str | None:
     """Storage location of a catalog table, or None when it does not exist."""
     if not table_exists(spark, table_name):
@@ -156,6 +161,8 @@ def register_table(
     """
     ensure_schema(spark, table_name, schema_location)
     quoted = quote_name(table_name)
+    if is_view(spark, table_name):
+        spark.sql(f"DROP VIEW {quoted}")
     if table_exists(spark, table_name):
         kind = spark.catalog.getTable(table_name).tableType
         if kind != "EXTERNAL":

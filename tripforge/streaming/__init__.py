@@ -17,6 +17,7 @@ from tripforge.streaming.layers import (
     gold_stream_refresh,
     incremental_refresh,
     quarantine_refine,
+    remove_unused_copies,
     silver_refine,
     unused_layer_copies,
 )
@@ -36,6 +37,7 @@ __all__ = [
     "gold_stream_refresh",
     "incremental_refresh",
     "quarantine_refine",
+    "remove_unused_copies",
     "silent_zones",
     "silver_refine",
     "unused_layer_copies",

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.schema import PICKUP, PICKUP_ZIP
-from tripforge.sources import TableSource, scan_table, scan_table_stream
+from tripforge.sources import TableSource, folder_exists, scan_table, scan_table_stream
 
 LOG = logging.getLogger(__name__)
 
@@ -91,7 +91,7 @@ class EventStream:
 
     def run(self) -> DataFrame:
         """Take in all events that have arrived; returns all results so far."""
-        if not self._exists("closing"):
+        if not folder_exists(self.spark, f"{self.root}/closing"):
             self._write_closing(0)
         with state_on_disk(self.spark):
             query = (
@@ -111,10 +111,6 @@ class EventStream:
         self._write_closing(1)
         return self.run()
 
-    def _exists(self, folder: str) -> bool:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
-        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
-
 
 def _runs(events: DataFrame, keys: list[str], time_column: str, gap: str, *measures: Column) -> DataFrame:
     """Runs of events of equal ``keys`` that follow each other within ``gap``, ``gap`` included."""

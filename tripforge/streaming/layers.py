@@ -25,6 +25,10 @@ earlier run stopped between resetting one layer and the next.
 
 Each generation is also noted in ``{storage_root}/{schema}/{table}/generations``. A new
 driver whose catalog lacks the tables registers the last ones from there and resumes.
+
+A correction (:meth:`LayerStore.correct`) writes only the rows that take the place of others,
+and notes which stored files they correct. The table's name then stands for a view of both,
+while the stream goes on appending to the files, so later rows are added as before.
 """
 
 from __future__ import annotations
@@ -46,22 +50,31 @@ from tripforge.operators import (
     round_metrics,
     weekday_report,
 )
-from tripforge.schema import CLEAN_TRIP_SCHEMA, REPORT_COLUMNS, WEEKDAY
+from tripforge.schema import CLEAN_TRIP_COLUMNS, CLEAN_TRIP_SCHEMA, REPORT_COLUMNS, WEEKDAY
 from tripforge.sources import (
+    RunFolders,
     TableSource,
+    folder_exists,
+    is_view,
+    quote_name,
     register_table,
     scan_table,
     scan_table_stream,
     shared_root,
     sink_overwrite,
     sink_stream_append,
+    table_comment,
     table_exists,
     table_location,
     unique_token,
 )
+from tripforge.streaming.activity import state_on_disk, warn_of_late_rows
 
 LOG = logging.getLogger(__name__)
 
+#: Generation folders that this process has made.
+MADE_HERE = RunFolders()
+
 BRONZE_COMMENT = "Raw trip records copied unchanged from the source, one row per delivered record."
 SILVER_COMMENT = (
     "Cleaned trips: parsed times, normalized ZIPs, duration, speed and pickup "
@@ -86,6 +99,10 @@ class LayerConfig:
     micro-batch, so a first run over a large backlog proceeds in committed
     steps and a failure repeats only the current step; ``None`` takes
     everything available in one batch.
+
+    ``count_once_within`` (for example ``"48 hours"``) makes silver count a trip once although
+    the source delivers it several times, if the copies' ``ingested_at`` lie within that span.
+    Silver then also has ``trip_id``.
     """
 
     source: TableSource
@@ -101,6 +118,7 @@ class LayerConfig:
     file_format: str = "parquet"
     time_zone: str = "UTC"
     max_files_per_trigger: int | None = 1000
+    count_once_within: str | None = None
 
     @classmethod
     def from_session(cls, spark: SparkSession, prefix: str = "tripforge.") -> "LayerConfig":
@@ -197,6 +215,7 @@ class LayerStore:
         last = recorded.orderBy(F.desc("at")).first() if recorded is not None else None
         if last is not None:
             self._register(table_name, last["generation"], schema, comment)
+            self._show_corrections(table_name)
 
     def _register(self, table_name: str, generation: str, schema, comment: str) -> None:
         register_table(
@@ -209,13 +228,68 @@ class LayerStore:
             schema_location=self.config.schema_location(table_name.rsplit(".", 1)[0]),
         )
 
-    def new_generation(self, table_name: str, kind: str) -> str:
+    ARRIVALS = "_arrivals"
+
+    def stored_name(self, table_name: str) -> str:
+        """Name of the table that a layer's stream appends to: another one once it was corrected."""
+        return f"{table_name}{self.ARRIVALS}" if is_view(self.spark, table_name) else table_name
+
+    def correct(self, table_name: str, rows: DataFrame, column: str, start: int, end: int) -> None:
+        """Let ``rows`` take the place of all present ones whose ``column`` lies in a range of time.
+
+        ``start`` and ``end`` (excluded) are microseconds since 1970. Rows that arrive later are
+        added as usual. Nothing but ``rows`` is written.
+        """
+        location = table_location(self.spark, self.stored_name(table_name))
+        stored = self.spark.read.table(self.stored_name(table_name))
+        newest = stored.agg(F.max("_metadata.file_modification_time").alias("newest")).select(
+            F.unix_micros("newest")).first()[0]
+        place = f"{self.layer_root(table_name)}/corrected-{unique_token()}"
+        rows.select(*stored.columns).write.format(self.config.file_format).save(place)
+        self.spark.createDataFrame(
+            [(time.time_ns(), location, column, start, end, newest or 0, place)],
+            "at long, location string, column string, start long, end long, newest long, place string",
+        ).coalesce(1).write.mode("append").parquet(f"{self.layer_root(table_name)}/corrections")
+        self._show_corrections(table_name)
+
+    def _show_corrections(self, table_name: str) -> None:
+        """Make a table's name a view of its stored rows and their corrections, if it has any."""
+        noted = f"{self.layer_root(table_name)}/corrections"
+        if not folder_exists(self.spark, noted):
+            return
+        name = self.stored_name(table_name)
+        corrections = self.spark.read.parquet(noted).where(
+            F.col("location") == table_location(self.spark, name)).orderBy("at").collect()
+        if not corrections:
+            return
+        stored, comment = self.spark.read.table(name), table_comment(self.spark, table_name)
+        if name == table_name:
+            location, name = table_location(self.spark, name), f"{table_name}{self.ARRIVALS}"
+            register_table(self.spark, name, location, schema=stored.schema, comment=comment,
+                           file_format=self.config.file_format)
+            self.spark.sql(f"DROP TABLE {quote_name(table_name)}")  # an external one: its files stay
+        columns = ", ".join(quote_name(column) for column in stored.columns)
+        replaced = lambda row: (
+            f"({quote_name(row['column'])} >= timestamp_micros({row['start']}) "
+            f"AND {quote_name(row['column'])} < timestamp_micros({row['end']}))")
+        parts = [f"SELECT {columns} FROM {quote_name(name)} WHERE " + " AND ".join(
+            f"NOT coalesce({replaced(row)} AND _metadata.file_modification_time <= timestamp_micros({row['newest']}), "
+            "false)" for row in corrections)]
+        for number, row in enumerate(corrections):
+            later = [f"NOT coalesce({replaced(other)}, false)" for other in corrections[number + 1 :]]
+            parts.append(f"SELECT {columns} FROM {self.config.file_format}.`{row['place']}`"
+                         + (" WHERE " + " AND ".join(later) if later else ""))
+        text = (comment or "").replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {quote_name(table_name)} COMMENT '{text}' AS "
+                       + " UNION ALL ".join(parts))
+
+    def new_generation(self, table_name: str, kind: str, built_on: str = "") -> str:
         """A fresh generation folder (not yet created on disk)."""
-        return f"{self.layer_root(table_name)}/{kind}{unique_token()}"
+        return MADE_HERE.note(f"{self.layer_root(table_name)}/{kind}{unique_token()}{built_on}")
 
     def current_generation(self, table_name: str) -> str | None:
         """Generation folder the table currently points at, if it is one of ours."""
-        location = table_location(self.spark, table_name)
+        location = table_location(self.spark, self.stored_name(table_name))
         if not location or not location.rstrip("/").endswith("/data"):
             return None
         return location.rstrip("/")[: -len("/data")]
@@ -252,9 +326,8 @@ class LayerStore:
             reason = "no streamed generation yet"
         else:
             reason = f"upstream is now {upstream}, was {built_on}"
-        generation = self.new_generation(table_name, self.STREAM_PREFIX)
-        if upstream:
-            generation = f"{generation}{self.UPSTREAM_MARK}{upstream}"
+        built_on = f"{self.UPSTREAM_MARK}{upstream}" if upstream else ""
+        generation = self.new_generation(table_name, self.STREAM_PREFIX, built_on)
         LOG.info("%s: new generation %s (%s)", table_name, generation, reason)
         self._register(table_name, generation, schema, comment)
         self.record_generation(table_name, generation)
@@ -307,20 +380,32 @@ def silver_refine(spark: SparkSession, config: LayerConfig, reset: bool = False)
 
     Starts a new silver generation on ``reset`` or when bronze is no longer
     the generation silver was built on.
+
+    With ``config.count_once_within``, trips are remembered by their id until their copies can
+    no longer come. All new rows then form one batch, so that their order does not matter; rows
+    that reached the source earlier than that span before the newest one of an earlier run are
+    left out, and their number is logged.
     """
     apply_session_settings(spark, config)
     store = LayerStore(spark, config)
-    generation, is_new = store.open_stream_layer(
-        config.silver_name, CLEAN_TRIP_SCHEMA, SILVER_COMMENT, reset,
-        upstream=store.generation_name(config.bronze_name),
-    )
+    once = config.count_once_within
     bronze = scan_table_stream(
-        spark, TableSource(name=config.bronze_name), config.max_files_per_trigger
+        spark, TableSource(name=config.bronze_name), None if once else config.max_files_per_trigger
     )
-    _run_to_completion(
-        sink_stream_append(clean_trips(bronze), config.silver_name, f"{generation}/progress"),
-        config.silver_name,
+    cleaned = clean_trips(bronze)
+    if once:
+        cleaned = (
+            clean_trips(bronze, keep=["trip_id", "ingested_at"]).withWatermark("ingested_at", once)
+            .dropDuplicatesWithinWatermark(["trip_id"]).select("trip_id", *CLEAN_TRIP_COLUMNS)
+        )
+    generation, is_new = store.open_stream_layer(
+        config.silver_name, cleaned.schema if once else CLEAN_TRIP_SCHEMA, SILVER_COMMENT, reset,
+        upstream=store.generation_name(config.bronze_name),
     )
+    with state_on_disk(spark):
+        query = sink_stream_append(cleaned, store.stored_name(config.silver_name), f"{generation}/progress")
+        _run_to_completion(query, config.silver_name)
+    warn_of_late_rows(query, config.silver_name)
     return is_new
 
 
@@ -365,12 +450,14 @@ def gold_stream_refresh(spark: SparkSession, config: LayerConfig) -> DataFrame:
     unrounded measures and gold from that state after each micro-batch. A refresh therefore reads only the
     new silver rows, and a run with nothing new leaves gold untouched. The state
     belongs to one silver generation: when silver is rebuilt, the aggregation
-    starts over from the new silver. Means merged from partial sums can differ
+    starts over from the new silver. Once silver was corrected, gold is recomputed from all of it. Means merged from partial sums can differ
     from a full recomputation in the last bits of a double, which rounding to
     two decimals hides except at exact half-cent ties.
     """
     apply_session_settings(spark, config)
     store = LayerStore(spark, config)
+    if is_view(spark, config.silver_name):
+        return gold_refresh(spark, config)
     silver_generation = store.generation_name(config.silver_name)
     state = f"{store.layer_root(config.measures_name)}/state-on-{silver_generation}"
     silver = spark.read.table(config.silver_name)
@@ -446,21 +533,49 @@ def full_refresh(spark: SparkSession, config: LayerConfig, keep_rejected: bool =
     return gold_refresh(spark, config)
 
 
-def unused_layer_copies(spark: SparkSession, config: LayerConfig) -> DataFrame:
-    """Stored copies of bronze and silver that no table uses: ``layer, location, row_count``.
-
-    Full refreshes leave them behind. Nothing is changed or deleted; a retention job can
-    remove what is listed.
-    """
+def _unused_generations(spark: SparkSession, config: LayerConfig) -> list[tuple[str, str, str]]:
+    """Layer, table and generation folder of each stored copy that no table uses."""
     store, found = LayerStore(spark, config), []
     for layer, table in (("bronze", config.bronze_name), ("silver", config.silver_name)):
         recorded, used = store.recorded_generations(table), store.current_generation(table)
         for row in recorded.select("generation").distinct().collect() if recorded is not None else []:
-            if used is None or row["generation"].rsplit("/", 1)[-1] != used.rsplit("/", 1)[-1]:
-                location = f"{row['generation']}/data"
-                copy = spark.read.schema(spark.read.table(table).schema).format(config.file_format).load(location)
-                found.append(copy.agg(F.count(F.lit(1)).alias("row_count")).select(
-                    F.lit(layer).alias("layer"), F.lit(location).alias("location"), "row_count"))
+            generation = row["generation"]
+            if used is None or generation.rsplit("/", 1)[-1] != used.rsplit("/", 1)[-1]:
+                if folder_exists(spark, f"{generation}/data"):
+                    found.append((layer, table, generation))
+    return found
+
+
+def unused_layer_copies(spark: SparkSession, config: LayerConfig) -> DataFrame:
+    """Stored copies of bronze and silver that no table uses: ``layer, location, row_count``.
+
+    Full refreshes leave them behind. Nothing is changed or deleted. Copies that are gone from
+    storage are not listed.
+    """
+    found = []
+    for layer, table, generation in _unused_generations(spark, config):
+        location = f"{generation}/data"
+        copy = spark.read.schema(spark.read.table(table).schema).format(config.file_format).load(location)
+        found.append(copy.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(location).alias("location"), "row_count"))
     if not found:
         return spark.createDataFrame([], "layer string, location string, row_count long")
     return reduce(DataFrame.unionByName, found)
+
+
+def remove_unused_copies(spark: SparkSession, config: LayerConfig) -> DataFrame:
+    """Delete the copies that :func:`unused_layer_copies` lists: ``layer, removed_copies, removed_rows``.
+
+    Only copies made by this process are deleted, with their stream progress. Others stay, are
+    logged and remain listed, for a storage tool to remove. Tables in use are never touched, and
+    running it again removes nothing more.
+    """
+    listed = {row["location"]: row["row_count"] for row in unused_layer_copies(spark, config).collect()}
+    removed = {"bronze": [], "silver": []}
+    for layer, _, generation in _unused_generations(spark, config):
+        if MADE_HERE.remove(spark, generation):
+            removed[layer].append(listed[f"{generation}/data"])
+        else:
+            LOG.warning("%s was made by another run and stays", generation)
+    return spark.createDataFrame([(layer, len(rows), sum(rows)) for layer, rows in removed.items()],
+                                 "layer string, removed_copies long, removed_rows long")
