@@ -72,16 +72,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``sample_rows`` rows, with equal shares per language.
 
-    Rows are picked by a hash of their text, so the same rows give the same model. Rows
+    Texts are picked by a hash, so the same rows give the same model, and copies of a text
+    count once. Rows
     with a NULL in either column are not used. Without any row the model knows no language.
     """
     work = Workspace(labelled.sparkSession, "language-id")
     usable = labelled.where("text is not null and lang is not null").select(
-        "text", F.col("lang").cast("string").alias("lang"))
-    counts = work.save(usable.groupBy("lang").count(), "counts")
+        "text", F.col("lang").cast("string").alias("lang"), F.xxhash64(F.lit(5), "text").alias("key"))
+    texts = work.save(usable.select("lang", "key").distinct(), "texts")
+    counts = work.save(texts.groupBy("lang").count(), "counts")
     each = max(1, sample_rows // max(1, counts.count()))
-    order = F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    ranked = Window.partitionBy("lang").orderBy("order", "text")
+    order = F.pmod("key", F.lit(1 << 30)) / F.lit(float(1 << 30))
+    ranked = Window.partitionBy("lang").orderBy("order", "key")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, found = _letters(), np.zeros((1, 1 << CODE_BITS), np.float32)
@@ -92,11 +94,14 @@ def fit_language_model(
                 bits.append(np.packbits(found[0] > 0).tobytes())
             yield pa.record_batch([batch["lang"], pa.array(bits, pa.binary())], ["lang", "bits"])
 
-    sample = (
-        usable.withColumn("order", order).join(counts, "lang")
+    picked = (
+        texts.withColumn("order", order).join(counts, "lang")
         .where(F.col("order") * F.col("count") < 2 * each + 20)
-        .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= each)
-        .select("lang", "text").mapInArrow(features, "lang string, bits binary")
+        .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= each).select("lang", "key")
+    )
+    sample = (
+        usable.join(F.broadcast(picked), ["lang", "key"])  # at most ``sample_rows`` pairs
+        .dropDuplicates(["lang", "key"]).select("lang", "text").mapInArrow(features, "lang string, bits binary")
         .limit(sample_rows).toArrow().sort_by([("lang", "ascending"), ("bits", "ascending")])
     )
     languages = sorted(set(sample["lang"].to_pylist()))
