@@ -120,7 +120,8 @@ def mix_sources(
     ``size`` counts words; NULL and blank texts have 0 and give nothing. ``taken`` is
     the size times the passes (0, 1 or 2) that take the document. NULL is a source of
     its own. Rows that repeat a doc_id count one by one. The order depends only on the
-    seed, doc_id and size, so reruns agree. Other columns are ignored.
+    seed, doc_id and size, so reruns agree. Other columns are ignored. Blocks have ``block_tokens``
+    words, or fewer where that would be coarse for the smallest target.
     """
     work = Workspace(documents.sparkSession, "mixing")
     sized = work.save(
@@ -133,17 +134,19 @@ def mix_sources(
     )
     by_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(by_source, weights, share, most)
-    total = F.sum("target").over(Window.partitionBy(F.lit(0)))
+    sources = Window.partitionBy(F.lit(0))
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(sources)
+    block = F.greatest(F.lit(1), F.least(F.lit(block_tokens), F.floor(smallest / 16)))
     quotas = work.save(
         apportion(
-            targets.withColumn("_total", total), [], ["source"], "target",
-            F.round(F.col("_total") / block_tokens),
+            targets.withColumn("_total", F.sum("target").over(sources)).withColumn("block", block),
+            [], ["source"], "target", F.round(F.col("_total") / F.col("block")),
         ).drop("_total"),
         "source-blocks",
     ).withColumn("shards", F.greatest(F.lit(1), F.ceil(F.col("source_size") / shard_tokens)))
 
     own = quotas.select(F.col("source").alias("_name"), "source_size", "target",
-                        F.col("blocks").alias("source_blocks"), "shards")
+                        F.col("blocks").alias("source_blocks"), "block", "shards")
     placed = (
         sized.join(own, F.col("source").eqNullSafe(F.col("_name")), "left")
         .drop("_name")
@@ -151,11 +154,11 @@ def mix_sources(
         .withColumn("shard", F.pmod(F.col("_at"), F.col("shards")))
     )
     shards = placed.groupBy("source", "shard").agg(
-        F.sum("size").alias("shard_size"), F.max("source_blocks").alias("source_blocks"))
+        F.sum("size").alias("shard_size"), F.max("source_blocks").alias("source_blocks"), F.max("block").alias("block"))
     shard_quotas = apportion(shards, ["source"], ["shard"], "shard_size", F.col("source_blocks"))
     renamed = shard_quotas.select(
         F.col("source").alias("_name"), F.col("shard").alias("_shard"),
-        "shard_size", (F.col("blocks") * block_tokens).alias("quota"))
+        "shard_size", (F.col("blocks") * F.col("block")).alias("quota"))
 
     in_order = (
         Window.partitionBy("source", "shard")
