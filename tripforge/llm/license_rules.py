@@ -111,6 +111,16 @@ def _spoken(version: str) -> str:
     return version.replace(".", " ")
 
 
+def _in_context(tag: str, versioned: str) -> str:
+    """A short name with its version; but for the GPL family, only next to the word licence.
+
+    Other short names are words of their own: "EPL 1-0" may be a football score.
+    """
+    if tag.endswith("gpl"):
+        return versioned
+    return f"(?:licen[sc]e[sd]?(?: is| under| under the)? {versioned}|{versioned} licen[sc]e)"
+
+
 def signature_rules() -> list[Rule]:
     """All rules in order: tagged identifiers, versions, sentences, names, phrases."""
     rules = []
@@ -124,7 +134,7 @@ def signature_rules() -> list[Rule]:
             rules += [
                 Rule(full, "spdx", f"spdx license identifier {tag} {said}(?: only| or later)?", 0, 1.0),
                 *[Rule(full, word, f"{one} (?:version |v ?)?{said}{later}", 2, 0.98) for word, one in names],
-                Rule(full, label.split("-")[0], f"{tag} (?:version |v ?)?{said}{later}", 3, 0.8),
+                Rule(full, label.split("-")[0], _in_context(tag, f"{tag} (?:version |v ?)?{said}{later}"), 3, 0.8),
             ]
         for word, one in names:
             rules += [
