@@ -56,6 +56,10 @@ HEADER_WORDS = frozenset("header masthead".split())
 LAYOUT_WORDS = HEADER_WORDS | frozenset("ad ads sidebar nav navbar navigation menu footer toolbar search".split())
 OUTER_WORDS = ASIDE_WORDS | HEADER_WORDS
 LINK = re.compile(r"/a(?:[./]|\Z)")
+#: Words of parts that readers write, which are never the story.
+READER_WORDS = frozenset("comment comments disqus replies respond".split())
+#: Names such as "has-banner" tell what else is on the page, not what the element is.
+MENTIONS = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
 
 
 def _wrappers(runs: list[tuple[str, tuple[int, ...], bool, str]], possible: set[int]) -> set[int]:
@@ -78,6 +82,23 @@ def _wrappers(runs: list[tuple[str, tuple[int, ...], bool, str]], possible: set[
     return found
 
 
+def _whole_articles(runs: list[tuple[str, tuple[int, ...], bool, str]], stories: set[int]) -> set[int]:
+    """The marked element that is the story, on a page whose articles would all be set aside.
+
+    It is the one of ``stories`` with the most text outside links and other marked elements,
+    unless there is much text outside all of them.
+    """
+    sizes = Counter()
+    for path, marked, article, text in runs:
+        size = len(text.strip())
+        if article and size and not marked:
+            return set()
+        if len(marked) < 2 and not LINK.search(path):
+            sizes[marked[0] if marked else None] += size
+    best = max(stories, key=lambda one: sizes[one], default=None)
+    return {best} if best is not None and sizes[best] > 3 * sizes[None] else set()
+
+
 def text_runs(html: str) -> tuple[list[tuple[str, bool, bool, str]], Counter[str]]:
     """Text runs of a page in order, and how often each element path opens.
 
@@ -87,7 +108,7 @@ def text_runs(html: str) -> tuple[list[tuple[str, bool, bool, str]], Counter[str
     for being a form or for words that describe its layout.
     """
     runs, stack, gap = [], [("", "", (), False)], ""
-    n_marked, possible = 0, set()
+    n_marked, possible, stories = 0, set(), set()
     opened = Counter([""])
     for match in TOKEN.finditer(html):
         _, closing, name, attributes = match.groups()
@@ -112,7 +133,7 @@ def text_runs(html: str) -> tuple[list[tuple[str, bool, bool, str]], Counter[str
                     del stack[at:]
             _, path, aside, article = stack[-1]
             marks = " ".join("".join(found) for found in MARKS.findall(attributes)).lower() if attributes else ""
-            words = set(re.split("[^a-z0-9]+", marks)) if marks else ()
+            words = set(re.split("[^a-z0-9]+", MENTIONS.sub(" ", marks))) if marks else ()
             found = ASIDE_WORDS.intersection(words) if article else OUTER_WORDS.intersection(words)
             fixed = name in ASIDE or (name == "header" and not article)
             if fixed or (found and name not in ("html", "body")):
@@ -120,12 +141,14 @@ def text_runs(html: str) -> tuple[list[tuple[str, bool, bool, str]], Counter[str
                 aside = (*aside, n_marked)
                 if not article and found <= LAYOUT_WORDS and (name == "form" or not fixed):
                     possible.add(n_marked)
+                if (article or name in ("article", "main")) and not found & READER_WORDS:
+                    stories.add(n_marked)
             if not article:
                 article = name in ("article", "main") or marks == "main"
             path = f"{path}/{name}.{marks}" if marks else f"{path}/{name}"
             opened[path] += 1
             stack.append((name, path, aside, article))
-    wrappers = _wrappers(runs, possible)
+    wrappers = _wrappers(runs, possible) | _whole_articles(runs, stories)
     return [(path, not wrappers.issuperset(aside), article, text) for path, aside, article, text in runs], opened
 
 
@@ -221,7 +244,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 def main_text(html: str | None, slot: str | None, fixed: list[str] | None) -> str:
     """The article of a page; without an article element, what its host's template leaves."""
     runs, _ = text_runs(html or "")
-    if any(article and not aside for _, aside, article, _ in runs):
+    if any(article and not aside and text.strip() for _, aside, article, text in runs):
         kept = [(text if article and not aside else " ") for _, aside, article, text in runs]
         return " ".join("".join(kept).split())
     known = set(fixed or ())
