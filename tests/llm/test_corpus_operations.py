@@ -127,6 +127,50 @@ def test_languages_of_held_out_texts(docs):
     assert all(r.lang == r.found.lang and 0 <= r.found.score <= 1 for r in found)
 
 
+def test_copies_do_not_crowd_out_other_texts_of_a_language(docs):
+    kinds = {"aa": "abcde", "bb": "defgh"}
+    text = lambda letters: " ".join("".join(MADE_UP.choices(letters, k=5)) for _ in range(20))
+    rows = [(i, text(kinds[k]), k, None) for i in range(60) for k in kinds]
+    first = min((row[1] for row in rows if row[2] == "aa"), key=len)
+    for copied in (first, "dddd"):
+        model = fit_language_model(docs(rows + [(1000 + i, copied, "aa", None) for i in range(1500)]), sample_rows=80)
+        asked = docs([(i, text(kinds[k]), k, None) for i in range(20) for k in kinds])
+        found = asked.select("lang", identify_language(F.col("text"), model)["lang"].alias("found"))
+        assert found.where("lang <> found").count() == 0
+
+
+def test_a_tiny_source_gets_its_share(docs):
+    rows = [(i, words(100), None, "large") for i in range(1000)] + [(5000 + i, words(20), None, "small") for i in range(3)]
+    found = mix_sources(docs(rows)).where("source = 'small'").agg(F.sum("taken"), F.max("target")).first()
+    assert found[1] == 120 and abs(found[0] - 120) <= 20
+
+
+def test_scores_and_language_names_are_no_licences(docs):
+    plain = ["The match ended EPL 1-0 last night.", "It runs on PHP 3.0 and later.", "licensed under the EPL 1.0", "GPL 3.0"]
+    found = scan_licenses(docs([(i, text, None, None) for i, text in enumerate(plain)])).collect()
+    labels = {r.doc_id: {one.label for one in r.detections} for r in found}
+    assert not labels[0] and not labels[1] and "epl-1.0" in labels[2] and "gpl-3" in labels[3]
+
+
+def test_join_equals_comparing_all_pairs(docs):
+    texts = [words(MADE_UP.randrange(5, 60), 30) for _ in range(25)]
+    for text in texts[:25]:
+        for _ in range(4):
+            changed = text.split()
+            for _ in range(MADE_UP.randrange(3)):
+                changed[MADE_UP.randrange(len(changed))] = "new"
+            texts.append(" ".join(changed))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(max(1, len(t.split()) - 4))} for t in texts]
+    classes = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and classes[a] != classes[b]:
+                low, high = sorted((classes[a], classes[b]))
+                classes = [low if one == high else one for one in classes]
+    found = join_documents(docs([(i, text, None, None) for i, text in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(classes))
+
+
 def test_documents_stay_when_no_language_is_known(spark, docs):
     rows = [(1, "some words", None, None), (2, "слова", None, None), (3, "12 + 3", None, None), (4, None, None, None)]
     assert {r.doc_id for r in keep_languages(spark, docs(rows), "").collect()} == {1, 2}
@@ -153,6 +197,11 @@ STORY = "<p>A long story about a river and its bridges.</p>"
     f"<body class=has-sidebar><div>{STORY}</div><div class=sidebar>More</div></body>",
     f"<div class='page right-sidebar'><article>{STORY}</article><aside>More</aside></div><footer>Imprint</footer>",
     f"<div>{STORY}</div><aside><article>Teaser</article></aside>",
+    f"<nav>Home</nav><main><div class='content has-banner'>{STORY}</div></main>",
+    f"<main> \n </main><div>{STORY}</div>",
+    f"<article class=share>{STORY}</article><footer>Imprint</footer>",
+    f"<article><form action=x>{STORY}<select><option>One</select></form></article>",
+    f"<div>{STORY}</div><article class=comment>I was there too, and it was a fine day for all of us.</article>",
 ])
 def test_page_text_survives_marks_of_its_wrappers(html):
     assert main_text(html, None, None) == "A long story about a river and its bridges."
