@@ -487,8 +487,11 @@ def join_documents(documents: DataFrame) -> DataFrame:
         candidates.select(*same, F.col("one.row").alias("node")).join(parts, "node", "left")
         .select(*same, F.coalesce("component", "node").alias("part")), "classes")
     placed = work.save(
-        stats.drop("text_key", "n_slice").join(classes, same, "left")
+        stats.drop("text_key", "n_slice").join(send_if_small(classes), same, "left")
         .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("part")).alias("part")), "placed")
-    smallest = placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(smallest, "part", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    # Documents without a likely partner stand alone, and need no join.
+    smallest = work.save(
+        placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id")), "smallest")
+    return placed.where("part is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")).union(
+        placed.join(send_if_small(smallest), "part")
+        .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id")))
