@@ -153,7 +153,10 @@ def _unpacked(batches: Iterator[pa.RecordBatch], *names: str) -> list[np.ndarray
     for batch in batches:
         for part, name in zip(parts, names, strict=True):
             part += [np.frombuffer(one, np.int64) for one in batch[name].to_pylist()]
-    return [np.concatenate(part) for part in parts]
+    found = []
+    while parts:  # the lists of a column are freed once it is whole
+        found.append(np.concatenate(parts.pop(0)))
+    return found
 
 
 def _count_shared(homes: int):
@@ -456,7 +459,7 @@ def join_documents(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     work = Workspace(spark, "shingle-join")
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # an owner holds its share in memory
     sources = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     sketches = work.save(sources.mapInArrow(_sketch(owners), SKETCH), "sketches")
     stats = sketches.where("row is not null").select(*[field.split()[0] for field in STATS.split(", ")])
@@ -487,11 +490,10 @@ def join_documents(documents: DataFrame) -> DataFrame:
         candidates.select(*same, F.col("one.row").alias("node")).join(parts, "node", "left")
         .select(*same, F.coalesce("component", "node").alias("part")), "classes")
     placed = work.save(
-        stats.drop("text_key", "n_slice").join(send_if_small(classes), same, "left")
+        stats.drop("text_key", "n_slice").join(classes, same, "left")
         .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("part")).alias("part")), "placed")
     # Documents without a likely partner stand alone, and need no join.
-    smallest = work.save(
-        placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id")), "smallest")
+    smallest = placed.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
     return placed.where("part is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")).union(
-        placed.join(send_if_small(smallest), "part")
+        placed.where("part is not null").join(smallest, "part")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id")))
