@@ -108,10 +108,19 @@ class NearestExamples:
         x = np.column_stack([self._odds(shares), np.ones(len(shares))])
         fitted = np.array([1.0, 0.0])
         weights = self.votes / self.votes.sum() * len(self.votes)
+
+        def loss(curve: np.ndarray) -> float:
+            odds = x @ curve
+            misfit = weights * (np.logaddexp(0, odds) - self.labels * odds)
+            return misfit.sum() + ((curve - [1.0, 0.0]) ** 2).sum() / 2
+
         for _ in range(25):
             chance = 1 / (1 + np.exp(-np.clip(x @ fitted, -30, 30)))
             pull = x.T @ (weights * (self.labels - chance)) - (fitted - [1.0, 0.0])
-            fitted += np.linalg.solve((x.T * (weights * chance * (1 - chance))) @ x + np.eye(2), pull)
+            step = np.linalg.solve((x.T * (weights * chance * (1 - chance))) @ x + np.eye(2), pull)
+            while loss(fitted + step) > loss(fitted) and np.abs(step).max() > 1e-9:
+                step /= 2  # a full step may overshoot where votes part the labels cleanly
+            fitted += step
         self.slope, self.shift = max(0.05, fitted[0]), fitted[1]
 
     @staticmethod
@@ -150,7 +159,7 @@ def _telling_words(examples: DataFrame, totals: dict[int, int], most: int, least
     found = (
         examples.select("text", "label").mapInArrow(words, "word string, label int")
         .groupBy("word").agg(in_toxic.alias("in_toxic"), in_clean.alias("in_clean"))
-        .where("in_toxic >= 3").withColumn("sure", sure).where(F.col("sure") >= least_sure)
+        .where("in_toxic >= 4").withColumn("sure", sure).where(F.col("sure") >= least_sure)
         .orderBy(F.desc("sure"), "word").limit(most)
     )
     return [row["word"] for row in found.select("word").collect()]
@@ -158,7 +167,7 @@ def _telling_words(examples: DataFrame, totals: dict[int, int], most: int, least
 
 def fit_toxicity_model(
     documents: DataFrame, labels: DataFrame, examples: int = 6000, words: int = 500,
-    nearest: int = 15, least_sure: float = 4.5,
+    nearest: int = 15, least_sure: float = 6.0,
 ) -> NearestExamples:
     """Learn from ``labels`` (``doc_id, toxic``) on ``documents`` (``doc_id, text``).
 
