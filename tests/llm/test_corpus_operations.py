@@ -16,7 +16,7 @@ from tripforge.llm.language_id import fit_language_model, identify_language
 from tripforge.llm.license_rules import signature_rules
 from tripforge.llm.licenses import scan_licenses
 from tripforge.llm.mixing import mix_sources
-from tripforge.llm.page_text import extract_text, main_text
+from tripforge.llm.page_text import extract_text, main_text, nest_classes, page_tokens
 from tripforge.llm.sentencepieces import Encoder, PieceModel, decode
 from tripforge.llm.sharding import shard_documents
 from tripforge.llm.shingle_join import join_documents
@@ -204,7 +204,7 @@ STORY = "<p>A long story about a river and its bridges.</p>"
     f"<div>{STORY}</div><article class=comment>I was there too, and it was a fine day for all of us.</article>",
 ])
 def test_page_text_survives_marks_of_its_wrappers(html):
-    assert main_text(html, None, None) == "A long story about a river and its bridges."
+    assert main_text(html, None) == "A long story about a river and its bridges."
 
 
 def test_copies_of_a_page_are_no_template(spark):
@@ -214,6 +214,52 @@ def test_copies_of_a_page_are_no_template(spark):
     assert [r.text for r in found] == ["A long story about a river and its bridges. Its end."] * 4
 
 
+def _layout(i):
+    """A made-up page of a host that marks neither its menu nor its story."""
+    items = "".join(f"<p>Part {part} of story {i} tells of river {i * part}.</p>" for part in range(1, 3 + i % 3))
+    offer = "<div class=x3>Offer of the week</div>" if i % 4 else ""
+    return (f"<body><div class=x1><a href=/>Home</a> <a href=/{i}>Next story {i}</a></div>{offer}"
+            f"<div class='x2 post-{4000 + i}'><h1>Story {i}</h1>{items}</div><div class=x4>Printed in Utopia</div></body>")
+
+
+def _story(i):
+    return " ".join([f"Story {i}", *(f"Part {part} of story {i} tells of river {i * part}." for part in range(1, 3 + i % 3))])
+
+
+def test_templates_find_stories_without_marks(spark):
+    rows = [(i, f"http://made.up/{i}", _layout(i)) for i in range(9)]
+    rows += [(20, "http://made.up/20", ""), (21, "http://made.up/21", None), (22, None, None), (22, None, _layout(1)),
+             (23, "http://made.up/23", "<p>Another layout.</p><div class=x4>Printed in Utopia</div>")]
+    pages = spark.createDataFrame([(*row, "own", 1) for row in rows],
+                                  "page_id long, url string, html string, host string, template int")
+    found = extract_text(pages).collect()
+    assert sorted((r.page_id, r.text) for r in found if r.page_id < 22) == [
+        *((i, _story(i)) for i in range(9)), (20, ""), (21, "")]
+    assert len(found) == len(rows) and {r.text for r in found if r.page_id == 23} >= {"Another layout. Printed in Utopia"}
+    assert extract_text(pages.limit(0)).collect() == []
+
+
+def test_classes_equal_those_of_whole_vectors():
+    """Fingerprints of tokens agree with their counts on every page, compared one by one."""
+    counted = [page_tokens(_layout(i)) for i in range(9)]
+    tokens = []
+    for token in sorted(set().union(*counted)):
+        values = [one.get(token, (0, 0, 0)) for one in counted]
+        tokens.append({"token": token, "vector": str([count for count, _, _ in values]),
+                       "pages": sum(count > 0 for count, _, _ in values),
+                       **{name: sum(one[at] for one in values) for at, name in enumerate(("times", "free", "linked"))}})
+    template = nest_classes([one for one in tokens if 2 * one["pages"] > 9])
+    assert template["story"] == "/body/div.x2 post-0"
+    assert template["closed"] == ["/body/div.x1"]
+    assert [one.rpartition("/")[0] for one in template["fixed"]] == ["/body/div.x3", "/body/div.x4"]
+    assert [main_text(_layout(i), template) for i in range(9)] == [_story(i) for i in range(9)]
+
+
+def test_very_deep_and_very_long_pages_keep_their_text():
+    words = " ".join(["word"] * 200_000)
+    assert main_text("<div><b>" * 3_000 + words, None) == words
+
+
 def test_vectors_link_as_in_brute_force(spark):
     made = np.random.default_rng(5).normal(size=(40, 16))
     made = np.concatenate([made, made[:12] + 0.05 * np.random.default_rng(6).normal(size=(12, 16)), made[:3]])

@@ -1,12 +1,15 @@
-"""Extract the main text of web pages by their article elements, or else by host templates.
+"""Extract the main text of web pages through the template that the pages of a host share.
 
-Where a page has an article or main element that is not set aside, its text is the result.
-Other pages use what the pages of their host share. Text runs that stand once on every page
-have the same occurrence vector as the page itself and are no content. The deepest element
-that holds most of the host's text is the slot of the article.
+Tokens are element paths and text runs. Tokens that stand equally often on every page of a
+host form an equivalence class. An element of its parent's class belongs to the same frame;
+other elements form classes that are nested in the parent's slot. The story lies in the
+deepest frame element that holds most of the free text, and what the template leaves open
+there is the text of a page. Article and main elements are hints: they end the search, and
+where the slot is wider than a page's article, they narrow it.
 
 Vectors are compared by additive fingerprints, so that tasks sum up their pages first and
-a host with a third of all pages costs one row per token and task.
+a host with a third of all pages costs one row per token and task. Only tokens on more than
+half of a host's pages are collected for its template, which bounds it by the size of a page.
 """
 
 from __future__ import annotations
@@ -55,7 +58,16 @@ HEADER_WORDS = frozenset("header masthead".split())
 #: Words that may also describe the layout of a wrapper around the article.
 LAYOUT_WORDS = HEADER_WORDS | frozenset("ad ads sidebar nav navbar navigation menu footer toolbar search".split())
 OUTER_WORDS = ASIDE_WORDS | HEADER_WORDS
+#: Elements that may hold a whole story; others are parts of one.
+CONTAINERS = frozenset("html body main article section div center form table tbody tr td".split())
+#: Elements that may be a menu.
+MENUS = frozenset("div section center ul ol dl table".split())
+#: Deeper elements count as text of the element at this depth, as in pages that never close a tag.
+DEEPEST = 200
 LINK = re.compile(r"/a(?:[./]|\Z)")
+#: An unquoted value that ends in a slash, which does not close the element.
+SLASH_VALUE = re.compile(r"=[^\s\"'>]*/\Z")
+NUMBER = re.compile(r"\d{3,}")
 #: Words of parts that readers write, which are never the story.
 READER_WORDS = frozenset("comment comments disqus replies respond".split())
 #: Names such as "has-banner" tell what else is on the page, not what the element is.
@@ -126,7 +138,7 @@ def text_runs(html: str) -> tuple[list[tuple[str, bool, bool, str]], Counter[str
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
             if at:
                 del stack[at:]
-        elif name not in VOID and not attributes.endswith("/"):
+        elif name not in VOID and (not attributes.endswith("/") or SLASH_VALUE.search(attributes)):
             if name in SIBLINGS:
                 at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
                 if at and stack[at][0] == name:
@@ -145,8 +157,11 @@ def text_runs(html: str) -> tuple[list[tuple[str, bool, bool, str]], Counter[str
                     stories.add(n_marked)
             if not article:
                 article = name in ("article", "main") or marks == "main"
-            path = f"{path}/{name}.{marks}" if marks else f"{path}/{name}"
-            opened[path] += 1
+            # Long numbers in marks tell pages apart, not their parts.
+            role = NUMBER.sub("0", marks).replace("/", "_")
+            if len(stack) <= DEEPEST:
+                path = f"{path}/{name}.{role}" if role else f"{path}/{name}"
+                opened[path] += 1
             stack.append((name, path, aside, article))
     wrappers = _wrappers(runs, possible) | _whole_articles(runs, stories)
     return [(path, not wrappers.issuperset(aside), article, text) for path, aside, article, text in runs], opened
@@ -162,32 +177,51 @@ def _wrap(value: int) -> int:
     return (value + (1 << 63)) % (1 << 64) - (1 << 63)
 
 
+def _text_token(path: str, text: str) -> str:
+    """The token of a text run: its element path and a hash of its words."""
+    return f"{path}/#{_number(' '.join(text.split()))}"
+
+
+def page_tokens(html: str) -> dict[str, list[int]]:
+    """Tokens of a page: how often each stands there, and its characters of free and linked text.
+
+    Text that is set aside does not count. If the page has an article, other text counts as none.
+    """
+    runs, opened = text_runs(html)
+    has_article = any(article and not aside and text.strip() for _, aside, article, text in runs)
+    tokens = {path: [count, 0, 0] for path, count in opened.items()}
+    for path, aside, article, text in runs:
+        size = len(text.strip())
+        if aside or not size:
+            continue
+        linked = bool(LINK.search(path))
+        if not article:
+            token = tokens.setdefault(_text_token(path, text), [0, 0, 0])
+            token[0] += 1
+            if not has_article:
+                token[1 + linked] += size
+        if article or not has_article:
+            at = len(path)
+            while at >= 0:
+                if token := tokens.get(path[:at]):
+                    token[1 + linked] += size
+                at = path.rfind("/", 0, at) if at else -1
+    return tokens
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of template tokens, summed over the pages of a batch for each host."""
+    """Occurrences of tokens, summed over the pages of a batch for each host."""
     for batch in batches:
-        seen: dict[tuple, list[int]] = {}
+        seen: dict[tuple[str, str], list[int]] = {}
         for host, url, html in zip(*[column.to_pylist() for column in batch.columns], strict=True):
-            runs, opened = text_runs(html or "")
             page = _number(f"{url}\n{html}") | 1
-            counts = {(host, path, False): [count, 0] for path, count in opened.items()}
-            for path, aside, article, text in runs:
-                size = 0 if aside else len(text.strip())
-                at = len(path) if size else 0
-                while at > 0:
-                    if part := counts.get((host, path[:at], False)):
-                        part[1] += size
-                    at = path.rfind("/", 0, at)
-                if not article and not aside and size:
-                    counts.setdefault((host, str(_number(" ".join(text.split()))), True), [0, 0])[0] += 1
-            for token, (count, size) in counts.items():
-                total = seen.setdefault(token, [0, 0, 0, 0])
-                total[0] += page * count
-                total[1] += 1
-                total[2] += count
-                total[3] += size
+            for token, (count, free, linked) in page_tokens(html or "").items():
+                total = seen.setdefault((host, token), [0, 0, 0, 0, 0])
+                for at, value in enumerate((page * count, 1, count, free, linked)):
+                    total[at] += value
         rows = [(*token, _wrap(total[0]), *total[1:]) for token, total in seen.items()]
         if rows:
-            names = ["host", "token", "fixed_text", "vector", "pages", "times", "n_chars"]
+            names = ["host", "token", "vector", "pages", "times", "free", "linked"]
             yield pa.record_batch([pa.array(column) for column in zip(*rows, strict=True)], names)
 
 
@@ -203,59 +237,111 @@ def _without_copies(pages: DataFrame, work: Workspace) -> DataFrame:
     )
 
 
-def deduce_templates(pages: DataFrame) -> DataFrame:
-    """The template of each host in ``host, url, html``: ``host, slot, fixed``.
+def _element(path: str) -> tuple[str, str]:
+    """Name and marks of the last element of a path."""
+    name, _, marks = path.rpartition("/")[2].partition(".")
+    return name, marks
+
+
+def nest_classes(tokens: list[dict]) -> dict:
+    """Nest the equivalence classes of a host's frequent tokens: ``story, closed, fixed``.
+
+    ``story`` is the element whose slots hold the article. ``closed`` lists elements of their
+    parent's own class that hold links instead of text, such as menus without marks. ``fixed``
+    lists text runs of their element's own class, which stand wherever it does. At least three
+    pages must have either, and no text is fixed if such text makes up most of the pages, as
+    in slightly different copies of one story.
+    """
+    known = {token["token"]: token for token in tokens}
+    inner: dict[str, list[str]] = {}
+    frame = set()  # tokens of the class of the element around them
+    for path, token in known.items():
+        parent = path
+        while parent:
+            parent = parent.rpartition("/")[0]
+            if parent in known:
+                if "/#" not in path:
+                    inner.setdefault(parent, []).append(path)
+                if token["pages"] >= 3 and token["vector"] == known[parent]["vector"]:
+                    frame.add(path)
+                break
+    fixed = {path for path in frame if "/#" in path}
+    if 2 * sum(known[path]["free"] for path in fixed) > known[""]["free"]:
+        fixed = set()
+    free = Counter({path: token["free"] for path, token in known.items()})
+    for path in fixed:
+        around = path
+        while around:
+            around = around.rpartition("/")[0]
+            free[around] -= known[path]["free"]
+    closed = [
+        path for path in frame if _element(path)[0] in MENUS and known[path]["linked"] > 4 * free[path]
+    ]
+    titles = [path for path in known if _element(path)[0] == "h1" and free[path] > 0]
+
+    story = ""
+    while _element(story)[0] not in ("article", "main") and _element(story)[1] != "main":
+        best = max(inner.get(story, ()), key=lambda one: (free[one], one), default=None)
+        if best is None or _element(best)[0] not in CONTAINERS or known[best]["times"] != known[best]["pages"]:
+            break
+        if free[best] < max(1, 0.8 * free[story]):
+            break
+        if any(one.startswith(f"{story}/") and not one.startswith(f"{best}/") for one in titles):
+            break
+        story = best
+    return {"story": story, "closed": sorted(closed), "fixed": sorted(fixed)}
+
+
+def deduce_templates(pages: DataFrame, work: Workspace) -> DataFrame:
+    """The template of each host with at least two pages in ``host, url, html``.
 
-    ``slot`` is the deepest element that stands once on a page, on at least half of the
-    pages, and holds at least 70 % of the host's text outside marked asides. ``fixed`` lists hashes of text runs
-    outside articles that stand once on every page, if the host has at least three pages.
+    The columns are ``host, template``, the latter as ``nest_classes`` returns it.
     """
-    tokens = (
+    tokens = work.save(
         pages.select("host", "url", "html")
-        .mapInArrow(_count_tokens, "host string, token string, fixed_text boolean, vector long, pages long, times long, n_chars long")
-        .groupBy("host", "token", "fixed_text")
-        .agg(F.expr("cast(sum(cast(vector as decimal(38,0))) % 18446744073709551616BD as decimal(38,0))").alias("vector"),
-             F.sum("pages").alias("pages"), F.sum("times").alias("times"), F.sum("n_chars").alias("n_chars"))
-        .withColumn("vector", F.expr("(vector + 18446744073709551616BD) % 18446744073709551616BD"))
-    )
-    classes = tokens.groupBy("host", "vector").agg(
-        F.max(F.col("token") == "").alias("is_root"),
-        F.max("pages").alias("pages"),
-        F.collect_list(F.when(F.col("fixed_text"), F.col("token"))).alias("texts"),
-        F.collect_list(F.when(~F.col("fixed_text") & (F.col("times") == F.col("pages")),
-                              F.struct("n_chars", "pages", "token"))).alias("elements"),
-    )
-    return classes.groupBy("host").agg(
-        F.max(F.when(F.col("is_root"), F.col("pages"))).alias("all_pages"),
-        F.max(F.when(F.col("is_root"), F.col("texts"))).alias("texts"),
-        F.flatten(F.collect_list("elements")).alias("elements"),
-    ).select(
-        "host",
-        F.expr("""
-            array_max(transform(
-                filter(elements, one -> one.n_chars > 0 and one.n_chars >= 0.7 * array_max(elements.n_chars)
-                       and 2 * one.pages >= all_pages and all_pages > 1),
-                one -> struct(length(one.token) as depth, one.token as token))).token
-        """).alias("slot"),
-        F.when(F.col("all_pages") >= 3, F.col("texts")).otherwise(F.array().cast("array<string>")).alias("fixed"),
+        .mapInArrow(_count_tokens, "host string, token string, vector long, pages long, times long, free long, linked long")
+        .groupBy("host", "token")
+        .agg(F.expr("sum(cast(vector as decimal(38,0)))").alias("vector"),
+             *[F.sum(name).alias(name) for name in ("pages", "times", "free", "linked")])
+        .where("pages > 1")
+        .withColumn("vector", F.expr("cast(pmod(vector, 18446744073709551616BD) as string)")), "tokens")
+    hosts = send_if_small(work.save(tokens.where("token = ''").select("host", F.col("pages").alias("all_pages")), "hosts"))
+    columns = ("token", "vector", "pages", "times", "free", "linked")
+
+    @F.arrow_udf("story string, closed array<string>, fixed array<string>")
+    def nested(tokens: pa.Array) -> pa.Array:
+        texts = pa.list_(pa.string())
+        template = pa.struct([("story", pa.string()), ("closed", texts), ("fixed", texts)])
+        return pa.array(map(nest_classes, tokens.to_pylist()), template)
+
+    return (
+        tokens.join(hosts, "host").where("2 * pages > all_pages")
+        .groupBy("host").agg(F.collect_list(F.struct(*columns)).alias("tokens"))
+        .select("host", nested("tokens").alias("template"))
     )
 
 
-def main_text(html: str | None, slot: str | None, fixed: list[str] | None) -> str:
-    """The article of a page; without an article element, what its host's template leaves."""
+def main_text(html: str | None, template: dict | None) -> str:
+    """What the template of a page's host leaves open in the slots of the story.
+
+    On a page without text there, all open slots count, as they do without a template. If
+    articles or main elements have a part in the open text, the rest of it is left out.
+    """
     runs, _ = text_runs(html or "")
-    if any(article and not aside and text.strip() for _, aside, article, text in runs):
-        kept = [(text if article and not aside else " ") for _, aside, article, text in runs]
-        return " ".join("".join(kept).split())
-    known = set(fixed or ())
-    inside = lambda path: not slot or path == slot or path.startswith(f"{slot}/")
-    if not any(inside(path) and not aside for path, aside, _, _ in runs):
-        slot = None
-    kept = [
-        " " if aside or not inside(path) or (known and str(_number(" ".join(text.split()))) in known) else text
-        for path, aside, _, text in runs
-    ]
-    return " ".join("".join(kept).split())
+    runs = [("" if aside else text, path, article) for path, aside, article, text in runs]
+    if template:
+        closed, fixed = tuple(f"{one}/" for one in template["closed"]), frozenset(template["fixed"])
+        runs = [
+            ("" if f"{path}/".startswith(closed) or (fixed and not article and _text_token(path, text) in fixed) else text,
+             path, article)
+            for text, path, article in runs
+        ]
+        story = f"{template['story']}/"
+        inside = [(text if f"{path}/".startswith(story) else "", path, article) for text, path, article in runs]
+        if any(text.strip() for text, _, _ in inside):
+            runs = inside
+    has_article = any(article and text.strip() for text, _, article in runs)
+    return " ".join("".join(text if text and (article or not has_article) else " " for text, _, article in runs).split())
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -269,14 +355,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     work = Workspace(pages.sparkSession, "page-text")
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z]+://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     sources = pages.select("page_id", "url", "html", host.alias("host"))
-    templates = work.save(deduce_templates(_without_copies(sources, work)), "templates")
+    templates = work.save(deduce_templates(_without_copies(sources, work), work), "templates")
 
     @F.arrow_udf("string")
-    def extracted(html: pa.Array, slot: pa.Array, fixed: pa.Array) -> pa.Array:
-        return pa.array(map(main_text, html.to_pylist(), slot.to_pylist(), fixed.to_pylist()), pa.string())
+    def extracted(html: pa.Array, template: pa.Array) -> pa.Array:
+        return pa.array(map(main_text, html.to_pylist(), template.to_pylist()), pa.string())
 
     return (
         sources.join(templates, "host", "left")
-        .select("page_id", "url", extracted("html", "slot", "fixed").alias("text"))
+        .select("page_id", "url", extracted("html", "template").alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
