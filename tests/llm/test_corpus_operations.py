@@ -4,9 +4,13 @@ import hashlib
 import os
 import random
 import re
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_languages
@@ -19,7 +23,7 @@ from tripforge.llm.mixing import mix_sources
 from tripforge.llm.page_text import extract_text, main_text, nest_classes, page_tokens
 from tripforge.llm.sentencepieces import Encoder, PieceModel, decode
 from tripforge.llm.sharding import shard_documents
-from tripforge.llm.shingle_join import join_documents
+from tripforge.llm.shingle_join import _count_shared, _sketch, _sum_up, join_documents
 from tripforge.llm.vector_dedup import _recall, link_vectors
 from tripforge.llm.web_archive import archive_pages
 
@@ -171,6 +175,28 @@ def test_join_equals_comparing_all_pairs(docs):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(classes))
 
 
+def test_shared_shingles_count_the_same_before_and_at_their_owner():
+    """Documents with common passages, in one task's hands or in several."""
+    common = " ".join(f"common{i}" for i in range(60))
+    texts = [f"{common} {' '.join(f'own{i}x{j}' for j in range(i % 7 * 10))}" for i in range(40)] + ["", "a b", "a b", None]
+
+    def counts(batches):
+        sketches = []
+        for at, batch in enumerate(batches):
+            columns = [pa.array(range(len(batch))), pa.array(range(len(batch))), pa.array(batch, pa.string())]
+            with mock.patch.object(TaskContext, "get", return_value=mock.Mock(partitionId=lambda at=at: at)):
+                sketches += _sketch(1)(iter([pa.record_batch(columns, ["doc_id", "text_key", "text"])]))
+        sketches = pa.Table.from_batches(sketches)
+        owned = sketches.filter(pc.is_valid(sketches["owner"])).to_batches()
+        counted = sketches.filter(pc.is_valid(sketches["home"])).select(["home", "counted", "in_slice", "in_all"])
+        sums = [*_count_shared(1)(iter(owned)), *counted.rename_columns(["home", "row", "in_slice", "in_all"]).to_batches()]
+        (found,) = _sum_up("in_slice", "in_all")(iter(sums))
+        return sorted(zip(found["in_slice"].to_pylist(), found["in_all"].to_pylist(), strict=True))
+
+    one_by_one = counts([[text] for text in texts])
+    assert len(one_by_one) == 42 and counts([texts]) == one_by_one == counts([texts[::2], texts[1::2]])
+
+
 def test_documents_stay_when_no_language_is_known(spark, docs):
     rows = [(1, "some words", None, None), (2, "слова", None, None), (3, "12 + 3", None, None), (4, None, None, None)]
     assert {r.doc_id for r in keep_languages(spark, docs(rows), "").collect()} == {1, 2}

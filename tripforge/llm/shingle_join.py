@@ -31,8 +31,10 @@ WORDS = 5
 SLICE = 0.3
 BASE = np.uint64(0xD6E8FEB86659FD93)
 STATS = "row long, doc_id long, n_shingles long, n_slice long, set1 long, set2 long, text_key long"
-SKETCH = f"{STATS}, owner int, tokens binary, rows binary"
+COUNTS = "home int, counted binary, in_slice binary, in_all binary"
+SKETCH = f"{STATS}, owner int, tokens binary, rows binary, {COUNTS}"
 FLUSH = 500_000
+NOBODY = 0  # stands for documents that are counted already; their own numbers start at 1
 PART = 250_000  # shingles of one side that are compared at a time
 
 
@@ -86,28 +88,34 @@ def _sketch(owners: int):
     """Sizes and set hashes of documents, and for each owner the slice of their shingles.
 
     A short document may have too little in the slice for a bound. It sends all of its
-    shingles as well, marked by an odd last bit.
+    shingles as well, marked by an odd last bit. Shingles that several documents at hand
+    share are counted here, and go to their owner once, for no document in particular. So
+    a passage that stands in a third of all documents is no burden to its owner.
     """
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, slice_end = Shingler(), np.uint64(int(SLICE * 2**64))
         row = TaskContext.get().partitionId() << 36
-        names = [field.split()[0] for field in SKETCH.split(", ")]
-        kinds = [pa.int64()] * 7 + [pa.int32(), pa.binary(), pa.binary()]
+        schema = pa.schema([
+            (name, {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[kind])
+            for name, kind in (field.split() for field in SKETCH.split(", "))])
 
-        def lists(tokens: list[np.ndarray], rows: list[np.ndarray]) -> pa.RecordBatch:
+        def filled(part: pa.RecordBatch) -> pa.RecordBatch:
+            """All columns of a sketch, with NULLs where the part has none."""
+            return pa.record_batch([
+                part[field.name] if field.name in part.schema.names else pa.nulls(part.num_rows, field.type)
+                for field in schema], schema=schema)
+
+        def lists(tokens: list[np.ndarray], rows: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
             values, origin = np.concatenate(tokens), np.concatenate(rows)
             order = np.argsort(values)
             values, origin = values[order], origin[order]
-            home = (_mix(values) % np.uint64(owners)).astype(np.int32)
-            order = np.argsort(home, kind="stable")
-            values, origin, home = values[order], origin[order], home[order]
-            cuts = np.flatnonzero(np.diff(home, prepend=-1))
-            ends = [*cuts[1:], len(home)]
-            part = [[None] * len(cuts)] * 7 + [
-                home[cuts], [values[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)],
-                [origin[a:b].tobytes() for a, b in zip(cuts, ends, strict=True)]]
-            return pa.record_batch([pa.array(c, k) for c, k in zip(part, kinds, strict=True)], names)
+            counted, in_slice, in_all = _shared(values, origin)
+            yield filled(_packed("home", _home(counted, owners), counted=counted, in_slice=in_slice, in_all=in_all))
+            first = np.concatenate([[True], values[1:] != values[:-1]])
+            alone = first & np.concatenate([first[1:], [True]])
+            values, origin = values[first], np.where(alone, origin, NOBODY)[first]
+            yield filled(_packed("owner", _home(values, owners), tokens=values, rows=origin))
 
         tokens, rows, held = [], [], 0
         for batch in batches:
@@ -124,13 +132,13 @@ def _sketch(owners: int):
                     rows.append(np.full(len(sent), row))
                     held += len(sent)
                 if held > FLUSH:
-                    yield lists(tokens, rows)
+                    yield from lists(tokens, rows)
                     tokens, rows, held = [], [], 0
             if stats:
-                part = [*zip(*stats, strict=True), *[[None] * len(stats)] * 3]
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(part, kinds, strict=True)], names)
+                names = [field.split()[0] for field in STATS.split(", ")]
+                yield filled(pa.record_batch([pa.array(c, pa.int64()) for c in zip(*stats, strict=True)], names))
         if tokens:
-            yield lists(tokens, rows)
+            yield from lists(tokens, rows)
 
     return sketch
 
@@ -166,7 +174,9 @@ def _count_shared(homes: int):
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, in_slice, in_all = _shared_here(batches)
+        values, origin = _unpacked(batches, "tokens", "rows")
+        order = np.argsort(values)
+        row, in_slice, in_all = _shared(values[order], origin[order])
         yield _packed("home", _home(row, homes), row=row, in_slice=in_slice, in_all=in_all)
 
     return count
@@ -184,15 +194,11 @@ def _sum_up(*names: str):
     return add
 
 
-def _shared_here(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...]:
-    """Documents with a token that others have too, and the counts of such tokens."""
-    values, origin = _unpacked(batches, "tokens", "rows")
-    order = np.argsort(values)
-    values, origin = values[order], origin[order]
-    equal, shared = values[1:] == values[:-1], np.zeros(len(values), bool)
-    shared[1:] |= equal
-    shared[:-1] |= equal
-    values, origin = values[shared], origin[shared]
+def _shared(values: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Documents with a token that others have too, and the counts of such tokens. Values are sorted."""
+    equal, shared = values[1:] == values[:-1], origin != NOBODY
+    shared &= np.concatenate([[False], equal])[: len(values)] | np.concatenate([equal, [False]])[: len(values)]
+    values, origin = values[shared].view(np.int64), origin[shared]
     found, back = np.unique(origin, return_inverse=True)
     whole = np.bincount(back, values & 1, len(found)).astype(np.int64)
     return found, np.bincount(back, minlength=len(found)) - whole, whole
@@ -462,11 +468,12 @@ def join_documents(documents: DataFrame) -> DataFrame:
     owners = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # an owner holds its share in memory
     sources = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     sketches = work.save(sources.mapInArrow(_sketch(owners), SKETCH), "sketches")
+    counted = sketches.where("home is not null").select("home", F.col("counted").alias("row"), "in_slice", "in_all")
     stats = sketches.where("row is not null").select(*[field.split()[0] for field in STATS.split(", ")])
     counts = (
-        sketches.where("row is null").select("owner", "tokens", "rows").repartition(owners, "owner")
+        sketches.where("owner is not null").select("owner", "tokens", "rows").repartition(owners, "owner")
         .mapInArrow(_count_shared(owners), "home int, row binary, in_slice binary, in_all binary")
-        .repartition(owners, "home").mapInArrow(_sum_up("in_slice", "in_all"), "row long, in_slice long, in_all long")
+        .union(counted).repartition(owners, "home").mapInArrow(_sum_up("in_slice", "in_all"), "row long, in_slice long, in_all long")
     )
     spare = F.floor(F.col("n_shingles") / 5)
     likely = F.when(F.col("n_slice") > spare, F.col("in_slice") >= F.col("n_slice") - spare).otherwise(
