@@ -21,7 +21,7 @@ from tripforge.llm.license_rules import signature_rules
 from tripforge.llm.licenses import scan_licenses
 from tripforge.llm.mixing import mix_sources
 from tripforge.llm.page_text import extract_text, main_text, nest_classes, page_tokens
-from tripforge.llm.sentencepieces import Encoder, PieceModel, decode
+from tripforge.llm.sentencepieces import Encoder, PieceModel, decode, decoded_parts, encoded_parts
 from tripforge.llm.sharding import shard_documents
 from tripforge.llm.shingle_join import _count_shared, _sketch, _sum_up, join_documents
 from tripforge.llm.vector_dedup import _recall, link_vectors
@@ -327,3 +327,13 @@ def test_piece_ids_equal_the_librarys():
     ids = Encoder(model).encode(texts).to_pylist()
     assert ids == sentencepiece.SentencePieceProcessor(model_file=path).encode(texts)
     assert [decode(model, np.array(one, int)) for one in ids] == texts
+
+
+def test_long_batches_are_encoded_and_decoded_in_parts():
+    letters = "abcdefgh "
+    model = PieceModel([("<unk>", 0.0, 2), *((one.replace(" ", "▁"), -1.0, 1) for one in letters)], False)
+    texts = ["", None, *("".join(MADE_UP.choices(letters, k=300_000)) for _ in range(12)), "a"]
+    ids = list(encoded_parts(iter([pa.array(texts), pa.array([], pa.string())]), model))
+    assert len(ids) > 3 and max(len(part.values) for part in ids) < 1_100_000
+    found = list(decoded_parts(iter([pa.concat_arrays(ids)]), model))
+    assert len(found) > 3 and [one for part in found for one in part.to_pylist()] == texts

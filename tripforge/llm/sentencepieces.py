@@ -20,6 +20,7 @@ from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,7 +28,8 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.float64(np.inf)
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
+PART = 1_000_000  # characters or ids that are unpacked at a time
 
 
 def _spread(chars: np.ndarray) -> np.ndarray:
@@ -333,21 +335,41 @@ def decode(model: PieceModel, ids: np.ndarray) -> str:
     return joined.removeprefix(" ")
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Texts or lists of ids in their order, about a million characters or ids at a time.
+
+    A batch may hold many long texts. Only the part at hand is unpacked and answered.
+    """
+    for batch in batches:
+        length = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
+        ends = np.cumsum(pc.fill_null(length(batch), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + PART, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
+def encoded_parts(batches: Iterator[pa.Array], model: PieceModel) -> Iterator[pa.Array]:
+    """Piece ids of texts, in arrays of bounded size."""
+    encoder = Encoder(model)
+    for part in _parts(batches):
+        yield encoder.encode(part.to_pylist())
+
+
+def decoded_parts(batches: Iterator[pa.Array], model: PieceModel) -> Iterator[pa.Array]:
+    """Texts of lists of ids, in arrays of bounded size."""
+    for part in _parts(batches):
+        yield pa.array([decode(model, one.values.to_numpy()) if one.is_valid else None for one in part], pa.string())
+
+
 def encode_text(text: Column, model: PieceModel) -> Column:
     """Piece ids of a text column: NULL for NULL, an empty list for an empty text."""
 
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
-        for batch in batches:
-            parts, start, size = [], 0, 0
-            texts = batch.to_pylist()
-            for at, one in enumerate(texts):
-                size += len(one or "")
-                if size > 1_000_000 or at == len(texts) - 1:
-                    parts.append(encoder.encode(texts[start : at + 1]))
-                    start, size = at + 1, 0
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return encoded_parts(batches, model)
 
     return encoded(text)
 
@@ -357,8 +379,6 @@ def decode_ids(ids: Column, model: PieceModel) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([None if not one.is_valid else decode(model, one.values.to_numpy())
-                            for one in batch], pa.string())
+        return decoded_parts(batches, model)
 
     return decoded(ids)
