@@ -26,6 +26,7 @@ from tripforge.llm.sharding import shard_documents
 from tripforge.llm.shingle_join import _count_shared, _sketch, _sum_up, join_documents
 from tripforge.llm.vector_dedup import _recall, link_vectors
 from tripforge.llm.web_archive import archive_pages
+from tripforge.llm.workspace import BATCH_BYTES, Workspace
 
 MADE_UP = random.Random(3)
 
@@ -337,3 +338,15 @@ def test_long_batches_are_encoded_and_decoded_in_parts():
     assert len(ids) > 3 and max(len(part.values) for part in ids) < 1_100_000
     found = list(decoded_parts(iter([pa.concat_arrays(ids)]), model))
     assert len(found) > 3 and [one for part in found for one in part.to_pylist()] == texts
+
+
+def test_stored_steps_send_long_texts_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["rows", "bytes"])
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("text"))
+    before = spark.conf.get(BATCH_BYTES, None)
+    found = Workspace(spark, "batches").save(texts.mapInArrow(sizes, "rows long, bytes long"), "sizes").collect()
+    assert sum(r.rows for r in found) == 3000 and max(r.bytes for r in found) < 8_000_000
+    assert spark.conf.get(BATCH_BYTES, None) == before

@@ -6,12 +6,35 @@ step and not the whole lineage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripforge.sources.storage import shared_root, unique_token
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Rows go to Python functions 4 MB at a time, unless the session has a limit of its own.
+
+    An executor holds each batch several times, partly outside its heap. With Spark's 64 MB
+    that adds up to hundreds of megabytes when texts are long.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is not None:
+        yield
+        return
+    spark.conf.set(BATCH_BYTES, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_BYTES)
+
+
 class Workspace:
     """A fresh folder for one run under the session's ``spark.checkpoint.dir``."""
 
@@ -27,7 +50,8 @@ class Workspace:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write a DataFrame once and return the stored table."""
         path = self.path(name)
-        df.write.parquet(path)
+        with small_batches(self.spark):
+            df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
 
